@@ -11,3 +11,19 @@ Sub-packages:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+
+def _pickle_by_value() -> None:
+    # Functions that run inside Python workers (grouped pandas functions) are
+    # shipped with their code, so executors need no installed copy.
+    try:
+        from pyspark import cloudpickle
+
+        cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+    except (ImportError, AttributeError, ValueError):
+        pass
+
+
+_pickle_by_value()

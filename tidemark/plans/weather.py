@@ -513,3 +513,28 @@ def star_build(spark: SparkSession, root: str, store: TableStore | None = None)
         .select("city_id", "date", "dt", "weather_id", *TEMPERATURES)
     )
     return store.overwrite("fact_weather", fact)
+
+
+# 2026-01-01 00:00:00 UTC as epoch seconds: the default end of the backfill.
+BACKFILL_END = 1767225600
+WEEK_SECONDS = 604800
+
+
+def backfill_manifest(
+    spark: SparkSession, root: str, end: int = BACKFILL_END, weeks: int = 52
+) -> DataFrame:
+    """Backfill requests: each city x ``weeks`` consecutive seven-day windows
+    ending one second before ``end``, with inclusive epoch bounds and the
+    landing folder name (``yyyyMMdd_Week i``).  Windows are generated per city
+    row, so no join is needed."""
+    cities = load(spark, root, "cities").select("city")
+    i = F.col("_i")
+    start = F.lit(end) - (F.lit(weeks + 1) - i) * F.lit(WEEK_SECONDS)
+    label = F.concat(F.lit("Week "), i.cast("string"))
+    return cities.select("city", F.explode(F.sequence(F.lit(1), F.lit(weeks))).alias("_i")).select(
+        "city",
+        label.alias("week"),
+        start.cast("bigint").alias("start_epoch"),
+        (start + F.lit(WEEK_SECONDS - 1)).cast("bigint").alias("end_epoch"),
+        F.concat(date_key(start), F.lit("_"), label).alias("folder"),
+    )
