@@ -330,3 +330,30 @@ def text_to_films(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return pred.select("text_id", F.col("prediction").alias("emotion")).join(recs, "emotion").select(
         "text_id", "emotion", "rank", "movieId", "title", "relevance"
     )
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB, input tables registered as views by name)
+# ----------------------------------------------------------------------------
+
+DECODED_SQL = """
+SELECT text_id, label,
+       CASE label WHEN 0 THEN 'sadness' WHEN 1 THEN 'joy' WHEN 2 THEN 'love' WHEN 3 THEN 'anger'
+                  WHEN 4 THEN 'fear' WHEN 5 THEN 'surprise' ELSE CAST(label AS VARCHAR) END AS emotion
+FROM emotion_texts
+"""
+
+LABEL_COUNTS_SQL = f"""
+WITH d AS ({DECODED_SQL})
+SELECT emotion, count(*) AS n FROM d WHERE emotion IS NOT NULL GROUP BY emotion ORDER BY n DESC, emotion
+"""
+
+DOWNSAMPLE_SQL = f"""
+WITH d AS ({DECODED_SQL}),
+r AS (SELECT text_id, emotion,
+             row_number() OVER (PARTITION BY emotion ORDER BY md5('42:' || text_id), text_id) AS rk,
+             count(*) OVER (PARTITION BY emotion) AS m FROM d)
+SELECT text_id, emotion FROM r
+WHERE emotion IS NULL OR emotion NOT IN ('joy', 'sadness')
+   OR rk > floor(m * CASE emotion WHEN 'joy' THEN CAST(0.3 AS DOUBLE) ELSE CAST(0.2 AS DOUBLE) END)
+"""

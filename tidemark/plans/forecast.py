@@ -356,3 +356,61 @@ def forecast_job(spark: SparkSession, root: str, store: TableStore | None = None
     rows = rows.withColumn("mse", F.avg(err).over(Window.partitionBy(KEY)))
     out = rows.select(KEY, "family", "order", "seasonal_order", "month_end", "prediction", "actual", "mse", "status")
     return store.overwrite("forecast_predictions", out)
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB, input tables registered as views by name)
+# ----------------------------------------------------------------------------
+
+# Deduplicated, Celsius-normalised readings of known cities, then daily means
+# over each city's full span of days.
+DAILY_MEANS_SQL = """
+WITH r AS (
+  SELECT city, file_path, strptime(substr(folder, 1, 8), '%Y%m%d') AS ws,
+         unnest(list) AS rd, generate_subscripts(list, 1) AS pos
+  FROM weather_history),
+k AS (SELECT c.city_id, r.* FROM r JOIN cities c ON r.city = c.city),
+d AS (SELECT city_id, rd.dt AS dt, rd.main AS m,
+             row_number() OVER (PARTITION BY city_id, rd.dt ORDER BY ws, file_path, pos) AS rn FROM k),
+x AS (SELECT city_id, DATE '1970-01-01' + CAST(floor(dt / 86400) AS INTEGER) AS day,
+             CASE WHEN m.temp > 100 THEN m.temp - 273.15 ELSE m.temp END AS temp,
+             CASE WHEN m.feels_like > 100 THEN m.feels_like - 273.15 ELSE m.feels_like END AS feels_like,
+             CASE WHEN m.temp_min > 100 THEN m.temp_min - 273.15 ELSE m.temp_min END AS temp_min,
+             CASE WHEN m.temp_max > 100 THEN m.temp_max - 273.15 ELSE m.temp_max END AS temp_max,
+             m.pressure AS pressure, m.humidity AS humidity
+      FROM d WHERE rn = 1),
+a AS (SELECT city_id, day, avg(temp) AS temp, avg(feels_like) AS feels_like, avg(temp_min) AS temp_min,
+             avg(temp_max) AS temp_max, avg(pressure) AS pressure, avg(humidity) AS humidity
+      FROM x GROUP BY city_id, day),
+s AS (SELECT city_id, min(day) AS lo, max(day) AS hi FROM a GROUP BY city_id),
+g AS (SELECT city_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM s)
+SELECT g.city_id, g.day, a.temp, a.feels_like, a.temp_min, a.temp_max, a.pressure, a.humidity
+FROM g LEFT JOIN a ON g.city_id = a.city_id AND g.day = a.day
+"""
+
+FILL_MEAN_SQL = f"""
+WITH dm AS ({DAILY_MEANS_SQL})
+SELECT city_id, day, temp, coalesce(temp, avg(temp) OVER (PARTITION BY city_id)) AS filled FROM dm
+"""
+
+DAILY_DIFFERENCE_SQL = f"""
+WITH dm AS ({DAILY_MEANS_SQL})
+SELECT city_id, day, temp, temp - lag(temp) OVER (PARTITION BY city_id ORDER BY day) AS diff FROM dm
+"""
+
+SPLIT_ORDERED_SQL = f"""
+WITH dm AS ({DAILY_MEANS_SQL}),
+r AS (SELECT city_id, day, temp, row_number() OVER (PARTITION BY city_id ORDER BY day) AS rn,
+             count(*) OVER (PARTITION BY city_id) AS n FROM dm)
+SELECT city_id, day, temp,
+       CASE WHEN rn <= floor(n * CAST(0.7 AS DOUBLE)) THEN 'train' ELSE 'test' END AS split FROM r
+"""
+
+SAMPLE_DAYS_SQL = f"""
+WITH dm AS ({DAILY_MEANS_SQL}),
+r AS (SELECT city_id, day, temp,
+             row_number() OVER (PARTITION BY city_id
+                                ORDER BY md5('42:' || city_id || ':' || strftime(day, '%Y-%m-%d')), day) AS rk
+      FROM dm)
+SELECT city_id, day, temp FROM r WHERE rk <= 1000 ORDER BY city_id, day
+"""

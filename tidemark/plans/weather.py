@@ -538,3 +538,63 @@ def backfill_manifest(
         (start + F.lit(WEEK_SECONDS - 1)).cast("bigint").alias("end_epoch"),
         F.concat(date_key(start), F.lit("_"), label).alias("folder"),
     )
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB, input tables registered as views by name)
+# ----------------------------------------------------------------------------
+
+LATEST_BATCH_FILES_SQL = """
+WITH f AS (SELECT DISTINCT ON (file_path) city, batch, file_path, landed_at, dt FROM weather_snapshots),
+m AS (SELECT city, max(TRY_CAST(batch AS BIGINT)) AS b FROM weather_snapshots GROUP BY city)
+SELECT f.city, f.batch, f.file_path, f.landed_at, f.dt
+FROM f JOIN m ON f.city = m.city AND TRY_CAST(f.batch AS BIGINT) = m.b
+"""
+
+CITY_LOOKUP_SQL = """
+SELECT s.file_path, s.city, coalesce(c.city_id, -1) AS city_id
+FROM weather_snapshots s LEFT JOIN cities c ON s.city = c.city
+"""
+
+CITY_ENRICH_SQL = """
+SELECT h.file_path, h.city, coalesce(c.lat, -1) AS lat, coalesce(c.lon, -1) AS lon
+FROM weather_history h LEFT JOIN cities c ON h.city = c.city
+"""
+
+TEMPERATURE_CELSIUS_SQL = """
+SELECT file_path, dt,
+  CASE WHEN main.temp > 100 THEN main.temp - 273.15 ELSE main.temp END AS temp,
+  CASE WHEN main.feels_like > 100 THEN main.feels_like - 273.15 ELSE main.feels_like END AS feels_like,
+  CASE WHEN main.temp_min > 100 THEN main.temp_min - 273.15 ELSE main.temp_min END AS temp_min,
+  CASE WHEN main.temp_max > 100 THEN main.temp_max - 273.15 ELSE main.temp_max END AS temp_max
+FROM weather_snapshots
+"""
+
+CONDITION_COUNTS_SQL = """
+WITH r AS (SELECT unnest(list) AS rd FROM weather_history),
+w AS (SELECT unnest(rd.weather) AS c FROM r)
+SELECT c.main AS weather_main, count(*) AS n FROM w WHERE c.main IS NOT NULL
+GROUP BY 1 ORDER BY n DESC, weather_main
+"""
+
+DIM_CITY_SQL = """
+WITH s AS (SELECT city, coord, row_number() OVER (PARTITION BY city ORDER BY file_path) AS rn
+           FROM weather_snapshots)
+SELECT c.city_id, s.city, CAST(s.coord.lat AS FLOAT) AS coord_lat, CAST(s.coord.lon AS FLOAT) AS coord_lon
+FROM s JOIN cities c ON s.city = c.city WHERE s.rn = 1
+"""
+
+DIM_CONDITIONS_SQL = """
+WITH snap AS (SELECT unnest(weather) AS w FROM weather_snapshots),
+r AS (SELECT unnest(list) AS rd FROM weather_history),
+hist AS (SELECT unnest(rd.weather) AS w FROM r),
+u AS (SELECT w FROM snap UNION ALL SELECT w FROM hist)
+SELECT DISTINCT w.id AS weather_id, w.main AS weather_main, w.description AS weather_description FROM u
+"""
+
+BACKFILL_MANIFEST_SQL = """
+WITH w AS (SELECT i, 1767225600 - (53 - i) * 604800 AS s FROM range(1, 53) t(i))
+SELECT c.city, 'Week ' || w.i AS week, w.s AS start_epoch, w.s + 604799 AS end_epoch,
+  strftime(DATE '1970-01-01' + CAST(w.s // 86400 AS INTEGER), '%Y%m%d') || '_Week ' || w.i AS folder
+FROM cities c CROSS JOIN w
+"""
