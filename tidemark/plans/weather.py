@@ -345,7 +345,8 @@ def final_fact(spark: SparkSession, root: str, fact: str, store: TableStore | No
     cities = load(spark, root, "cities")
     hist = history_rows(load(spark, root, "weather_history"), cities)
     store.merge_insert_only(fact, fact_source(hist, history_load_order(), fact), FACT_KEYS)
-    cur = current_rows(snapshot_files(load(spark, root, "weather_snapshots")), cities)
+    # identical copies of a file give identical candidates, so no file dedup is needed
+    cur = current_rows(load(spark, root, "weather_snapshots"), cities)
     store.merge_insert_only(fact, fact_source(cur, current_load_order(cur), fact), FACT_KEYS)
     return store.read(fact)
 
