@@ -67,19 +67,37 @@ def unnest_records(
     ``pos`` names a 1-based element position column when given.
     """
     keep = list(keep)
-    gen = F.posexplode(array_col).alias("_pos", "_el")
+    # pull each path out as an array first (list.main.temp -> array<double>):
+    # field extraction lets the scan read only these nested fields
+    arrays = [
+        _array_path(F.col(q(array_col)), df.schema[array_col].dataType, path.split(".")).alias(name)
+        for name, path in fields.items()
+    ]
+    gen = F.posexplode(F.arrays_zip(*arrays)).alias("_pos", "_el")
     exploded = df.select(*[F.col(q(c)) for c in keep], gen)
     out = [F.col(q(c)) for c in keep]
     if pos:
         out.append((F.col("_pos") + 1).cast("int").alias(pos))
-    for name, path in fields.items():
-        expr = F.col("_el")
-        for part in path.split("."):
-            expr = expr.getField(part)
-        out.append(expr.alias(name))
+    out.extend(F.col("_el").getField(name).alias(name) for name in fields)
     return exploded.select(*out)
 
 
+def _array_path(expr, dtype, parts):
+    """Field ``parts`` of every element of an array column, kept as an array.
+
+    One level of array takes a plain field access (which the Parquet scan can
+    prune); an array nested inside the elements is mapped with ``transform``.
+    """
+    elem = dtype.elementType
+    for i, part in enumerate(parts):
+        if isinstance(elem, T.ArrayType):
+            rest, inner = parts[i:], elem
+            return F.transform(expr, lambda x: _array_path(x, inner, rest))
+        expr = expr.getField(part)
+        elem = elem[part].dataType
+    return expr
+
+
 def explode_aligned(
     df: DataFrame, cols: Mapping[str, str], pos: str | None = None
 ) -> DataFrame:

@@ -48,13 +48,21 @@ def resample(
     agg = df.groupBy(*keys, period.alias("_p")).agg(
         *[F.avg(F.col(m).cast("double")).alias(m) for m in measures]
     )
-    span = agg.groupBy(*keys).agg(F.min("_p").alias("_lo"), F.max("_p").alias("_hi"))
-    grid = span.select(
-        *keys, F.explode(F.sequence("_lo", "_hi", F.expr(f"INTERVAL {step}"))).alias("_p")
+    # each present period also emits the empty periods up to the next present
+    # one, so the gaps are filled in one pass over the aggregated rows
+    w = Window.partitionBy(*keys).orderBy("_p")
+    agg = agg.withColumn("_next", F.lead("_p").over(w))
+    nxt = F.col("_next")
+    last = F.date_add(nxt, -1) if step == "1 day" else F.add_months(nxt, -1)
+    days = F.when(nxt.isNull(), F.array(F.col("_p"))).otherwise(
+        F.sequence(F.col("_p"), last, F.expr(f"INTERVAL {step}"))
+    )
+    spread = agg.select(*keys, "_p", *measures, F.explode(days).alias("_d"))
+    lab = F.col("_d") if label is None else label(F.col("_d"))
+    return spread.select(
+        *keys, lab.alias(name),
+        *[F.when(F.col("_d") == F.col("_p"), F.col(m)).alias(m) for m in measures],
     )
-    out = grid.join(agg, [*keys, "_p"], "left")
-    lab = F.col("_p") if label is None else label(F.col("_p"))
-    return out.select(*keys, lab.alias(name), *measures)
 
 
 def resample_daily(df, keys, day: Column, measures, name="day") -> DataFrame:

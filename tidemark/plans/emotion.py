@@ -230,15 +230,15 @@ def grid_search(spark: SparkSession, root: str, store: TableStore | None = None,
     """
     store = store or TableStore.scratch(spark, "emotion_grid")
     folded = sampling.stratified_folds(train_rows(spark, root), "emotion", "text_id", k).persist()
-    per_fold = []
     candidates = list(itertools.product(VOCAB_GRID, range(len(FOREST_GRID)), ["hard", "soft"], WEIGHT_GRID))
+    scores = []
     for f in range(k):
         for mf in VOCAB_GRID:
             model = clf.fit_models(folded.where(F.col("fold") != f), mf, FOREST_GRID)
             held = clf.apply_models(model, folded.where(F.col("fold") == f)).withColumn(
                 "label", clf.label_index(F.col("emotion"))
             )
-            sums = []
+            accs = {}
             for ci, (cmf, fi, voting, w) in enumerate(candidates):
                 if cmf != mf:
                     continue
@@ -247,14 +247,12 @@ def grid_search(spark: SparkSession, root: str, store: TableStore | None = None,
                     if voting == "hard"
                     else clf.soft_vote([F.col("lr_prob"), F.col(f"rf{fi}_prob")], w)
                 )
-                sums.append(F.avg((pred == F.col("label")).cast("double")).alias(f"c{ci}"))
-            acc = held.agg(*sums)
-            per_fold.append(acc.select(F.lit(f).alias("fold"), F.inline(F.array(*[
-                F.struct(F.lit(int(c[1:])).alias("cid"), F.col(c).alias("acc")) for c in acc.columns
-            ]))))
-    allf = per_fold[0]
-    for p in per_fold[1:]:
-        allf = allf.unionByName(p)
+                accs[ci] = F.avg((pred == F.col("label")).cast("double"))
+            # one small row of fold accuracies; the fold's models are released after it
+            row = held.agg(*[c.alias(f"c{ci}") for ci, c in accs.items()]).first()
+            scores.extend((f, ci, row[f"c{ci}"]) for ci in accs)
+    folded.unpersist()
+    allf = spark.createDataFrame(scores, "fold int, cid int, acc double")
     mean = allf.groupBy("cid").agg(F.avg("acc").alias("mean_accuracy"))
     cand = spark.createDataFrame(
         [(i, mf, FOREST_GRID[fi][0], FOREST_GRID[fi][1], v, f"{w[0]}:{w[1]}")

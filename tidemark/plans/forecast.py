@@ -39,7 +39,8 @@ def readings(spark: SparkSession, root: str) -> DataFrame:
     position.  Temperatures above 100 are kelvin and lose 273.15.
     """
     cities = load(spark, root, "cities").select("city", "city_id")
-    raw = history_readings(load(spark, root, "weather_history"))
+    wanted = {"dt_epoch": "dt", **{f"main_{m}": f"main.{m}" for m in DAILY_MEASURES}}
+    raw = history_readings(load(spark, root, "weather_history"), wanted)
     known = raw.join(broadcast_if_small(cities), "city", "inner").select(
         "city_id", "dt_epoch", "window_start", "file_path", "pos",
         *[F.col(f"main_{m}").alias(m) for m in DAILY_MEASURES],

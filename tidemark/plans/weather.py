@@ -180,14 +180,15 @@ def window_start(folder_col: str = "folder"):
     return F.try_to_date(F.substring(F.col(folder_col), 1, 8), "yyyyMMdd")
 
 
-def history_readings(history: DataFrame) -> DataFrame:
+def history_readings(history: DataFrame, fields: dict | None = None) -> DataFrame:
     """One row per hourly reading (condition arrays still nested); an empty file
-    gives nothing.  Keeps the raw measure types and a 1-based ``pos``."""
+    gives nothing.  Keeps the raw measure types and a 1-based ``pos``.
+    ``fields`` narrows the nested fields pulled out (all by default)."""
     base = history.select(
         "file_path", "city", "folder", F.col("city_id").alias("payload_city_id"), "list"
     ).withColumn("window_start", window_start())
     return unnest_records(
-        base, "list", READING_FIELDS,
+        base, "list", READING_FIELDS if fields is None else fields,
         keep=["file_path", "city", "folder", "window_start", "payload_city_id"], pos="pos",
     )
 
