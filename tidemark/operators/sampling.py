@@ -15,6 +15,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.sources.store import cut_lineage
+
 
 def range_bucket(df: DataFrame, col: str, buckets: int = 256) -> Column:
     """Bucket index that never decreases as ``col`` grows (approximate quantiles)."""
@@ -57,6 +59,7 @@ def exact_rank(
 def split_by_order(df: DataFrame, order: str, fraction: float = 0.7, name: str = "split") -> DataFrame:
     """First floor(n * fraction) rows by ``order`` (double arithmetic) are
     ``train``, the rest ``test``; ``order`` is unique."""
+    df = cut_lineage(df)
     n = df.count()
     cut = int(n * float(fraction))
     ranked = exact_rank(df, [], [F.col(order)], range_bucket(df, order), "_rk")
@@ -68,6 +71,7 @@ def split_by_order(df: DataFrame, order: str, fraction: float = 0.7, name: str =
 def stratified_folds(df: DataFrame, label: str, order: str, k: int = 5, name: str = "fold") -> DataFrame:
     """Within each class, rows in ``order`` are cut into ``k`` consecutive chunks
     whose sizes differ by at most one, larger chunks first; chunk j is fold j."""
+    df = cut_lineage(df)
     ranked = exact_rank(df, [label], [F.col(order)], range_bucket(df, order), "_rk", count="_m")
     r = F.col("_rk") - 1
     q = F.floor(F.col("_m") / k)
@@ -84,9 +88,9 @@ def downsample_classes(
     count, double arithmetic): those with the smallest MD5 of ``seed:id``.
     Rows of other classes, unknown or NULL labels all stay."""
     digest = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col(id_col).cast("string")))
-    listed = df.where(F.col(label).isin(list(fractions)))
+    listed = cut_lineage(df.where(F.col(label).isin(list(fractions))).withColumn("_h", digest))
     ranked = exact_rank(
-        listed.withColumn("_h", digest), [label], [F.col("_h"), F.col(id_col)],
+        listed, [label], [F.col("_h"), F.col(id_col)],
         hex_prefix_bucket(F.col("_h")), "_rk", count="_m",
     )
     frac = F.element_at(F.create_map(*[x for k, v in fractions.items() for x in (F.lit(k), F.lit(float(v)))]), F.col(label))

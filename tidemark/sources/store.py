@@ -29,6 +29,14 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and return it with a
+    short lineage, so several passes over it (counts, quantiles, joins) do not
+    recompute its plan and a lost executor does not force a recompute either."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 class TableStore:
     """Named tables under ``root``, registered in catalog database ``database``."""
 
