@@ -28,7 +28,7 @@ def insert_only_rows(target: DataFrame, source: DataFrame, keys: Sequence[str])
     """
     keys = list(keys)
     clean = source.where(keys_present(source, keys))
-    fresh = clean.join(target.select(*keys).distinct(), keys, "left_anti")
+    fresh = clean.join(target.select(*keys), keys, "left_anti")
     return fresh.select(*source.columns)
 
 

@@ -39,6 +39,8 @@ from tidemark.sources.store import TableStore
 from tidemark.sources.tables import load
 
 FACT_KEYS = ["city_id", "dt"]
+# Hash buckets of the fact tables on (city_id, dt): merges shuffle only new rows.
+FACT_BUCKETS = 16
 CONDITION_KEYS = ["weather_id", "weather_main", "weather_description"]
 TEMPERATURES = ["main_temp", "main_feels_like", "main_temp_min", "main_temp_max"]
 
@@ -256,7 +258,7 @@ def load_facts(store: TableStore, rows: DataFrame, order: list) -> None:
     staged = rows.persist()
     try:
         for fact in FACT_COLUMNS:
-            store.merge_insert_only(fact, fact_source(staged, order, fact), FACT_KEYS)
+            store.merge_insert_only(fact, fact_source(staged, order, fact), FACT_KEYS, FACT_BUCKETS)
     finally:
         staged.unpersist()
 
@@ -345,10 +347,10 @@ def final_fact(spark: SparkSession, root: str, fact: str, store: TableStore | No
     store = store or TableStore.scratch(spark, f"weather_{fact}")
     cities = load(spark, root, "cities")
     hist = history_rows(load(spark, root, "weather_history"), cities)
-    store.merge_insert_only(fact, fact_source(hist, history_load_order(), fact), FACT_KEYS)
+    store.merge_insert_only(fact, fact_source(hist, history_load_order(), fact), FACT_KEYS, FACT_BUCKETS)
     # identical copies of a file give identical candidates, so no file dedup is needed
     cur = current_rows(load(spark, root, "weather_snapshots"), cities)
-    store.merge_insert_only(fact, fact_source(cur, current_load_order(cur), fact), FACT_KEYS)
+    store.merge_insert_only(fact, fact_source(cur, current_load_order(cur), fact), FACT_KEYS, FACT_BUCKETS)
     return store.read(fact)
 
 

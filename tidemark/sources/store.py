@@ -65,14 +65,39 @@ class TableStore:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").collect()
         return next(r.data_type for r in rows if r.col_name == "Location")
 
-    def overwrite(self, table: str, df: DataFrame) -> DataFrame:
-        """Replace all rows and the schema; staged, so ``df`` may read ``table``."""
+    def overwrite(self, table: str, df: DataFrame, bucket: tuple[int, Sequence[str]] | None = None) -> DataFrame:
+        """Replace all rows and the schema; staged, so ``df`` may read ``table``.
+
+        With ``bucket = (n, keys)`` the table is hash-bucketed on ``keys``, so
+        later keyed merges against it shuffle only the incoming rows.
+        """
         path = f"{self.root}/{table}/v_{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(path)
+        if bucket is None:
+            df.write.mode("errorifexists").parquet(path)
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+            self.spark.sql(f"CREATE TABLE {self.name(table)} USING parquet LOCATION '{path}'")
+            return self.read(table)
+        n, keys = bucket
+        staging = f"{table}__{uuid.uuid4().hex[:12]}"
+        (
+            df.write.format("parquet").bucketBy(n, *keys).sortBy(*keys)
+            .option("path", path).saveAsTable(self.name(staging))
+        )
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
-        self.spark.sql(f"CREATE TABLE {self.name(table)} USING parquet LOCATION '{path}'")
+        self.spark.sql(f"ALTER TABLE {self.name(staging)} RENAME TO {self.name(table)}")
         return self.read(table)
 
+    def bucket_spec(self, table: str) -> tuple[int, list[str]] | None:
+        """(buckets, columns) of a bucketed table, else None."""
+        info = {
+            r.col_name: r.data_type
+            for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").collect()
+        }
+        if "Num Buckets" not in info:
+            return None
+        cols = [c.strip().strip("`") for c in info["Bucket Columns"].strip("[]").split(",")]
+        return int(info["Num Buckets"]), cols
+
     def append(self, table: str, df: DataFrame, evolve: bool = False) -> DataFrame:
         """Append without deduplication.  With ``evolve`` new columns are added to
         the table (older rows read them as NULL) and absent ones are written NULL;
@@ -101,21 +126,33 @@ class TableStore:
         self.spark.catalog.refreshTable(self.name(table))
         return self.read(table)
 
-    def merge_insert_only(self, table: str, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def merge_insert_only(
+        self, table: str, source: DataFrame, keys: Sequence[str], buckets: int | None = None
+    ) -> DataFrame:
         """Create on first load, else add only rows whose key is absent.
 
-        ``source`` must hold one row per key (choose the winner before).
+        ``source`` must hold one row per key (choose the winner before).  With
+        ``buckets`` the table is created bucketed on ``keys``: the anti-join of
+        each later merge then reads the target without shuffling it.
         """
         if not self.exists(table):
             clean = source
             for k in keys:
                 clean = clean.where(F.col(k).isNotNull())
-            return self.overwrite(table, clean)
+            return self.overwrite(table, clean, (buckets, list(keys)) if buckets else None)
         target = self.read(table)
         rows = insert_only_rows(target, source.select(*target.columns), keys)
         # materialise the new rows first: the insert then no longer reads the target
         staged = self._stage(rows)
-        staged.write.insertInto(self.name(table))
+        spec = self.bucket_spec(table)
+        if spec is None:
+            staged.write.insertInto(self.name(table))
+        else:
+            n, cols = spec
+            (
+                staged.write.format("parquet").bucketBy(n, *cols).sortBy(*cols)
+                .mode("append").saveAsTable(self.name(table))
+            )
         self.spark.catalog.refreshTable(self.name(table))
         return self.read(table)
 
