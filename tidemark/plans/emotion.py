@@ -6,6 +6,7 @@ over 54 ensembles - plus predictions for unseen text and films to match."""
 from __future__ import annotations
 
 import itertools
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -20,7 +21,7 @@ from tidemark.operators.relational import broadcast_if_small, value_counts
 from tidemark.operators.text import prepare_text, remove_stopwords
 from tidemark.plans import films as film_plans
 from tidemark.operators.recommend import recommend_items
-from tidemark.sources.store import TableStore
+from tidemark.sources.store import TableStore, cut_lineage
 from tidemark.sources.tables import load
 
 DOWNSAMPLE = {"joy": 0.3, "sadness": 0.2}
@@ -177,13 +178,19 @@ def vote_soft(spark: SparkSession, root: str, weights=(1, 1)) -> DataFrame:
 def _stacking(spark, root, train: DataFrame, test: DataFrame, k: int = 5):
     """Out-of-fold base probabilities -> meta logistic model; test predictions."""
     folded = sampling.stratified_folds(train, "emotion", "text_id", k).persist()
-    oof = None
-    for f in range(k):
+
+    def held_out(f: int) -> DataFrame:
         model = clf.fit_models(folded.where(F.col("fold") != f))
         held = clf.apply_models(model, folded.where(F.col("fold") == f)).select(
             "text_id", "emotion", "lr_prob", "rf0_prob"
         )
-        oof = held if oof is None else oof.unionByName(held)
+        return cut_lineage(held)
+
+    with ThreadPoolExecutor(max_workers=k) as pool:
+        parts = list(pool.map(held_out, range(k)))
+    oof = parts[0]
+    for p in parts[1:]:
+        oof = oof.unionByName(p)
     meta_train = clf.stack_features(oof, ["lr_prob", "rf0_prob"]).withColumn(
         "label", clf.label_index(F.col("emotion"))
     ).persist()
@@ -220,7 +227,9 @@ def accuracy(spark: SparkSession, root: str) -> DataFrame:
     return rows.select("model", "n", "correct", (F.col("correct") / F.col("n")).alias("accuracy"))
 
 
-def grid_search(spark: SparkSession, root: str, store: TableStore | None = None, k: int = 5) -> DataFrame:
+def grid_search(
+    spark: SparkSession, root: str, store: TableStore | None = None, k: int = 5, parallelism: int = 4
+) -> DataFrame:
     """Five-fold search over 3 vocabularies x 3 forests x hard/soft x 3 weightings.
 
     Per fold and vocabulary, one logistic model and three forests are fitted;
@@ -231,26 +240,29 @@ def grid_search(spark: SparkSession, root: str, store: TableStore | None = None,
     store = store or TableStore.scratch(spark, "emotion_grid")
     folded = sampling.stratified_folds(train_rows(spark, root), "emotion", "text_id", k).persist()
     candidates = list(itertools.product(VOCAB_GRID, range(len(FOREST_GRID)), ["hard", "soft"], WEIGHT_GRID))
-    scores = []
-    for f in range(k):
-        for mf in VOCAB_GRID:
-            model = clf.fit_models(folded.where(F.col("fold") != f), mf, FOREST_GRID)
-            held = clf.apply_models(model, folded.where(F.col("fold") == f)).withColumn(
-                "label", clf.label_index(F.col("emotion"))
+    def score(fold: int, mf: int) -> list[tuple[int, int, float]]:
+        model = clf.fit_models(folded.where(F.col("fold") != fold), mf, FOREST_GRID)
+        held = clf.apply_models(model, folded.where(F.col("fold") == fold)).withColumn(
+            "label", clf.label_index(F.col("emotion"))
+        )
+        accs = {}
+        for ci, (cmf, fi, voting, w) in enumerate(candidates):
+            if cmf != mf:
+                continue
+            pred = (
+                clf.hard_vote([F.col("lr_pred"), F.col(f"rf{fi}_pred")], w)
+                if voting == "hard"
+                else clf.soft_vote([F.col("lr_prob"), F.col(f"rf{fi}_prob")], w)
             )
-            accs = {}
-            for ci, (cmf, fi, voting, w) in enumerate(candidates):
-                if cmf != mf:
-                    continue
-                pred = (
-                    clf.hard_vote([F.col("lr_pred"), F.col(f"rf{fi}_pred")], w)
-                    if voting == "hard"
-                    else clf.soft_vote([F.col("lr_prob"), F.col(f"rf{fi}_prob")], w)
-                )
-                accs[ci] = F.avg((pred == F.col("label")).cast("double"))
-            # one small row of fold accuracies; the fold's models are released after it
-            row = held.agg(*[c.alias(f"c{ci}") for ci, c in accs.items()]).first()
-            scores.extend((f, ci, row[f"c{ci}"]) for ci in accs)
+            accs[ci] = F.avg((pred == F.col("label")).cast("double"))
+        # one small row of fold accuracies; the fold's models are released after it
+        row = held.agg(*[c.alias(f"c{ci}") for ci, c in accs.items()]).first()
+        return [(fold, ci, row[f"c{ci}"]) for ci in accs]
+
+    # independent fits run as concurrent Spark jobs
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        parts = pool.map(lambda a: score(*a), [(f, mf) for f in range(k) for mf in VOCAB_GRID])
+        scores = [x for part in parts for x in part]
     folded.unpersist()
     allf = spark.createDataFrame(scores, "fold int, cid int, acc double")
     mean = allf.groupBy("cid").agg(F.avg("acc").alias("mean_accuracy"))
