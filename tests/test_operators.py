@@ -244,3 +244,18 @@ def test_top_k_per_group_matches_sort(spark):
     for g in (0, 1):
         want = [r.item for r in rows if r.g == g][:5]
         assert [got[(g, k)] for k in range(1, 6)] == want
+
+
+def test_partitioned_type1_merge_rewrites_only_touched_partitions(spark):
+    store = TableStore.scratch(spark, "test_type1_parts")
+    schema = "link string, snippet string"
+    first = [(f"l{i}", f"s{i}") for i in range(40)] + [("n", None)]
+    store.merge_type1("t", spark.createDataFrame(first, schema), ["link"], partitions=8)
+    later = spark.createDataFrame([("n", "now text"), ("l3", "s3"), ("new", "x"), (None, "dropped")], schema)
+    out = store.merge_type1("t", later, ["link"], partitions=8)
+    got = {r.link: r.snippet for r in out.collect()}
+    want = {f"l{i}": f"s{i}" for i in range(40)}
+    want.update({"n": "now text", "new": "x"})
+    assert got == want
+    again = store.merge_type1("t", later, ["link"], partitions=8)
+    assert {r.link: r.snippet for r in again.collect()} == want

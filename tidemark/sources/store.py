@@ -20,6 +20,15 @@ from pyspark.sql import types as T
 from tidemark.operators.merge import insert_only_rows, type1_merge
 
 
+# Hash-partition column of key-partitioned tables.
+PART = "_part"
+
+
+def key_partition(keys: Sequence[str], partitions: int):
+    """Stable hash partition (0..partitions-1) of a key."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(partitions)).cast("int")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared scratch folder: the session's ``spark.checkpoint.dir``."""
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -162,16 +171,50 @@ class TableStore:
         source: DataFrame,
         keys: Sequence[str],
         compare: Sequence[str] | None = None,
+        partitions: int | None = None,
     ) -> DataFrame:
-        """Create on first load, else a type-1 upsert written as a staged overwrite."""
+        """Create on first load, else a type-1 upsert.
+
+        Without ``partitions`` the merged table is written as a staged
+        overwrite.  With ``partitions`` the table is split into that many hash
+        partitions of the key (column ``_part``); a merge reads only the
+        partitions its source rows fall in and replaces just those
+        (dynamic partition overwrite), so its cost follows the batch, not the
+        table.
+        """
+        clean = source
+        for k in keys:
+            clean = clean.where(F.col(k).isNotNull())
+        if partitions:
+            clean = clean.withColumn(PART, key_partition(keys, partitions))
         if not self.exists(table):
-            clean = source
-            for k in keys:
-                clean = clean.where(F.col(k).isNotNull())
+            if partitions:
+                return self._create_partitioned(table, clean)
             return self.overwrite(table, clean)
         target = self.read(table)
-        merged = type1_merge(target, source.select(*target.columns), keys, compare, action=None)
-        return self.overwrite(table, merged)
+        cols = [c for c in target.columns if c != PART]
+        if PART not in target.columns:
+            merged = type1_merge(target, clean.select(*cols), keys, compare, action=None)
+            return self.overwrite(table, merged)
+        touched = [r[0] for r in clean.select(PART).distinct().collect()]
+        part_target = target.where(F.col(PART).isin(touched))
+        merged = type1_merge(
+            part_target.select(*cols), clean.select(*cols), keys, compare, action=None
+        ).withColumn(PART, key_partition(keys, partitions))
+        staged = self._stage(merged.select(*target.columns))
+        (
+            staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy(PART).parquet(self.location(table))
+        )
+        self.spark.sql(f"MSCK REPAIR TABLE {self.name(table)}")
+        self.spark.catalog.refreshTable(self.name(table))
+        return self.read(table)
+
+    def _create_partitioned(self, table: str, df: DataFrame) -> DataFrame:
+        path = f"{self.root}/{table}/v_{uuid.uuid4().hex[:12]}"
+        ordered = df.select(*[c for c in df.columns if c != PART], PART)
+        ordered.write.format("parquet").partitionBy(PART).option("path", path).saveAsTable(self.name(table))
+        return self.read(table)
 
     def _stage(self, df: DataFrame) -> DataFrame:
         path = f"{self.root}/_staged/{uuid.uuid4().hex[:12]}"
