@@ -133,7 +133,7 @@ def class_weights(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _fit_and_score(spark, root, forests=((100, 3),), max_features=5000):
-    s = split(spark, root).persist()
+    s = split(spark, root)
     train = s.where(F.col("split") == "train")
     model = clf.fit_models(train, max_features, forests)
     test = clf.apply_models(model, s.where(F.col("split") == "test"))
@@ -177,7 +177,7 @@ def vote_soft(spark: SparkSession, root: str, weights=(1, 1)) -> DataFrame:
 
 def _stacking(spark, root, train: DataFrame, test: DataFrame, k: int = 5):
     """Out-of-fold base probabilities -> meta logistic model; test predictions."""
-    folded = sampling.stratified_folds(train, "emotion", "text_id", k).persist()
+    folded = sampling.stratified_folds(train, "emotion", "text_id", k)
 
     def held_out(f: int) -> DataFrame:
         model = clf.fit_models(folded.where(F.col("fold") != f))
@@ -191,9 +191,9 @@ def _stacking(spark, root, train: DataFrame, test: DataFrame, k: int = 5):
     oof = parts[0]
     for p in parts[1:]:
         oof = oof.unionByName(p)
-    meta_train = clf.stack_features(oof, ["lr_prob", "rf0_prob"]).withColumn(
+    meta_train = cut_lineage(clf.stack_features(oof, ["lr_prob", "rf0_prob"]).withColumn(
         "label", clf.label_index(F.col("emotion"))
-    ).persist()
+    ))
     meta = clf.meta_logistic(meta_train.count()).fit(meta_train)
     base = clf.fit_models(train)
     scored = clf.stack_features(clf.apply_models(base, test), ["lr_prob", "rf0_prob"])
@@ -202,7 +202,7 @@ def _stacking(spark, root, train: DataFrame, test: DataFrame, k: int = 5):
 
 def stacking_fit(spark: SparkSession, root: str) -> DataFrame:
     """Stacked logistic model over out-of-fold base probabilities."""
-    s = split(spark, root).persist()
+    s = split(spark, root)
     out = _stacking(spark, root, s.where(F.col("split") == "train").drop("split"),
                     s.where(F.col("split") == "test"))
     return _named(out, "st_pred")
@@ -210,7 +210,7 @@ def stacking_fit(spark: SparkSession, root: str) -> DataFrame:
 
 def accuracy(spark: SparkSession, root: str) -> DataFrame:
     """Test accuracy of the logistic, forest, stacked and final (hard 2:1) models."""
-    s = split(spark, root).persist()
+    s = split(spark, root)
     train = s.where(F.col("split") == "train").drop("split")
     test = s.where(F.col("split") == "test")
     stacked = _stacking(spark, root, train, test).withColumn(
@@ -238,7 +238,7 @@ def grid_search(
     saved with the store.
     """
     store = store or TableStore.scratch(spark, "emotion_grid")
-    folded = sampling.stratified_folds(train_rows(spark, root), "emotion", "text_id", k).persist()
+    folded = sampling.stratified_folds(train_rows(spark, root), "emotion", "text_id", k)
     candidates = list(itertools.product(VOCAB_GRID, range(len(FOREST_GRID)), ["hard", "soft"], WEIGHT_GRID))
     def score(fold: int, mf: int) -> list[tuple[int, int, float]]:
         model = clf.fit_models(folded.where(F.col("fold") != fold), mf, FOREST_GRID)
@@ -263,7 +263,6 @@ def grid_search(
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         parts = pool.map(lambda a: score(*a), [(f, mf) for f in range(k) for mf in VOCAB_GRID])
         scores = [x for part in parts for x in part]
-    folded.unpersist()
     allf = spark.createDataFrame(scores, "fold int, cid int, acc double")
     mean = allf.groupBy("cid").agg(F.avg("acc").alias("mean_accuracy"))
     cand = spark.createDataFrame(
@@ -311,7 +310,7 @@ def model_train(spark: SparkSession, root: str, store: TableStore | None = None)
     """The whole emotion job: prepare, rebalance, split, train the final vote,
     save the model, record test accuracy, return the test predictions."""
     store = store or TableStore.scratch(spark, "emotion_model")
-    s = split(spark, root).persist()
+    s = split(spark, root)
     model = clf.fit_models(s.where(F.col("split") == "train"))
     model.write().overwrite().save(f"{store.root}/final_model")
     test = clf.apply_models(model, s.where(F.col("split") == "test"))
@@ -329,7 +328,7 @@ def model_train(spark: SparkSession, root: str, store: TableStore | None = None)
 
 def text_to_films(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Films for each test text: its predicted emotion's top ``k`` films."""
-    s = split(spark, root).persist()
+    s = split(spark, root)
     model = clf.fit_models(s.where(F.col("split") == "train"))
     texts = corpus(spark, root).join(s.where(F.col("split") == "test").select("text_id"), "text_id")
     pred = predict_with(model, prepare_unseen(spark, root, texts.select("text_id", "text")))

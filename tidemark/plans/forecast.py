@@ -18,7 +18,7 @@ from tidemark.operators import sarima
 from tidemark.operators import timeseries as ts
 from tidemark.operators.relational import broadcast_if_small, first_per_key
 from tidemark.plans.weather import history_readings
-from tidemark.sources.store import TableStore
+from tidemark.sources.store import TableStore, cut_lineage
 from tidemark.sources.tables import load
 
 KEY = "city_id"
@@ -126,7 +126,7 @@ def adf_test(spark: SparkSession, root: str, alpha: float = 0.05) -> DataFrame:
 
 def model_recommendation(spark: SparkSession, root: str, period: int = 60, nlags: int = 60) -> DataFrame:
     """SARIMA, ARIMA, AR, MA, ARMA or NULL per city from its diagnostics."""
-    series = filled_daily(spark, root).persist()
+    series = cut_lineage(filled_daily(spark, root))
     out = ts.recommend_model(
         ts.seasonal_decompose(series, [KEY], "day", "value", period),
         ts.acf(series, [KEY], "day", "value", nlags),
@@ -200,7 +200,7 @@ def sarima_forecast(
 ) -> DataFrame:
     """Predictions over each city's test months and ``horizon`` months beyond,
     with the actual (filled) monthly value where the data has one."""
-    series = monthly_series(spark, root).persist()
+    series = cut_lineage(monthly_series(spark, root))
     pred = _predictions(series, order, seasonal, horizon, test_only=False)
     actual = series.select(KEY, "month_end", F.col("value").alias("actual"))
     return pred.join(actual, [KEY, "month_end"], "left").select(KEY, "month_end", "prediction", "actual")
@@ -239,7 +239,7 @@ def forecast_grid(spark: SparkSession, root: str, store: TableStore | None = Non
     """All 16 models per city over the test months, with each model's MSE; the
     grid table is overwritten, no winner is picked."""
     store = store or TableStore.scratch(spark, "weather_forecast_grid")
-    series = monthly_series(spark, root).persist()
+    series = cut_lineage(monthly_series(spark, root))
     train = series.where(F.col("idx") <= F.col("n_train"))
     meta = series.groupBy(KEY).agg(
         (F.max("n") - F.max("n_train")).alias("steps"),
@@ -279,7 +279,8 @@ def forecast_report(
         F.row_number().over(w).alias("idx"),
         F.floor(n.cast("double") * F.lit(float(fraction))).cast("int").alias("n_train"),
         n.alias("n"),
-    ).persist()
+    )
+    ch = cut_lineage(ch)
     train = ch.where(F.col("idx") <= F.col("n_train"))
     coefs = sarima.fit_table(train, KEY, "month_end", "change", tuple(order), tuple(seasonal))
     meta = ch.groupBy(KEY).agg(
@@ -324,7 +325,7 @@ def forecast_job(spark: SparkSession, root: str, store: TableStore | None = None
     """
     store = store or TableStore.scratch(spark, "weather_forecast_job")
     rec = store.overwrite("model_recommendation", model_recommendation(spark, root))
-    series = monthly_series(spark, root).persist()
+    series = cut_lineage(monthly_series(spark, root))
     mapping = spark.createDataFrame(
         [(fam, list(o), list(s)) for fam, (o, s) in FAMILY_ORDERS.items()],
         "model string, ord array<int>, sord array<int>",

@@ -334,9 +334,9 @@ def history_backfill(
         load_facts(store, rows, history_load_order())
         store.append("weather_wide", rows.select(*[c for c, _ in HISTORY_COLUMNS]), evolve=True)
         first = first_per_key(rows, ["city", "dt"], history_load_order())
-        return first.select(*[c for c, _ in HISTORY_COLUMNS])
+        return store.overwrite("history_readings", first.select(*[c for c, _ in HISTORY_COLUMNS]))
     finally:
-        pass
+        rows.unpersist()
 
 
 def final_fact(spark: SparkSession, root: str, fact: str, store: TableStore | None = None) -> DataFrame:

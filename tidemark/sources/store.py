@@ -39,11 +39,16 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return it with a
-    short lineage, so several passes over it (counts, quantiles, joins) do not
-    recompute its plan and a lost executor does not force a recompute either."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` as Parquet to the shared checkpoint folder and read it back.
+
+    Several passes over the result (counts, quantiles, joins) then do not
+    recompute its plan, a lost executor does not force a recompute either, and
+    the planner sees the real size of the data.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/tidemark/stage/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 class TableStore:
