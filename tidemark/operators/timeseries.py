@@ -24,6 +24,20 @@ def _keys(keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+def spread_groups(df: DataFrame, keys) -> DataFrame:
+    """Hash-partition ``df`` by ``keys`` over all cores before a grouped pandas call.
+
+    The input of a per-series solve is tiny but its work is not; left alone,
+    adaptive execution merges such small partitions into one task and the
+    series are solved one after another.  An explicit repartition is kept.
+    """
+    try:
+        n = df.sparkSession.sparkContext.defaultParallelism
+    except Exception:
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(int(n), 1), *_keys(keys))
+
+
 # ----------------------------------------------------------------------------
 # Resampling
 # ----------------------------------------------------------------------------
@@ -299,7 +313,7 @@ def pacf(df, keys, order: str, value: str, nlags: int = 60, adjusted: bool = Fal
         out["status"] = "ok"
         return out
 
-    good = r.groupBy(*keys).applyInPandas(solve, schema)
+    good = spread_groups(r, keys).groupBy(*keys).applyInPandas(solve, schema)
     bad = _status_rows(
         stats, keys,
         F.when(F.lit(nlags) >= F.col("n") / 2, "too_short").when(F.col("constant"), "constant"),
@@ -414,7 +428,7 @@ def adf_test(df, keys, order: str, value: str, alpha: float = 0.05) -> DataFrame
             out[c] = out[c].astype("Int32")
         return out
 
-    return df.select(*keys, order, value).groupBy(*keys).applyInPandas(run, schema)
+    return spread_groups(df.select(*keys, order, value), keys).groupBy(*keys).applyInPandas(run, schema)
 
 
 # ----------------------------------------------------------------------------
