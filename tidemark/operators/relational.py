@@ -6,7 +6,6 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Largest lookup (in rows) that is broadcast to every task; larger ones are
 # joined by shuffle, and adaptive execution may still broadcast them at run time.

@@ -24,18 +24,27 @@ def _keys(keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+GROUP = "_g"
+
+
 def spread_groups(df: DataFrame, keys) -> DataFrame:
-    """Hash-partition ``df`` by ``keys`` over all cores before a grouped pandas call.
+    """Spread the series of ``df`` over all cores before a grouped pandas call.
 
     The input of a per-series solve is tiny but its work is not; left alone,
     adaptive execution merges such small partitions into one task and the
-    series are solved one after another.  An explicit repartition is kept.
+    series are solved one after another.  Rows get a group column ``_g`` (a
+    hash of the keys) and are explicitly repartitioned on it, which adaptive
+    execution keeps; callers group by ``_g`` plus the keys, so no further
+    shuffle is added and later joins do not mistake ``_g`` for a key layout.
     """
     try:
         n = df.sparkSession.sparkContext.defaultParallelism
     except Exception:
         n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(int(n), 1), *_keys(keys))
+    n = max(int(n), 1)
+    ks = _keys(keys)
+    tagged = df.withColumn(GROUP, F.pmod(F.xxhash64(*[F.col(k) for k in ks]), F.lit(n)).cast("int"))
+    return tagged.repartition(n, GROUP)
 
 
 # ----------------------------------------------------------------------------
@@ -165,26 +174,24 @@ def seasonal_decompose(df, keys, order: str, value: str, period: int) -> DataFra
         "_seasonal", F.col("_raw") - F.avg("_raw").over(Window.partitionBy(*keys))
     )
     out = base.join(shifted, [*keys, "_phase"], "left")
-    long_enough = out.where(F.col("_n") >= 2 * period).select(
-        *keys, order, value, "trend",
-        F.col("_seasonal").alias("seasonal"),
-        (F.col(value) - F.col("trend") - F.col("_seasonal")).alias("residual"),
-        F.lit("ok").alias("status"),
+    # a series shorter than two periods keeps just its first row, as a status
+    # row; one branch, so the result keeps a single, consistent layout
+    ok = F.col("_n") >= 2 * period
+    first = F.row_number().over(Window.partitionBy(*keys).orderBy(order)) == 1
+    kept = out.withColumn("_first", first).where(ok | F.col("_first"))
+
+    def part(c):
+        return F.when(ok, c)
+
+    return kept.select(
+        *keys,
+        part(F.col(order)).alias(order),
+        part(F.col(value)).alias(value),
+        part(F.col("trend")).alias("trend"),
+        part(F.col("_seasonal")).alias("seasonal"),
+        part(F.col(value) - F.col("trend") - F.col("_seasonal")).alias("residual"),
+        F.when(ok, F.lit("ok")).otherwise(F.lit("too_short")).alias("status"),
     )
-    short = (
-        df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") < 2 * period)
-        .select(
-            *keys,
-            F.lit(None).cast(df.schema[order].dataType).alias(order),
-            F.lit(None).cast("double").alias(value),
-            F.lit(None).cast("double").alias("trend"),
-            F.lit(None).cast("double").alias("seasonal"),
-            F.lit(None).cast("double").alias("residual"),
-            F.lit("too_short").alias("status"),
-        )
-    )
-    return long_enough.unionByName(short)
 
 
 # ----------------------------------------------------------------------------
@@ -192,11 +199,34 @@ def seasonal_decompose(df, keys, order: str, value: str, period: int) -> DataFra
 # ----------------------------------------------------------------------------
 
 
-def _series_stats(df, keys, value):
-    return df.groupBy(*keys).agg(
+def _acf_rows(df, keys, order: str, value: str, nlags: int) -> DataFrame:
+    """(keys, n, status, lag, acf): r(0..nlags) of usable series and one status
+    row (lag NULL) for a too short or constant one, from a single aggregation."""
+    wk = Window.partitionBy(*keys)
+    w = wk.orderBy(order)
+    centred = df.select(*keys, order, value, (F.col(value) - F.avg(value).over(wk)).alias("_z"))
+    lagged = centred.select(
+        *keys, value, "_z", *[F.lag("_z", k).over(w).alias(f"_l{k}") for k in range(1, nlags + 1)]
+    )
+    sums = lagged.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
-        (F.max(value) == F.min(value)).alias("constant"),
+        (F.max(value) == F.min(value)).alias("_constant"),
+        F.sum(F.col("_z") * F.col("_z")).alias("_s0"),
+        *[F.sum(F.col("_z") * F.col(f"_l{k}")).alias(f"_s{k}") for k in range(1, nlags + 1)],
     )
+    status = (
+        F.when(F.col("n") <= nlags, F.lit("too_short"))
+        .when(F.col("_constant"), F.lit("constant"))
+        .otherwise(F.lit("ok"))
+    )
+    items = F.when(
+        status == "ok",
+        F.array(*[
+            F.struct(F.lit(k).alias("lag"), (F.col(f"_s{k}") / F.col("_s0")).alias("acf"))
+            for k in range(nlags + 1)
+        ]),
+    ).otherwise(F.array(F.struct(F.lit(None).cast("int").alias("lag"), F.lit(None).cast("double").alias("acf"))))
+    return sums.select(*keys, "n", status.alias("status"), F.inline(items))
 
 
 def acf(df, keys, order: str, value: str, nlags: int = 60) -> DataFrame:
@@ -207,52 +237,15 @@ def acf(df, keys, order: str, value: str, nlags: int = 60) -> DataFrame:
     n <= nlags gets a ``too_short`` row, a constant one a ``constant`` row.
     """
     keys = _keys(keys)
-    wk = Window.partitionBy(*keys)
-    w = wk.orderBy(order)
-    centred = df.select(*keys, order, (F.col(value) - F.avg(value).over(wk)).alias("_z"))
-    lagged = centred.select(
-        *keys, "_z", *[F.lag("_z", k).over(w).alias(f"_l{k}") for k in range(1, nlags + 1)]
-    )
-    sums = lagged.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.col("_z") * F.col("_z")).alias("_s0"),
-        *[F.sum(F.col("_z") * F.col(f"_l{k}")).alias(f"_s{k}") for k in range(1, nlags + 1)],
-    )
-    stats = _series_stats(df, keys, value)
-    sums = sums.join(stats.select(*keys, "constant"), keys)
-    ok = sums.where((F.col("n") > nlags) & ~F.col("constant"))
-    rows = ok.select(
-        *keys, "n",
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(k).alias("lag"), (F.col(f"_s{k}") / F.col("_s0")).alias("acf"))
-                    for k in range(nlags + 1)
-                ]
-            )
-        ),
-    )
+    rows = _acf_rows(df, keys, order, value, nlags)
     prior = Window.partitionBy(*keys).orderBy("lag").rowsBetween(Window.unboundedPreceding, -1)
     r2 = F.when(F.col("lag") >= 1, F.col("acf") * F.col("acf")).otherwise(F.lit(0.0))
     cum = F.coalesce(F.sum(r2).over(prior), F.lit(0.0))
-    band = F.when(
+    band = F.when(F.col("status") != "ok", F.lit(None).cast("double")).when(
         F.col("lag") == 0, F.lit(0.0)
     ).otherwise(F.lit(1.96) * F.sqrt((F.lit(1.0) + F.lit(2.0) * cum) / F.col("n")))
-    good = rows.select(
-        *keys, F.col("lag").cast("int"), "acf", band.alias("band"), F.lit("ok").alias("status")
-    )
-    bad = _status_rows(
-        stats, keys,
-        F.when(F.col("n") <= nlags, "too_short").when(F.col("constant"), "constant"),
-        {"lag": "int", "acf": "double", "band": "double"},
-    )
-    return good.unionByName(bad)
-
-
-def _status_rows(stats, keys, status: Column, nulls: dict) -> DataFrame:
-    flagged = stats.withColumn("status", status).where(F.col("status").isNotNull())
-    return flagged.select(
-        *keys, *[F.lit(None).cast(t).alias(c) for c, t in nulls.items()], "status"
+    return rows.select(
+        *keys, F.col("lag").cast("int"), "acf", band.alias("band"), "status"
     )
 
 
@@ -278,12 +271,7 @@ def pacf(df, keys, order: str, value: str, nlags: int = 60, adjusted: bool = Fal
     """Partial autocorrelation by Durbin-Levinson on r(k) (times n/(n-k) when
     ``adjusted``), band 1.96/sqrt(n).  Needs nlags < n/2."""
     keys = _keys(keys)
-    stats = _series_stats(df, keys, value)
-    usable = stats.where((F.lit(nlags) < F.col("n") / 2) & ~F.col("constant")).select(*keys)
-    r = acf(df.join(usable, keys, "left_semi"), keys, order, value, nlags).where(
-        F.col("status") == "ok"
-    )
-    r = r.join(stats.select(*keys, "n"), keys)
+    r = _acf_rows(df, keys, order, value, nlags)
     key_types = {k: df.schema[k].dataType for k in keys}
     schema = T.StructType(
         [T.StructField(k, t) for k, t in key_types.items()]
@@ -296,8 +284,15 @@ def pacf(df, keys, order: str, value: str, nlags: int = 60, adjusted: bool = Fal
     )
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("lag")
         n = int(pdf["n"].iloc[0])
+        key_vals = {k: pdf[k].iloc[0] for k in keys}
+        status = str(pdf["status"].iloc[0])
+        if status == "constant" or nlags >= n / 2:
+            out = pd.DataFrame([{**key_vals, "lag": None, "pacf": None, "band": None,
+                                 "status": "constant" if status == "constant" and nlags < n / 2 else "too_short"}])
+            out["lag"] = out["lag"].astype("Int32")
+            return out
+        pdf = pdf.sort_values("lag")
         rr = pdf["acf"].to_numpy(dtype=float)
         if adjusted:
             lags = np.arange(len(rr))
@@ -306,20 +301,14 @@ def pacf(df, keys, order: str, value: str, nlags: int = 60, adjusted: bool = Fal
         p = durbin_levinson(rr)
         band = np.full(len(p), 1.96 / math.sqrt(n))
         band[0] = 0.0
-        out = pd.DataFrame({k: pdf[k].iloc[0] for k in keys}, index=range(len(p)))
+        out = pd.DataFrame(key_vals, index=range(len(p)))
         out["lag"] = np.arange(len(p), dtype="int32")
         out["pacf"] = p
         out["band"] = band
         out["status"] = "ok"
         return out
 
-    good = spread_groups(r, keys).groupBy(*keys).applyInPandas(solve, schema)
-    bad = _status_rows(
-        stats, keys,
-        F.when(F.lit(nlags) >= F.col("n") / 2, "too_short").when(F.col("constant"), "constant"),
-        {"lag": "int", "pacf": "double", "band": "double"},
-    )
-    return good.unionByName(bad)
+    return spread_groups(r, keys).groupBy(GROUP, *keys).applyInPandas(solve, schema)
 
 
 # ----------------------------------------------------------------------------
@@ -428,7 +417,8 @@ def adf_test(df, keys, order: str, value: str, alpha: float = 0.05) -> DataFrame
             out[c] = out[c].astype("Int32")
         return out
 
-    return spread_groups(df.select(*keys, order, value), keys).groupBy(*keys).applyInPandas(run, schema)
+    spread = spread_groups(df.select(*keys, order, value), keys)
+    return spread.groupBy(GROUP, *keys).applyInPandas(run, schema)
 
 
 # ----------------------------------------------------------------------------
