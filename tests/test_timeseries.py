@@ -125,3 +125,23 @@ def test_forecast_continues_a_seasonal_pattern():
     y = np.tile(pattern, 4)
     pred = sarima.forecast(y, np.zeros(0), (0, 0, 0), (0, 1, 0, 12), 12)
     assert np.allclose(pred, pattern)
+
+
+def test_pacf_and_decomposition_status_rows(spark):
+    rng = np.random.default_rng(2)
+    frames = (
+        _series(spark, rng.normal(size=30), key=1)
+        .unionByName(_series(spark, [4.0] * 60, key=2))
+        .unionByName(_series(spark, rng.normal(size=100), key=3))
+    )
+    p = {}
+    for r in ts.pacf(frames, ["k"], "day", "v", nlags=20).collect():
+        p.setdefault(r.k, []).append(r)
+    assert [r.status for r in p[1]] == ["too_short"] and p[1][0].lag is None
+    assert [r.status for r in p[2]] == ["constant"]
+    assert len(p[3]) == 21 and {r.status for r in p[3]} == {"ok"}
+    d = {}
+    for r in ts.seasonal_decompose(frames, ["k"], "day", "v", 20).collect():
+        d.setdefault(r.k, []).append(r)
+    assert [(r.status, r.day, r.trend) for r in d[1]] == [("too_short", None, None)]
+    assert len(d[3]) == 100 and {r.status for r in d[3]} == {"ok"}
