@@ -259,3 +259,23 @@ def test_partitioned_type1_merge_rewrites_only_touched_partitions(spark):
     assert got == want
     again = store.merge_type1("t", later, ["link"], partitions=8)
     assert {r.link: r.snippet for r in again.collect()} == want
+
+
+def test_landing_rerun_replaces_a_slot_without_deleting(spark):
+    import os
+    import tempfile
+
+    from tidemark.plans.news import land_responses, landed_responses
+
+    path = os.path.join(tempfile.mkdtemp(prefix="landing-"), "responses")
+    schema = "response_id long, fetched_at timestamp, topic string, status int, body string"
+    day = dt.datetime(2025, 3, 4, 10, 0)
+    first = spark.createDataFrame(
+        [(1, day, "TECH", 200, '{"data": []}'), (2, day, "TECH", 429, "{}"), (3, day, "TECH", 200, None)], schema
+    )
+    failed = {r.response_id: r.reason for r in land_responses(first, path).collect()}
+    assert failed == {2: "status", 3: "empty_body"}
+    rerun = spark.createDataFrame([(4, day, "TECH", 200, '{"data": [1]}')], schema)
+    land_responses(rerun, path)
+    assert [r.response_id for r in landed_responses(spark, path).collect()] == [4]
+    assert spark.read.parquet(path).count() == 2
