@@ -6,6 +6,7 @@ over 54 ensembles - plus predictions for unseen text and films to match."""
 from __future__ import annotations
 
 import itertools
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
@@ -277,7 +278,7 @@ def grid_search(
     )
     mf, fi, _, _ = candidates[best_cid]
     best_model = clf.fit_models(train_rows(spark, root), mf, [FOREST_GRID[fi]])
-    best_model.write().overwrite().save(f"{store.root}/best_model")
+    best_model.write().save(f"{store.root}/models/best_{uuid.uuid4().hex[:12]}")
     return store.overwrite("grid_search", result)
 
 
@@ -311,7 +312,7 @@ def model_train(spark: SparkSession, root: str, store: TableStore | None = None)
     store = store or TableStore.scratch(spark, "emotion_model")
     s = split(spark, root)
     model = clf.fit_models(s.where(F.col("split") == "train"))
-    model.write().overwrite().save(f"{store.root}/final_model")
+    model.write().save(f"{store.root}/models/final_{uuid.uuid4().hex[:12]}")
     test = clf.apply_models(model, s.where(F.col("split") == "test"))
     vote = clf.hard_vote([F.col("lr_pred"), F.col("rf0_pred")], (2, 1))
     preds = store.overwrite(
