@@ -182,9 +182,9 @@ class TableStore:
         Without ``partitions`` the merged table is written as a staged
         overwrite.  With ``partitions`` the table is split into that many hash
         partitions of the key (column ``_part``); a merge reads only the
-        partitions its source rows fall in and replaces just those
-        (dynamic partition overwrite), so its cost follows the batch, not the
-        table.
+        partitions its source rows fall in, writes their merged rows to a new
+        folder and repoints just those partitions, so its cost follows the
+        batch, not the table, and no file is deleted.
         """
         clean = source
         for k in keys:
@@ -205,12 +205,17 @@ class TableStore:
         merged = type1_merge(
             part_target.select(*cols), clean.select(*cols), keys, compare, action=None
         ).withColumn(PART, key_partition(keys, partitions))
-        staged = self._stage(merged.select(*target.columns))
-        (
-            staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PART).parquet(self.location(table))
-        )
-        self.spark.sql(f"MSCK REPAIR TABLE {self.name(table)}")
+        # the touched partitions are written to a fresh folder and the catalog
+        # partitions repointed to it: nothing is deleted, and each switch is a
+        # metadata change
+        base = f"{self.root}/{table}/p_{uuid.uuid4().hex[:12]}"
+        merged.select(*target.columns).write.partitionBy(PART).parquet(base)
+        for k in sorted(touched):
+            loc = f"{base}/{PART}={k}"
+            self.spark.sql(
+                f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS PARTITION ({PART}={k}) LOCATION '{loc}'"
+            )
+            self.spark.sql(f"ALTER TABLE {self.name(table)} PARTITION ({PART}={k}) SET LOCATION '{loc}'")
         self.spark.catalog.refreshTable(self.name(table))
         return self.read(table)
 
