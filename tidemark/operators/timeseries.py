@@ -43,7 +43,7 @@ def spread_groups(df: DataFrame, keys) -> DataFrame:
         n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n = max(int(n), 1)
     ks = _keys(keys)
-    tagged = df.withColumn(GROUP, F.pmod(F.xxhash64(*[F.col(k) for k in ks]), F.lit(n)).cast("int"))
+    tagged = df.withColumn(GROUP, F.xxhash64(*[F.col(k) for k in ks]))
     return tagged.repartition(n, GROUP)
 
 
