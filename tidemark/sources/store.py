@@ -93,7 +93,8 @@ class TableStore:
         n, keys = bucket
         staging = f"{table}__{uuid.uuid4().hex[:12]}"
         (
-            df.write.format("parquet").bucketBy(n, *keys).sortBy(*keys)
+            # rows of one bucket in one task: one file per bucket, not per task
+            df.repartition(n, *keys).write.format("parquet").bucketBy(n, *keys).sortBy(*keys)
             .option("path", path).saveAsTable(self.name(staging))
         )
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
@@ -163,7 +164,7 @@ class TableStore:
         else:
             n, cols = spec
             (
-                staged.write.format("parquet").bucketBy(n, *cols).sortBy(*cols)
+                staged.repartition(n, *cols).write.format("parquet").bucketBy(n, *cols).sortBy(*cols)
                 .mode("append").saveAsTable(self.name(table))
             )
         self.spark.catalog.refreshTable(self.name(table))
