@@ -210,7 +210,7 @@ class TableStore:
         # partitions repointed to it: nothing is deleted, and each switch is a
         # metadata change
         base = f"{self.root}/{table}/p_{uuid.uuid4().hex[:12]}"
-        merged.select(*target.columns).write.partitionBy(PART).parquet(base)
+        merged.select(*target.columns).repartition(PART).write.partitionBy(PART).parquet(base)
         for k in sorted(touched):
             loc = f"{base}/{PART}={k}"
             self.spark.sql(
@@ -223,7 +223,10 @@ class TableStore:
     def _create_partitioned(self, table: str, df: DataFrame) -> DataFrame:
         path = f"{self.root}/{table}/v_{uuid.uuid4().hex[:12]}"
         ordered = df.select(*[c for c in df.columns if c != PART], PART)
-        ordered.write.format("parquet").partitionBy(PART).option("path", path).saveAsTable(self.name(table))
+        (
+            ordered.repartition(PART).write.format("parquet").partitionBy(PART)
+            .option("path", path).saveAsTable(self.name(table))
+        )
         return self.read(table)
 
     def _stage(self, df: DataFrame) -> DataFrame:
