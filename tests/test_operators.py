@@ -26,6 +26,7 @@ def test_kelvin_rule(spark):
 
 
 def test_strip_parenthetical_is_greedy_and_trims(spark):
+    # made-up titles
     rows = [("Alpha (Beta) Gamma (1999)",), ("\tNo Year  ",), ("Open (paren",), (None,)]
     df = spark.createDataFrame(rows, "title string")
     got = [r[0] for r in df.select(S.strip_parenthetical("title")).collect()]
@@ -268,6 +269,7 @@ def test_landing_rerun_replaces_a_slot_without_deleting(spark):
     from tidemark.plans.news import land_responses, landed_responses
 
     path = os.path.join(tempfile.mkdtemp(prefix="landing-"), "responses")
+    # made-up responses: a success, a throttled call and an empty body
     schema = "response_id long, fetched_at timestamp, topic string, status int, body string"
     day = dt.datetime(2025, 3, 4, 10, 0)
     first = spark.createDataFrame(
