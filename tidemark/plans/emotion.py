@@ -366,3 +366,27 @@ SELECT text_id, emotion FROM r
 WHERE emotion IS NULL OR emotion NOT IN ('joy', 'sadness')
    OR rk > floor(m * CASE emotion WHEN 'joy' THEN CAST(0.3 AS DOUBLE) ELSE CAST(0.2 AS DOUBLE) END)
 """
+
+STOPWORDS_REMOVED_SQL = r"""
+WITH s AS (SELECT list(token) AS stops FROM lexicon WHERE stop)
+SELECT t.text_id,
+       CASE WHEN t.text IS NULL THEN NULL ELSE array_to_string(list_filter(
+         string_split_regex(regexp_replace(t.text, '^\s+|\s+$', '', 'g'), '\s+'),
+         lambda w: w <> '' AND NOT list_contains(s.stops, lower(w))), ' ') END AS text
+FROM emotion_texts t, s
+"""
+
+TOKENS_SQL = rf"""
+WITH c AS ({STOPWORDS_REMOVED_SQL})
+SELECT text_id, regexp_extract_all(text, '[\p{{L}}\p{{N}}_]+|[^\s\p{{L}}\p{{N}}_]') AS tokens FROM c
+"""
+
+PREPARED_TEXT_SQL = rf"""
+WITH k AS ({TOKENS_SQL}),
+m AS (SELECT map_from_entries(list((token, lemma))) AS lem FROM lexicon),
+d AS ({DECODED_SQL})
+SELECT k.text_id, d.emotion,
+       CASE WHEN k.tokens IS NULL THEN NULL ELSE array_to_string(
+         list_transform(k.tokens, lambda x: coalesce(m.lem[lower(x)], x)), ' ') END AS prepared
+FROM k, m, d WHERE k.text_id = d.text_id
+"""

@@ -601,3 +601,39 @@ SELECT c.city, 'Week ' || w.i AS week, w.s AS start_epoch, w.s + 604799 AS end_e
   strftime(DATE '1970-01-01' + CAST(w.s // 86400 AS INTEGER), '%Y%m%d') || '_Week ' || w.i AS folder
 FROM cities c CROSS JOIN w
 """
+
+TIME_FIELDS_SQL = """
+SELECT file_path,
+  make_timestamp(CAST(dt AS BIGINT) * 1000000) AS dt_ts,
+  strftime(make_timestamp(CAST(dt AS BIGINT) * 1000000), '%Y-%m-%dT%H:%M:%S') AS dt_iso,
+  dt AS dt_epoch,
+  strftime(make_timestamp(CAST(dt AS BIGINT) * 1000000), '%Y%m%d') AS date_key,
+  make_timestamp(CAST(sys.sunrise AS BIGINT) * 1000000) AS sunrise_ts,
+  make_timestamp(CAST(sys.sunset AS BIGINT) * 1000000) AS sunset_ts
+FROM weather_snapshots
+"""
+
+# Readings with conditions give one row per condition; readings without any
+# give one row with the condition fields NULL.
+UNNEST_READINGS_SQL = """
+WITH r AS (SELECT file_path, city, city_id, unnest(list) AS rd, generate_subscripts(list, 1) AS pos
+           FROM weather_history),
+with_c AS (SELECT file_path, city, city_id, pos, rd, unnest(rd.weather) AS w,
+                  generate_subscripts(rd.weather, 1) AS cond
+           FROM r WHERE len(rd.weather) > 0),
+none_c AS (SELECT file_path, city, city_id, pos, rd, NULL AS w, NULL AS cond
+           FROM r WHERE rd.weather IS NULL OR len(rd.weather) = 0),
+u AS (SELECT file_path, city, city_id, pos, rd, w.id AS wid, w.main AS wmain, w.description AS wdesc,
+             w.icon AS wicon, cond FROM with_c
+      UNION ALL
+      SELECT file_path, city, city_id, pos, rd, NULL, NULL, NULL, NULL, NULL FROM none_c)
+SELECT file_path, city, city_id, CAST(pos AS INTEGER) AS pos, CAST(cond AS INTEGER) AS cond,
+       make_timestamp(CAST(rd.dt AS BIGINT) * 1000000) AS dt,
+       rd.main.temp AS main_temp, rd.main.feels_like AS main_feels_like,
+       rd.main.temp_min AS main_temp_min, rd.main.temp_max AS main_temp_max,
+       rd.main.pressure AS main_pressure, rd.main.humidity AS main_humidity,
+       rd.wind.speed AS wind_speed, rd.wind.deg AS wind_deg, rd.clouds."all" AS clouds_all,
+       CAST(wid AS BIGINT) AS weather_id, wmain AS weather_main, wdesc AS weather_description,
+       wicon AS weather_icon
+FROM u
+"""
