@@ -390,3 +390,41 @@ SELECT k.text_id, d.emotion,
          list_transform(k.tokens, lambda x: coalesce(m.lem[lower(x)], x)), ' ') END AS prepared
 FROM k, m, d WHERE k.text_id = d.text_id
 """
+
+TRAIN_TEST_SPLIT_SQL = f"""
+WITH ds AS ({DOWNSAMPLE_SQL}),
+p AS ({PREPARED_TEXT_SQL}),
+ok AS (SELECT text_id FROM emotion_texts WHERE label BETWEEN 0 AND 5 AND text IS NOT NULL),
+j AS (SELECT p.text_id, p.emotion, p.prepared FROM p
+      JOIN ds ON p.text_id = ds.text_id JOIN ok ON p.text_id = ok.text_id),
+r AS (SELECT *, row_number() OVER (ORDER BY text_id) AS rn, count(*) OVER () AS n FROM j)
+SELECT text_id, emotion, prepared,
+       CASE WHEN rn <= floor(n * CAST(0.7 AS DOUBLE)) THEN 'train' ELSE 'test' END AS split
+FROM r
+"""
+
+STRATIFIED_FOLDS_SQL = f"""
+WITH s AS ({TRAIN_TEST_SPLIT_SQL}),
+r AS (SELECT text_id, emotion, row_number() OVER (PARTITION BY emotion ORDER BY text_id) - 1 AS r,
+             count(*) OVER (PARTITION BY emotion) AS m
+      FROM s WHERE split = 'train'),
+q AS (SELECT *, m // 5 AS q, m % 5 AS rem FROM r)
+SELECT text_id, emotion,
+       CAST(CASE WHEN r < rem * (q + 1) THEN r // (q + 1) ELSE rem + (r - rem * (q + 1)) // q END AS INTEGER)
+         AS fold
+FROM q
+"""
+
+VOCABULARY_SQL = rf"""
+WITH s AS ({TRAIN_TEST_SPLIT_SQL}),
+t AS (SELECT unnest(regexp_extract_all(lower(prepared), '[\p{{L}}\p{{N}}_]{{2,}}')) AS term
+      FROM s WHERE split = 'train'),
+c AS (SELECT term, count(*) AS total FROM t GROUP BY term ORDER BY total DESC, term LIMIT 5000)
+SELECT term, total, CAST(row_number() OVER (ORDER BY total DESC, term) - 1 AS INTEGER) AS index FROM c
+"""
+
+CLASS_WEIGHTS_SQL = f"""
+WITH s AS ({TRAIN_TEST_SPLIT_SQL}),
+c AS (SELECT emotion, count(*) AS n FROM s WHERE split = 'train' GROUP BY emotion)
+SELECT emotion, n, (SELECT sum(n) FROM c) / ((SELECT count(*) FROM c) * n) AS weight FROM c
+"""
