@@ -428,3 +428,13 @@ WITH s AS ({TRAIN_TEST_SPLIT_SQL}),
 c AS (SELECT emotion, count(*) AS n FROM s WHERE split = 'train' GROUP BY emotion)
 SELECT emotion, n, (SELECT sum(n) FROM c) / ((SELECT count(*) FROM c) * n) AS weight FROM c
 """
+
+POS_LEMMAS_SQL = f"""
+WITH k AS ({TOKENS_SQL}),
+t AS (SELECT text_id, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS pos FROM k)
+SELECT t.text_id, CAST(t.pos AS INTEGER) AS pos, t.token, l.tag,
+       CASE substr(l.tag, 1, 1) WHEN 'J' THEN 'adjective' WHEN 'V' THEN 'verb' WHEN 'N' THEN 'noun'
+            WHEN 'R' THEN 'adverb' ELSE 'noun' END AS coarse_pos,
+       coalesce(l.lemma, t.token) AS lemma
+FROM t LEFT JOIN lexicon l ON lower(t.token) = l.token
+"""

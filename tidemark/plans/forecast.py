@@ -415,3 +415,55 @@ r AS (SELECT city_id, day, temp,
       FROM dm)
 SELECT city_id, day, temp FROM r WHERE rk <= 1000 ORDER BY city_id, day
 """
+
+MONTHLY_MEANS_SQL = """
+WITH r AS (
+  SELECT city, file_path, strptime(substr(folder, 1, 8), '%Y%m%d') AS ws,
+         unnest(list) AS rd, generate_subscripts(list, 1) AS pos
+  FROM weather_history),
+k AS (SELECT c.city_id, r.* FROM r JOIN cities c ON r.city = c.city),
+d AS (SELECT city_id, rd.dt AS dt, rd.main AS m,
+             row_number() OVER (PARTITION BY city_id, rd.dt ORDER BY ws, file_path, pos) AS rn FROM k),
+x AS (SELECT city_id,
+             last_day(DATE '1970-01-01' + CAST(floor(dt / 86400) AS INTEGER)) AS month_end,
+             CASE WHEN m.temp > 100 THEN m.temp - 273.15 ELSE m.temp END AS temp,
+             CASE WHEN m.feels_like > 100 THEN m.feels_like - 273.15 ELSE m.feels_like END AS feels_like,
+             CASE WHEN m.temp_min > 100 THEN m.temp_min - 273.15 ELSE m.temp_min END AS temp_min,
+             CASE WHEN m.temp_max > 100 THEN m.temp_max - 273.15 ELSE m.temp_max END AS temp_max
+      FROM d WHERE rn = 1),
+a AS (SELECT city_id, month_end, avg(temp) AS temp, avg(feels_like) AS feels_like,
+             avg(temp_min) AS temp_min, avg(temp_max) AS temp_max FROM x GROUP BY city_id, month_end),
+s AS (SELECT city_id, min(month_end) AS lo, max(month_end) AS hi FROM a GROUP BY city_id),
+g AS (SELECT city_id, last_day(CAST(unnest(generate_series(date_trunc('month', lo), date_trunc('month', hi),
+             INTERVAL 1 MONTH)) AS DATE)) AS month_end FROM s)
+SELECT g.city_id, g.month_end, a.temp, a.feels_like, a.temp_min, a.temp_max
+FROM g LEFT JOIN a ON g.city_id = a.city_id AND g.month_end = a.month_end
+"""
+
+UNDIFFERENCE_SQL = f"""
+WITH dm AS ({DAILY_MEANS_SQL}),
+d AS (SELECT city_id, day, temp,
+             temp - lag(temp) OVER (PARTITION BY city_id ORDER BY day) AS diff,
+             row_number() OVER (PARTITION BY city_id ORDER BY day) AS rn,
+             first_value(temp) OVER (PARTITION BY city_id ORDER BY day) AS anchor FROM dm),
+c AS (SELECT *, CASE WHEN rn = 1 THEN 0.0 ELSE diff END AS ch FROM d),
+w AS (SELECT city_id, day, anchor,
+             sum(coalesce(ch, 0.0)) OVER (PARTITION BY city_id ORDER BY day ROWS UNBOUNDED PRECEDING) AS run,
+             sum(CASE WHEN ch IS NULL THEN 1 ELSE 0 END)
+               OVER (PARTITION BY city_id ORDER BY day ROWS UNBOUNDED PRECEDING) AS nulls FROM c)
+SELECT city_id, day, CASE WHEN nulls = 0 THEN anchor + run END AS level FROM w
+"""
+
+CENTERED_TREND_SQL = f"""
+WITH dm AS ({DAILY_MEANS_SQL}),
+f AS (SELECT city_id, day, coalesce(temp, avg(temp) OVER (PARTITION BY city_id)) AS value FROM dm),
+w AS (SELECT city_id, day, value,
+             row_number() OVER (PARTITION BY city_id ORDER BY day) AS rn,
+             count(*) OVER (PARTITION BY city_id) AS n,
+             sum(value) OVER (PARTITION BY city_id ORDER BY day ROWS BETWEEN 30 PRECEDING AND 30 FOLLOWING) AS s,
+             lag(value, 30) OVER (PARTITION BY city_id ORDER BY day) AS lo,
+             lead(value, 30) OVER (PARTITION BY city_id ORDER BY day) AS hi FROM f)
+SELECT city_id, day, value,
+       CASE WHEN rn > 30 AND rn <= n - 30 THEN (s - 0.5 * (lo + hi)) / 60.0 END AS trend
+FROM w
+"""
