@@ -637,3 +637,74 @@ SELECT file_path, city, city_id, CAST(pos AS INTEGER) AS pos, CAST(cond AS INTEG
        wicon AS weather_icon
 FROM u
 """
+
+# Backfill readings and conditions in load order (window start, file, position,
+# condition), with the lookup id and coordinates (-1 for unknown folders).
+_HISTORY_ROWS_SQL = """
+WITH r AS (SELECT city, file_path, strptime(substr(folder, 1, 8), '%Y%m%d') AS ws,
+                  unnest(list) AS rd, generate_subscripts(list, 1) AS pos FROM weather_history),
+wc AS (SELECT r.*, unnest(rd.weather) AS w, generate_subscripts(rd.weather, 1) AS cond
+       FROM r WHERE len(rd.weather) > 0),
+nc AS (SELECT r.*, NULL AS w, NULL AS cond FROM r WHERE rd.weather IS NULL OR len(rd.weather) = 0),
+u AS (SELECT city, file_path, ws, pos, rd, w.id AS wid, w.main AS wmain, w.description AS wdesc,
+             w.icon AS wicon, cond FROM wc
+      UNION ALL SELECT city, file_path, ws, pos, rd, NULL, NULL, NULL, NULL, NULL FROM nc)
+SELECT u.city, coalesce(c.city_id, -1) AS city_id,
+       make_timestamp(CAST(rd.dt AS BIGINT) * 1000000) AS dt,
+       CAST(coalesce(c.lat, -1) AS FLOAT) AS coord_lat, CAST(coalesce(c.lon, -1) AS FLOAT) AS coord_lon,
+       CAST(wid AS BIGINT) AS weather_id, wmain AS weather_main, wdesc AS weather_description,
+       wicon AS weather_icon,
+       CAST(rd.main.temp AS FLOAT) AS main_temp, CAST(rd.main.feels_like AS FLOAT) AS main_feels_like,
+       CAST(rd.main.temp_min AS FLOAT) AS main_temp_min, CAST(rd.main.temp_max AS FLOAT) AS main_temp_max,
+       CAST(rd.main.pressure AS INTEGER) AS main_pressure, CAST(rd.main.humidity AS INTEGER) AS main_humidity,
+       CAST(rd.wind.speed AS FLOAT) AS wind_speed, CAST(rd.wind.deg AS INTEGER) AS wind_deg,
+       CAST(rd.clouds."all" AS INTEGER) AS clouds_all, NULL::FLOAT AS wind_gust,
+       0 AS feed, ws AS t1, file_path, pos, coalesce(cond, 0) AS cond
+FROM u LEFT JOIN cities c ON u.city = c.city
+"""
+
+# Snapshot files (each once) and conditions in load order (landed, file, condition).
+_SNAPSHOT_ROWS_SQL = """
+WITH f AS (SELECT DISTINCT ON (file_path) * FROM weather_snapshots),
+wc AS (SELECT f.*, unnest(weather) AS w, generate_subscripts(weather, 1) AS cond FROM f WHERE len(weather) > 0),
+nc AS (SELECT f.*, NULL AS w, NULL AS cond FROM f WHERE weather IS NULL OR len(weather) = 0),
+u AS (SELECT * FROM wc UNION ALL SELECT * FROM nc)
+SELECT u.city, coalesce(c.city_id, -1) AS city_id, make_timestamp(CAST(dt AS BIGINT) * 1000000) AS dt,
+       CAST(w.id AS BIGINT) AS weather_id,
+       CAST(main.pressure AS INTEGER) AS main_pressure, CAST(main.humidity AS INTEGER) AS main_humidity,
+       CAST(wind.speed AS FLOAT) AS wind_speed, CAST(wind.deg AS INTEGER) AS wind_deg,
+       CAST(clouds."all" AS INTEGER) AS clouds_all, CAST(wind.gust AS FLOAT) AS wind_gust,
+       1 AS feed, landed_at AS t1, file_path, 0 AS pos, coalesce(cond, 0) AS cond
+FROM u LEFT JOIN cities c ON u.city = c.city
+"""
+
+HISTORY_BACKFILL_SQL = f"""
+WITH h AS ({_HISTORY_ROWS_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY city, dt ORDER BY t1, file_path, pos, cond) AS rn FROM h)
+SELECT city, city_id, dt, coord_lat, coord_lon, weather_id, weather_main, weather_description, weather_icon,
+       main_temp, main_feels_like, main_temp_min, main_temp_max, main_pressure, main_humidity,
+       wind_speed, wind_deg, clouds_all
+FROM r WHERE rn = 1
+"""
+
+_BOTH_FEEDS_SQL = f"""
+SELECT city_id, dt, weather_id, main_pressure, main_humidity, wind_speed, wind_deg, clouds_all, wind_gust,
+       feed, t1, file_path, pos, cond FROM ({_HISTORY_ROWS_SQL})
+UNION ALL
+SELECT city_id, dt, weather_id, main_pressure, main_humidity, wind_speed, wind_deg, clouds_all, wind_gust,
+       feed, t1, file_path, pos, cond FROM ({_SNAPSHOT_ROWS_SQL})
+"""
+
+FACT_WIND_SQL = f"""
+WITH b AS ({_BOTH_FEEDS_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY city_id, dt ORDER BY feed, t1, file_path, pos, cond) AS rn
+      FROM b WHERE city_id <> -1 AND dt IS NOT NULL)
+SELECT city_id, weather_id, dt, wind_speed, wind_deg, wind_gust FROM r WHERE rn = 1
+"""
+
+FACT_METRICS_SQL = f"""
+WITH b AS ({_BOTH_FEEDS_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY city_id, dt ORDER BY feed, t1, file_path, pos, cond) AS rn
+      FROM b WHERE city_id <> -1 AND dt IS NOT NULL)
+SELECT city_id, weather_id, dt, main_pressure, main_humidity, clouds_all FROM r WHERE rn = 1
+"""
