@@ -671,6 +671,8 @@ nc AS (SELECT f.*, NULL AS w, NULL AS cond FROM f WHERE weather IS NULL OR len(w
 u AS (SELECT * FROM wc UNION ALL SELECT * FROM nc)
 SELECT u.city, coalesce(c.city_id, -1) AS city_id, make_timestamp(CAST(dt AS BIGINT) * 1000000) AS dt,
        CAST(w.id AS BIGINT) AS weather_id,
+       CAST(main.temp AS FLOAT) AS main_temp, CAST(main.feels_like AS FLOAT) AS main_feels_like,
+       CAST(main.temp_min AS FLOAT) AS main_temp_min, CAST(main.temp_max AS FLOAT) AS main_temp_max,
        CAST(main.pressure AS INTEGER) AS main_pressure, CAST(main.humidity AS INTEGER) AS main_humidity,
        CAST(wind.speed AS FLOAT) AS wind_speed, CAST(wind.deg AS INTEGER) AS wind_deg,
        CAST(clouds."all" AS INTEGER) AS clouds_all, CAST(wind.gust AS FLOAT) AS wind_gust,
@@ -708,3 +710,16 @@ r AS (SELECT *, row_number() OVER (PARTITION BY city_id, dt ORDER BY feed, t1, f
       FROM b WHERE city_id <> -1 AND dt IS NOT NULL)
 SELECT city_id, weather_id, dt, main_pressure, main_humidity, clouds_all FROM r WHERE rn = 1
 """
+
+STAR_BUILD_SQL = f"""
+WITH u AS (
+  SELECT city_id, dt, weather_id, main_temp, main_feels_like, main_temp_min, main_temp_max
+  FROM ({_HISTORY_ROWS_SQL})
+  UNION ALL
+  SELECT city_id, dt, weather_id, main_temp, main_feels_like, main_temp_min, main_temp_max
+  FROM ({_SNAPSHOT_ROWS_SQL}))
+SELECT u.city_id, CAST(u.dt AS DATE) AS date, u.dt, u.weather_id,
+       u.main_temp, u.main_feels_like, u.main_temp_min, u.main_temp_max
+FROM u JOIN cities c ON u.city_id = c.city_id
+WHERE CAST(u.dt AS DATE) BETWEEN DATE '2024-07-24' AND DATE '2030-12-31'
+"""
