@@ -723,3 +723,26 @@ SELECT u.city_id, CAST(u.dt AS DATE) AS date, u.dt, u.weather_id,
 FROM u JOIN cities c ON u.city_id = c.city_id
 WHERE CAST(u.dt AS DATE) BETWEEN DATE '2024-07-24' AND DATE '2030-12-31'
 """
+
+CURRENT_REFRESH_SQL = """
+WITH m AS (SELECT city, max(TRY_CAST(batch AS BIGINT)) AS b FROM weather_snapshots GROUP BY city),
+f AS (SELECT DISTINCT ON (s.file_path) s.* FROM weather_snapshots s
+      JOIN m ON s.city = m.city AND TRY_CAST(s.batch AS BIGINT) = m.b),
+wc AS (SELECT f.*, unnest(weather) AS w FROM f WHERE len(weather) > 0),
+nc AS (SELECT f.*, NULL AS w FROM f WHERE weather IS NULL OR len(weather) = 0),
+u AS (SELECT * FROM wc UNION ALL SELECT * FROM nc)
+SELECT u.city, coalesce(c.city_id, -1) AS city_id, make_timestamp(CAST(dt AS BIGINT) * 1000000) AS dt,
+       CAST(coord.lon AS FLOAT) AS coord_lon, CAST(coord.lat AS FLOAT) AS coord_lat,
+       CAST(w.id AS BIGINT) AS weather_id, w.main AS weather_main, w.description AS weather_description,
+       w.icon AS weather_icon,
+       CAST(main.temp AS FLOAT) AS main_temp, CAST(main.feels_like AS FLOAT) AS main_feels_like,
+       CAST(main.temp_min AS FLOAT) AS main_temp_min, CAST(main.temp_max AS FLOAT) AS main_temp_max,
+       CAST(main.pressure AS INTEGER) AS main_pressure, CAST(main.humidity AS INTEGER) AS main_humidity,
+       CAST(visibility AS INTEGER) AS visibility, CAST(wind.speed AS FLOAT) AS wind_speed,
+       CAST(wind.deg AS INTEGER) AS wind_deg, CAST(wind.gust AS FLOAT) AS wind_gust,
+       CAST(clouds."all" AS INTEGER) AS clouds_all, CAST(rain."1h" AS DOUBLE) AS rain_1h,
+       make_timestamp(CAST(sys.sunrise AS BIGINT) * 1000000) AS sys_sunrise,
+       make_timestamp(CAST(sys.sunset AS BIGINT) * 1000000) AS sys_sunset,
+       CAST(timezone AS INTEGER) AS timezone, CAST(id AS INTEGER) AS id, CAST(cod AS INTEGER) AS cod
+FROM u LEFT JOIN cities c ON u.city = c.city
+"""
