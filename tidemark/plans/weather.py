@@ -746,3 +746,35 @@ SELECT u.city, coalesce(c.city_id, -1) AS city_id, make_timestamp(CAST(dt AS BIG
        CAST(timezone AS INTEGER) AS timezone, CAST(id AS INTEGER) AS id, CAST(cod AS INTEGER) AS cod
 FROM u LEFT JOIN cities c ON u.city = c.city
 """
+
+FLATTEN_SNAPSHOTS_SQL = """
+WITH wc AS (SELECT s.*, unnest(weather) AS w FROM weather_snapshots s WHERE len(weather) > 0),
+nc AS (SELECT s.*, NULL AS w FROM weather_snapshots s WHERE weather IS NULL OR len(weather) = 0),
+u AS (SELECT * FROM wc UNION ALL SELECT * FROM nc)
+SELECT file_path, city, batch, landed_at, coord.lon AS coord_lon, coord.lat AS coord_lat,
+       w.id AS weather_id, w.main AS weather_main, w.description AS weather_description, w.icon AS weather_icon,
+       main.temp AS main_temp, main.feels_like AS main_feels_like, main.temp_min AS main_temp_min,
+       main.temp_max AS main_temp_max, main.pressure AS main_pressure, main.humidity AS main_humidity,
+       visibility, wind.speed AS wind_speed, wind.deg AS wind_deg, wind.gust AS wind_gust,
+       clouds."all" AS clouds_all, rain."1h" AS rain_1h, sys.sunrise AS sys_sunrise, sys.sunset AS sys_sunset,
+       dt, timezone, id, cod
+FROM u
+"""
+
+UNION_FEEDS_SQL = f"""
+WITH f AS (SELECT DISTINCT ON (file_path) * FROM weather_snapshots),
+wc AS (SELECT f.*, unnest(weather) AS w FROM f WHERE len(weather) > 0),
+nc AS (SELECT f.*, NULL AS w FROM f WHERE weather IS NULL OR len(weather) = 0),
+cur AS (SELECT * FROM wc UNION ALL SELECT * FROM nc),
+h AS ({_HISTORY_ROWS_SQL})
+SELECT 'current' AS source, cur.city, coalesce(c.city_id, -1) AS city_id,
+       make_timestamp(CAST(dt AS BIGINT) * 1000000) AS dt, CAST(w.id AS BIGINT) AS weather_id,
+       CAST(main.temp AS FLOAT) AS main_temp, CAST(main.pressure AS INTEGER) AS main_pressure,
+       CAST(wind.speed AS FLOAT) AS wind_speed, CAST(wind.gust AS FLOAT) AS wind_gust,
+       CAST(rain."1h" AS DOUBLE) AS rain_1h, CAST(visibility AS INTEGER) AS visibility
+FROM cur LEFT JOIN cities c ON cur.city = c.city
+UNION ALL
+SELECT 'history', city, city_id, dt, weather_id, main_temp, main_pressure, wind_speed,
+       NULL::FLOAT, NULL::DOUBLE, NULL::INTEGER
+FROM h
+"""
