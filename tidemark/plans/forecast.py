@@ -467,3 +467,26 @@ SELECT city_id, day, value,
        CASE WHEN rn > 30 AND rn <= n - 30 THEN (s - 0.5 * (lo + hi)) / 60.0 END AS trend
 FROM w
 """
+
+ACF_SQL = f"""
+WITH dm AS ({DAILY_MEANS_SQL}),
+f AS (SELECT city_id, day, coalesce(temp, avg(temp) OVER (PARTITION BY city_id)) AS v FROM dm),
+z AS (SELECT city_id, row_number() OVER (PARTITION BY city_id ORDER BY day) AS t,
+             v - avg(v) OVER (PARTITION BY city_id) AS z FROM f),
+st AS (SELECT city_id, count(*) AS n, max(v) = min(v) AS constant FROM f GROUP BY city_id),
+p AS (SELECT a.city_id, k.lag, sum(a.z * b.z) AS s
+      FROM z a CROSS JOIN range(0, 61) k(lag) JOIN z b ON b.city_id = a.city_id AND b.t = a.t - k.lag
+      GROUP BY a.city_id, k.lag),
+r AS (SELECT p.city_id, CAST(p.lag AS INTEGER) AS lag, p.s / p0.s AS acf, st.n
+      FROM p JOIN p p0 ON p0.city_id = p.city_id AND p0.lag = 0 JOIN st ON st.city_id = p.city_id
+      WHERE st.n > 60 AND NOT st.constant),
+b AS (SELECT city_id, lag, acf,
+             CASE WHEN lag = 0 THEN 0.0 ELSE 1.96 * sqrt((1 + 2 * coalesce(sum(CASE WHEN lag >= 1 THEN acf * acf ELSE 0 END)
+               OVER (PARTITION BY city_id ORDER BY lag ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)) / n)
+             END AS band
+      FROM r)
+SELECT city_id, lag, acf, band, 'ok' AS status FROM b
+UNION ALL
+SELECT city_id, NULL, NULL, NULL, CASE WHEN n <= 60 THEN 'too_short' ELSE 'constant' END
+FROM st WHERE n <= 60 OR constant
+"""

@@ -778,3 +778,36 @@ SELECT 'history', city, city_id, dt, weather_id, main_temp, main_pressure, wind_
        NULL::FLOAT, NULL::DOUBLE, NULL::INTEGER
 FROM h
 """
+
+PROFILE_COLUMNS_SQL = f"""
+WITH f AS ({FLATTEN_SNAPSHOTS_SQL})
+SELECT column_name, data_type, non_null, (SELECT count(*) FROM f) AS rows FROM (
+  SELECT 'file_path' AS column_name, 'string' AS data_type, count(file_path) AS non_null FROM f
+  UNION ALL SELECT 'city', 'string', count(city) FROM f
+  UNION ALL SELECT 'batch', 'string', count(batch) FROM f
+  UNION ALL SELECT 'landed_at', 'timestamp', count(landed_at) FROM f
+  UNION ALL SELECT 'coord_lon', 'double', count(coord_lon) FROM f
+  UNION ALL SELECT 'coord_lat', 'double', count(coord_lat) FROM f
+  UNION ALL SELECT 'weather_id', 'bigint', count(weather_id) FROM f
+  UNION ALL SELECT 'weather_main', 'string', count(weather_main) FROM f
+  UNION ALL SELECT 'weather_description', 'string', count(weather_description) FROM f
+  UNION ALL SELECT 'weather_icon', 'string', count(weather_icon) FROM f
+  UNION ALL SELECT 'main_temp', 'double', count(main_temp) FROM f
+  UNION ALL SELECT 'main_feels_like', 'double', count(main_feels_like) FROM f
+  UNION ALL SELECT 'main_temp_min', 'double', count(main_temp_min) FROM f
+  UNION ALL SELECT 'main_temp_max', 'double', count(main_temp_max) FROM f
+  UNION ALL SELECT 'main_pressure', 'bigint', count(main_pressure) FROM f
+  UNION ALL SELECT 'main_humidity', 'bigint', count(main_humidity) FROM f
+  UNION ALL SELECT 'visibility', 'bigint', count(visibility) FROM f
+  UNION ALL SELECT 'wind_speed', 'double', count(wind_speed) FROM f
+  UNION ALL SELECT 'wind_deg', 'bigint', count(wind_deg) FROM f
+  UNION ALL SELECT 'wind_gust', 'double', count(wind_gust) FROM f
+  UNION ALL SELECT 'clouds_all', 'bigint', count(clouds_all) FROM f
+  UNION ALL SELECT 'rain_1h', 'double', count(rain_1h) FROM f
+  UNION ALL SELECT 'sys_sunrise', 'bigint', count(sys_sunrise) FROM f
+  UNION ALL SELECT 'sys_sunset', 'bigint', count(sys_sunset) FROM f
+  UNION ALL SELECT 'dt', 'bigint', count(dt) FROM f
+  UNION ALL SELECT 'timezone', 'bigint', count(timezone) FROM f
+  UNION ALL SELECT 'id', 'bigint', count(id) FROM f
+  UNION ALL SELECT 'cod', 'bigint', count(cod) FROM f)
+"""
