@@ -30,3 +30,8 @@ def size_in_bytes(df: DataFrame) -> int:
 def parts_for(df: DataFrame, bytes_each: int, least: int = 1) -> int:
     """How many parts of about ``bytes_each`` bytes a table divides into."""
     return max(least, math.ceil(size_in_bytes(df) / bytes_each))
+
+
+def boxed(df: DataFrame) -> DataFrame:
+    """All columns inside one struct ``row``, so that added names never clash; ``row.*`` unpacks it."""
+    return df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"))

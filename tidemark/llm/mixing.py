@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import word_count
+from tidemark.llm.common import boxed, word_count
 from tidemark.sources.store import cut_lineage
 from tidemark.sources.tables import load
 
@@ -131,11 +131,9 @@ def mixed_rows(docs: DataFrame) -> DataFrame:
 
     ``docs`` has the columns of the documents table.
     """
-    row = F.struct(F.col("doc_id"), F.xxhash64("text"))
-    copies = mix_sources(docs.select(row.alias("key"), "source", word_count(F.col("text")).alias("size")))
-    taken = copies.where("copies > 0").groupBy(F.col("key").alias("_taken")).agg(F.max("copies").alias("_copies"))
-    return (
-        docs.withColumn("_row", row)
-        .join(taken, F.col("_row").eqNullSafe(F.col("_taken")))
-        .select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy"))
+    rows = boxed(docs).withColumn("key", F.struct("row.doc_id", F.xxhash64("row.text")))
+    copies = mix_sources(rows.select("key", "row.source", word_count(F.col("row.text")).alias("size")))
+    taken = copies.where("copies > 0").groupBy(F.col("key").alias("taken")).agg(F.max("copies").alias("copies"))
+    return rows.join(taken, F.col("key").eqNullSafe(F.col("taken"))).select(
+        "row.*", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")
     )

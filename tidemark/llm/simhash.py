@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import text_bytes
+from tidemark.llm.common import boxed, text_bytes
 from tidemark.llm.components import connected_components
 from tidemark.sources.store import cut_lineage
 from tidemark.sources.tables import load
@@ -168,14 +168,13 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
 
     Rows without a key count after all others.  Repeated rows leave one.
     """
-    cols = docs.columns
-    row = docs.select(F.col(key).alias("_key"), F.xxhash64(text).alias("_hash"), F.col(text).alias("_body"))
-    groups = near_duplicates(row, ["_key", "_hash"], "_body", **how)
-    order = F.struct(F.col("_key").isNull().alias("none"), F.col("_key"), F.col("_hash"))
-    kept = groups.groupBy("group").agg(F.min(order).alias("first")).select("first._key", "first._hash")
-    marked = docs.withColumns({"_id": F.col(key), "_hash": F.xxhash64(text)})
-    same = F.col("_id").eqNullSafe(F.col("_key")) & (marked["_hash"] == kept["_hash"])
-    return marked.join(kept, same, "left_semi").dropDuplicates(["_id", "_hash"]).select(*cols)
+    rows = boxed(docs).select("row", F.col(f"row.{key}").alias("key"), F.xxhash64(f"row.{text}").alias("hash"))
+    groups = near_duplicates(rows.withColumn("body", F.col(f"row.{text}")), ["key", "hash"], "body", **how)
+    order = F.struct(F.col("key").isNull().alias("none"), "key", "hash")
+    kept = groups.groupBy("group").agg(F.min(order).alias("first"))
+    kept = kept.select(F.col("first.key").alias("kept_key"), F.col("first.hash").alias("kept_hash"))
+    same = F.col("key").eqNullSafe(F.col("kept_key")) & (F.col("hash") == F.col("kept_hash"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["key", "hash"]).select("row.*")
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
