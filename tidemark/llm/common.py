@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,14 +20,9 @@ def text_bytes(text: Column) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
-def size_in_bytes(df: DataFrame) -> int:
-    """The planner's size estimate: file sizes for a table that is only read."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def parts_for(df: DataFrame, bytes_each: int, least: int = 1) -> int:
-    """How many parts of about ``bytes_each`` bytes a table divides into."""
-    return max(least, math.ceil(size_in_bytes(df) / bytes_each))
+def total_bytes(df: DataFrame, text: str) -> int:
+    """UTF-8 bytes of a text column over all rows."""
+    return df.agg(F.sum(F.octet_length(text))).first()[0] or 0
 
 
 def boxed(df: DataFrame) -> DataFrame:

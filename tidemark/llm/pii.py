@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import size_in_bytes
+from tidemark.llm.common import total_bytes
 from tidemark.sources.tables import load
 
 KINDS = ("email", "ip", "card", "phone")
@@ -273,7 +273,7 @@ def train(docs: DataFrame, key: str, text: str, sample_bytes: int = SAMPLE_BYTES
 
     Equal cases are counted together; the ``most`` frequent ones are used.
     """
-    share = min(1.0, sample_bytes / max(1, size_in_bytes(docs)))
+    share = min(1.0, sample_bytes / max(1, total_bytes(docs, text)))
     chosen = docs.where(F.shiftrightunsigned(F.xxhash64(key, F.length(text)), 34) < int(share * (1 << 30)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
