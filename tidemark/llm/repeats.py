@@ -37,7 +37,7 @@ SPREAD = WINDOW - ANCHOR + 1  # places of an anchor in a window
 LEFT = SPREAD - 1  # most bytes before it
 ROW = WINDOW + LEFT + 2  # suffix, reversed left side, first and last offset
 CHUNK_BYTES = 8 << 20  # of text in a chunk; there are as many buckets
-SLICE = 1 << 20
+SLICE = 1 << 17  # bytes hashed at once, so that the arrays stay in the cache
 NO_ID = np.iinfo(np.int64).max  # documents without an id come last
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -64,6 +64,10 @@ class Chunk:
         self.ids, self.sizes = ids, np.array([len(t) for t in texts], np.int64)
         self.ends = np.cumsum(self.sizes)
         self.data = np.frombuffer(b"".join(texts), np.uint8)
+        # whether a window starts here and ends in the same document
+        self.whole = np.ones(len(self.data), bool)
+        for size, end in zip(self.sizes.tolist(), self.ends.tolist(), strict=True):
+            self.whole[end - min(size, WINDOW - 1) : end] = False
         parts = [self._runs(lo) for lo in range(0, max(0, len(self.data) - WINDOW + 1), SLICE)]
         columns = list(zip(*parts, strict=True)) or [[np.zeros(0, np.int64)]] * 3 + [[np.zeros(0, np.uint64)]]
         self.first, self.last, self.anchor, self.hash = (np.concatenate(c) for c in columns)
@@ -72,7 +76,7 @@ class Chunk:
     def _runs(self, lo: int) -> tuple[np.ndarray, ...]:
         data = self.data[lo : lo + SLICE + WINDOW - 1]
         h = _hashes(data)
-        place = np.uint64((1 << 21) - 1)
+        place = np.uint64(2 * SLICE - 1)
         least = (h & ~place) | np.arange(len(h), dtype=np.uint64)
         width = 1
         while 2 * width <= SPREAD:
@@ -80,9 +84,7 @@ class Chunk:
             width *= 2
         rest = SPREAD - width
         at = (np.minimum(least[: len(least) - rest], least[rest:]) & place).astype(np.int64)
-        start = np.arange(lo, lo + len(at))
-        owner_end = self.ends[np.searchsorted(self.ends, start, "right")]
-        inside = np.flatnonzero(start + WINDOW <= owner_end)
+        inside = np.flatnonzero(self.whole[lo : lo + len(at)])
         if not len(inside):
             return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
         new = np.flatnonzero(np.concatenate([[True], (np.diff(at[inside]) != 0) | (np.diff(inside) != 1)]))
@@ -91,16 +93,19 @@ class Chunk:
 
     def tags(self, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Distinct anchors in order: (bucket, tag, in two documents here, anchor number of each run)."""
-        distinct, number = np.unique(self.hash, return_inverse=True)
+        order = np.argsort(self.hash)
+        heads = np.flatnonzero(np.concatenate([[True], np.diff(self.hash[order]) != 0])[: len(order)])
+        distinct, owner = self.hash[order[heads]], self.document[order]
+        number = np.empty(len(order), np.int64)
+        number[order] = np.repeat(np.arange(len(heads)), np.diff(np.append(heads, len(order))))
+        again = np.zeros(0, bool)
+        if len(heads):
+            again = np.minimum.reduceat(owner, heads) < np.maximum.reduceat(owner, heads)
         bucket = (distinct >> np.uint64(32)) % np.uint64(buckets)
         order = np.argsort(bucket, kind="stable")
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
-        number = place[number]
-        low, high = np.full(len(order), len(self.ids)), np.full(len(order), -1)
-        np.minimum.at(low, number, self.document)
-        np.maximum.at(high, number, self.document)
-        return bucket[order].astype(np.int64), distinct[order].astype(np.uint32), low < high, number
+        return bucket[order].astype(np.int64), distinct[order].astype(np.uint32), again[order], place[number]
 
     def suffixes(self, buckets: int, repeated: dict[int, bytes]) -> tuple[np.ndarray, ...]:
         """Sorted distinct suffixes with repeated anchors.
@@ -115,10 +120,11 @@ class Chunk:
         runs = np.flatnonzero(again[number])
         anchor, first, last = self.anchor[runs], self.first[runs], self.last[runs]
         rows = np.zeros((len(runs), ROW + 2), np.uint8)  # two more bytes to fill words of eight
-        for i in range(WINDOW):
-            rows[:, i] = np.where(anchor + i < last + WINDOW, self.data[np.minimum(anchor + i, len(self.data) - 1)], 0)
-        for i in range(LEFT):
-            rows[:, WINDOW + i] = np.where(anchor - 1 - i >= first, self.data[np.maximum(anchor - 1 - i, 0)], 0)
+        padded = np.concatenate([np.zeros(LEFT, np.uint8), self.data, np.zeros(WINDOW, np.uint8)])
+        view = np.lib.stride_tricks.sliding_window_view
+        right, left = view(padded, WINDOW)[anchor + LEFT], view(padded, LEFT)[anchor][:, ::-1]
+        rows[:, :WINDOW] = right * (np.arange(WINDOW) < (last + WINDOW - anchor)[:, None])
+        rows[:, WINDOW : ROW - 2] = left * (np.arange(LEFT) < (anchor - first)[:, None])
         rows[:, ROW - 2], rows[:, ROW - 1] = anchor - last, anchor - first
         words = rows.view(">u8").astype(np.uint64)
         own = bucket[number[runs]]
@@ -315,15 +321,17 @@ def _cut(docs: DataFrame, key: str, text: str, chunk_bytes: int, finish, schema:
         _, _, least, run, place = chunk.suffixes(buckets, known)
         bits = np.frombuffer(b"".join(told), np.uint32)
         # a later document of the chunk loses all windows of a suffix that an earlier one has
+        anchor = chunk.anchor[run]
         later = chunk.ids[chunk.document[run]] > least[place]
-        own = np.where(later, np.uint32((1 << SPREAD) - 1), bits[place])
-        change = np.zeros(len(chunk.data) + 1, np.int32)
+        low, high = anchor - chunk.last[run], anchor - chunk.first[run]
+        every = (np.uint32(2) << high.astype(np.uint32)) - (np.uint32(1) << low.astype(np.uint32))
+        own = np.where(later, every, bits[place])
+        starts = np.zeros(len(chunk.data) + WINDOW, bool)
         for offset in range(SPREAD):
-            start = chunk.anchor[run] - offset
-            gone = (own >> np.uint32(offset) & 1).astype(bool) & (start >= chunk.first[run]) & (start <= chunk.last[run])
-            np.add.at(change, start[gone], 1)
-            np.add.at(change, start[gone] + WINDOW, -1)
-        covered = np.cumsum(change[:-1]) > 0
+            starts[anchor[(own >> np.uint32(offset) & 1).astype(bool)] - offset] = True
+        # a byte is covered when one of the WINDOW windows that hold it goes
+        upto = np.cumsum(starts, dtype=np.int32)
+        covered = upto[: len(chunk.data)] > np.concatenate([np.zeros(WINDOW, np.int32), upto])[: len(chunk.data)]
         out = []
         for id_, end, size in zip(chunk.ids.tolist(), chunk.ends.tolist(), chunk.sizes.tolist(), strict=True):
             edge = np.flatnonzero(np.diff(np.concatenate([[False], covered[end - size : end], [False]]).astype(np.int8)))
