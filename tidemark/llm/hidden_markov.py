@@ -34,7 +34,7 @@ SMOOTHING = 500.0
 # Longer texts are trained in stretches of so many words; scores never are.
 STRETCH = 1024
 # Words whose forward values are held at once in training.
-HELD = 500_000
+HELD = 250_000
 
 
 @dataclass
@@ -64,7 +64,7 @@ def count_words(texts: DataFrame) -> DataFrame:
         for batch in batches:
             for text in batch.column(0):
                 total.update(text.as_py().lower().split())
-            if len(total) > 1_000_000:
+            if len(total) > 500_000:
                 yield part()
                 total.clear()
         yield part()
@@ -233,13 +233,14 @@ def train(encoded: DataFrame, usual: np.ndarray, states: int = STATES) -> Model:
 
 def _scorer(spark: SparkSession, model: Model, word_log: np.ndarray) -> Callable:
     """symbols -> (log10 likelihood of the symbols, sum of ``word_log`` over them)."""
-    shared = spark.sparkContext.broadcast((model, word_log))
+    shared = spark.sparkContext.broadcast((model, word_log.T.copy()))
 
     def score(symbols: pa.Array) -> pa.Array:
         model, log = shared.value
         flat, starts, sizes = _flat(symbols)
-        known = np.add.reduceat(log[flat], starts) if len(starts) else np.zeros((0, log.shape[1]))
-        kind = [pa.array(log_likelihoods(model, flat, starts, sizes) / np.log(10)), *(pa.array(known[:, i]) for i in range(3))]
+        # one column at a time: a batch can hold millions of words
+        sums = [np.add.reduceat(column[flat], starts) if len(starts) else np.zeros(0) for column in log]
+        kind = [pa.array(log_likelihoods(model, flat, starts, sizes) / np.log(10)), *map(pa.array, sums)]
         return pa.StructArray.from_arrays(kind, names=["hmm", "base", "inside", "known"])
 
     score.__annotations__ = {"symbols": pa.Array, "return": pa.Array}
