@@ -29,6 +29,8 @@ MAX_FEATURES = 4096
 MIN_ASSOCIATION = 20.0
 NEIGHBOURS = 15
 BLOCK = 64
+# Labelled texts whose features are counted at once in a task.
+SLICE = 512
 # Word beginnings, so that inflected forms of a stem count together.
 STEMS = (4, 5, 6)
 # Shingle hashes by which copies among the examples are found.
@@ -55,7 +57,7 @@ class Vocabulary:
             own = self.seen.get(word)
             if own is None:
                 own = tuple(self.number[f] for f in features(word) if f in self.number)
-                if len(self.seen) > 500_000:
+                if len(self.seen) > 50_000:
                     self.seen.clear()
                 self.seen[word] = own
             for i in own:
@@ -92,7 +94,7 @@ def _tally(rows: DataFrame) -> DataFrame:
     """Texts holding each feature, by label: (feature, positive, negative)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, SLICE) for b in batches for i in range(0, b.num_rows, SLICE)):
             count: tuple[Counter, Counter] = (Counter(), Counter())
             for text, label in zip(batch.column(0), batch.column(1), strict=True):
                 words = set(_WORDS.findall((text.as_py() or "").lower()))
