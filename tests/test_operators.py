@@ -194,11 +194,10 @@ def test_stratified_folds_sizes(spark):
     assert b == [0, 1, 2, 3]
 
 
-@pytest.mark.parametrize("inline", [True, False])
-def test_stopwords_tokens_lemmas_and_polarity(spark, monkeypatch, inline):
-    if not inline:
-        monkeypatch.setattr(TX, "INLINE_LIMIT", 0)
+@pytest.mark.parametrize("others", [0, 10_000])
+def test_stopwords_tokens_lemmas_and_polarity(spark, others):
     lexicon = spark.createDataFrame(
+        [(f"other{i}", "NN", "other", 1.0, True) for i in range(others)] +
         [("the", "DT", "the", None, True), ("cats", "NNS", "cat", None, False),
          ("glad", "JJ", "glad", 0.5, False), ("sad", "JJ", "sad", -0.75, False)],
         "token string, tag string, lemma string, polarity double, stop boolean",
@@ -281,3 +280,23 @@ def test_landing_rerun_replaces_a_slot_without_deleting(spark):
     land_responses(rerun, path)
     assert [r.response_id for r in landed_responses(spark, path).collect()] == [4]
     assert spark.read.parquet(path).count() == 2
+
+
+def test_replayed_and_late_responses_never_replace_newer_articles(spark):
+    from tidemark.plans import news
+    from tidemark.sources.store import TableStore
+
+    def response(number, day, title):
+        row = {c: None for c in news.ARTICLE_COLUMNS} | {"link": "a", "title": title}
+        schema = ", ".join(f"{c} {'timestamp' if 'datetime' in c else 'string'}" for c in news.ARTICLE_COLUMNS)
+        article = spark.createDataFrame([tuple(row.values())], schema)
+        return article.selectExpr("*", f"timestamp'2025-01-0{day} 00:00:00' as fetched_at", f"{number}L as response_id", "0 as pos")
+
+    store = TableStore.scratch(spark, "replay_test")
+    title = lambda: [r.title for r in store.read("articles").collect()]
+    # (response, day, title) and the title that the table then shows
+    for number, day, text, shown in [
+        (1, 1, "A", "A"), (3, 3, "A", "A"), (2, 2, "B", "A"), (4, 4, "C", "C"), (1, 1, "A", "C"), (3, 3, "A", "C"),
+    ]:
+        news.upsert_articles(store, "articles", response(number, day, text))
+        assert title() == [shown]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators import sarima
@@ -107,17 +108,30 @@ def test_sarima_recovers_planted_coefficients():
     assert abs(ar1 - 0.6) < 0.1 and abs(sma12 + 0.5) < 0.15
 
 
-def test_sarima_fit_reaches_the_least_squares_floor():
+@pytest.mark.parametrize("seasonal", [
+    (0, 1, 1, 12),
+    # known limit: the search can miss narrow minima outside the invertible region
+    pytest.param((1, 1, 2, 12), marks=pytest.mark.xfail(strict=False)),
+])
+def test_sarima_fit_reaches_the_least_attainable_error(seasonal):
+    order = (1, 0, 1)
     rng = np.random.default_rng(5)
-    y = np.cumsum(rng.normal(size=80)) + 10 * np.sin(np.arange(80) * 2 * np.pi / 12)
-    w = sarima.apply_difference(y, (1, 0, 1), (0, 1, 1, 12))
-    best = sarima.fit_cls(w, (1, 0, 1), (0, 1, 1, 12))
-    grid = np.linspace(-0.95, 0.95, 21)
-    brute = min(
-        sarima._sse(np.array([a, b, c]), w, (1, 0, 1), (0, 1, 1, 12), 1)[0]
-        for a in grid for b in grid for c in grid
+    y = 10 + 8 * np.sin(np.arange(72) * 2 * np.pi / 12) + rng.normal(size=72)
+    w = sarima.apply_difference(y, order, seasonal)
+    best = sarima.fit_cls(w, order, seasonal)
+    k = len(best["params"])
+    start = len(w) - best["nobs"]
+    # a separate search from many starts, most of them far outside the unit interval
+    other = min(
+        sarima._levenberg_marquardt(rng.uniform(-4, 4, k), w, order, seasonal, start, 300, 1e-10)["sse"]
+        for _ in range(40)
     )
-    assert best["sse"] <= brute * 1.001
+    assert best["converged"]
+    assert best["sse"] <= other * 1.001
+
+
+def test_adf_of_a_series_without_readings():
+    assert ts.adf(np.full(40, np.nan)) == {"status": "too_short"}
 
 
 def test_forecast_continues_a_seasonal_pattern():

@@ -1,11 +1,8 @@
 """Lexicon-driven text operators: stop words, lemmas and word polarities.
 
-A lexicon is a table with one row per lower-case token.  When it is small
-(checked by counting, at most ``INLINE_LIMIT`` rows) it is inlined into the
-plan as a literal map or array, so lookups are plain expressions evaluated
-next to the text with no shuffle.  A larger lexicon is joined instead: tokens
-are exploded with their positions, joined to the lexicon (broadcast when
-Spark finds it small enough) and gathered back per text in position order.
+A lexicon is a table with one row per lower-case token.  Whatever its size,
+each distinct text is split into words once, the words are joined to the
+lexicon and gathered back in order, and the result is joined to the rows.
 """
 
 from __future__ import annotations
@@ -13,35 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.text import remove_words, tokenize, word_tokens
-
-INLINE_LIMIT = 5000
-
-
-def _small(lexicon: DataFrame, limit: int) -> bool:
-    return lexicon.limit(limit + 1).count() <= limit
-
-
-def stop_words(lexicon: DataFrame, limit: int = INLINE_LIMIT) -> Column | None:
-    """Array literal of the lexicon's stop words, or None when too many to inline."""
-    stops = lexicon.where(F.col("stop")).select("token")
-    if not _small(stops, limit):
-        return None
-    words = sorted(r.token for r in stops.collect())
-    return F.array(*[F.lit(w) for w in words]) if words else F.array().cast("array<string>")
-
-
-def token_map(lexicon: DataFrame, value: str, limit: int = INLINE_LIMIT, where: Column | None = None) -> Column | None:
-    """Map literal token -> ``value`` column of the lexicon, or None when too large."""
-    lx = lexicon if where is None else lexicon.where(where)
-    if not _small(lx, limit):
-        return None
-    rows = lx.select("token", value).collect()
-    if not rows:
-        return F.create_map().cast(f"map<string,{lexicon.schema[value].dataType.simpleString()}>")
-    keys = F.array(*[F.lit(r[0]) for r in rows])
-    vals = F.array(*[F.lit(r[1]) for r in rows])
-    return F.map_from_arrays(keys, vals)
+from tidemark.functions.text import tokenize, word_tokens
 
 
 def remove_stopwords(df: DataFrame, text: str, lexicon: DataFrame, name: str | None = None) -> DataFrame:
@@ -50,57 +19,36 @@ def remove_stopwords(df: DataFrame, text: str, lexicon: DataFrame, name: str | N
     Case of the other words is kept; punctuation attached to a word makes it a
     different word (``the,`` stays).  NULL text stays NULL.
     """
-    name = name or text
-    words = stop_words(lexicon)
-    if words is not None:
-        return df.withColumn(name, remove_words(F.col(text), words))
-    # large list: explode words, anti-join the stop words, gather back in order
-    stops = lexicon.where(F.col("stop")).select(F.col("token").alias("_w"))
+    stops = lexicon.where(F.col("stop")).select(F.col("token").alias("_w")).distinct()
     return _regroup(
-        df, text, name,
-        lambda exploded: exploded.join(stops, F.lower(exploded["_tok"]) == stops["_w"], "left_anti"),
+        df, text, name or text,
+        lambda words: words.join(stops, F.lower("_tok") == F.col("_w"), "left_anti"),
         split=lambda c: F.filter(F.split(c, r"\s+", -1), lambda w: w != ""),
-        joiner=lambda arr: F.array_join(arr, " "),
     )
 
 
-def _regroup(df, text, name, transform, split, joiner):
-    keyed = df.withColumn("_rid", F.monotonically_increasing_id())
-    exploded = keyed.select("_rid", F.posexplode(split(F.col(text))).alias("_p", "_tok"))
-    kept = transform(exploded)
-    gathered = kept.groupBy("_rid").agg(
+def _regroup(df, text, name, transform, split):
+    """Split each distinct text, change its words by ``transform`` and join them again."""
+    texts = df.select(F.col(text).alias("_t")).where(F.col("_t").isNotNull()).distinct()
+    words = texts.select("_t", F.posexplode(split(F.col("_t"))).alias("_p", "_tok"))
+    gathered = transform(words).groupBy("_t").agg(
         F.array_sort(F.collect_list(F.struct("_p", "_tok"))).alias("_a")
     )
-    out = keyed.join(gathered, "_rid", "left")
-    value = F.when(
-        F.col(text).isNotNull(),
-        joiner(F.coalesce(F.transform("_a", lambda s: s["_tok"]), F.array().cast("array<string>"))),
-    )
-    return out.withColumn(name, value).drop("_rid", "_a")
-
-
-def lemmatize(tokens: Column, lemmas: Column) -> Column:
-    """Each token -> its lemma from the map (keyed by lower-case token), or itself."""
-    return F.transform(tokens, lambda t: F.coalesce(F.try_element_at(lemmas, F.lower(t)), t))
+    joined = F.array_join(F.transform("_a", lambda s: s["_tok"]), " ")
+    value = F.when(F.col(text).isNotNull(), F.coalesce(joined, F.lit("")))
+    return df.join(gathered, F.col(text) == F.col("_t"), "left").withColumn(name, value).drop("_t", "_a")
 
 
 def prepare_text(df: DataFrame, text: str, lexicon: DataFrame, name: str = "prepared") -> DataFrame:
     """Stop-word removal, tokens, lemmas, rejoined with single spaces."""
-    cleaned = remove_stopwords(df, text, lexicon, "_clean")
-    lem = token_map(lexicon, "lemma")
-    if lem is not None:
-        out = cleaned.withColumn(name, F.array_join(lemmatize(tokenize("_clean"), lem), " "))
-        return out.drop("_clean")
-    lx = lexicon.select(F.col("token").alias("_lt"), F.col("lemma").alias("_lemma"))
-    out = _regroup(
-        cleaned, "_clean", name,
-        lambda e: e.join(lx, F.lower(e["_tok"]) == lx["_lt"], "left").select(
-            "_rid", "_p", F.coalesce("_lemma", "_tok").alias("_tok")
+    lemmas = lexicon.select(F.col("token").alias("_w"), F.col("lemma").alias("_lemma"))
+    return _regroup(
+        remove_stopwords(df, text, lexicon, "_clean"), "_clean", name,
+        lambda words: words.join(lemmas, F.lower("_tok") == F.col("_w"), "left").select(
+            "_t", "_p", F.coalesce("_lemma", "_tok").alias("_tok")
         ),
         split=tokenize,
-        joiner=lambda arr: F.array_join(arr, " "),
-    )
-    return out.drop("_clean")
+    ).drop("_clean")
 
 
 def polarity_score(df: DataFrame, text: str, lexicon: DataFrame, name: str = "score") -> DataFrame:
@@ -108,19 +56,12 @@ def polarity_score(df: DataFrame, text: str, lexicon: DataFrame, name: str = "sc
 
     Tokens without a polarity add 0; NULL text gives a NULL score.
     """
-    pol = token_map(lexicon, "polarity", where=F.col("polarity").isNotNull())
-    if pol is not None:
-        vals = F.transform(word_tokens(text), lambda t: F.coalesce(F.try_element_at(pol, t), F.lit(0.0)))
-        score = F.aggregate(vals, F.lit(0.0), lambda acc, x: acc + x)
-        return df.withColumn(name, F.when(F.col(text).isNotNull(), score))
-    lx = lexicon.where(F.col("polarity").isNotNull()).select(F.col("token").alias("_lt"), "polarity")
-    keyed = df.withColumn("_rid", F.monotonically_increasing_id())
-    toks = keyed.select("_rid", F.explode(word_tokens(text)).alias("_tok"))
-    sums = toks.join(lx, toks["_tok"] == lx["_lt"]).groupBy("_rid").agg(F.sum("polarity").alias("_s"))
-    out = keyed.join(sums, "_rid", "left")
-    return out.withColumn(
-        name, F.when(F.col(text).isNotNull(), F.coalesce("_s", F.lit(0.0)))
-    ).drop("_rid", "_s")
+    polar = lexicon.where(F.col("polarity").isNotNull()).select(F.col("token").alias("_w"), "polarity")
+    texts = df.select(F.col(text).alias("_t")).where(F.col("_t").isNotNull()).distinct()
+    words = texts.select("_t", F.explode(word_tokens("_t")).alias("_tok"))
+    sums = words.join(polar, F.col("_tok") == F.col("_w")).groupBy("_t").agg(F.sum("polarity").alias("_s"))
+    score = F.when(F.col(text).isNotNull(), F.coalesce("_s", F.lit(0.0)))
+    return df.join(sums, F.col(text) == F.col("_t"), "left").withColumn(name, score).drop("_t", "_s")
 
 
 def label_sentiment(score: Column, threshold: float = 0.0) -> Column:

@@ -361,7 +361,7 @@ def _ols(yv, X):
 def adf(y: np.ndarray, alpha: float = 0.05) -> dict:
     """ADF test with a constant; lag order by AIC on the common sample."""
     n = len(y)
-    if n < 10:
+    if n < 10 or not np.isfinite(y).all():  # a series without readings cannot be filled
         return {"status": "too_short"}
     if np.all(y == y[0]):
         return {"status": "constant"}

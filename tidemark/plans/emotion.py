@@ -327,11 +327,11 @@ def model_train(spark: SparkSession, root: str, store: TableStore | None = None)
 
 
 def text_to_films(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    """Films for each test text: its predicted emotion's top ``k`` films."""
+    """Films for every text: its predicted emotion's top ``k`` films."""
     s = split(spark, root)
     model = clf.fit_models(s.where(F.col("split") == "train"))
-    texts = corpus(spark, root).join(s.where(F.col("split") == "test").select("text_id"), "text_id")
-    pred = predict_with(model, prepare_unseen(spark, root, texts.select("text_id", "text")))
+    texts = load(spark, root, "emotion_texts").select("text_id", "text")
+    pred = predict_with(model, prepare_unseen(spark, root, texts))
     recs = recommend_items(
         film_plans.clean_catalog(film_plans.films_raw(spark, root)), film_plans.scores(spark, root),
         film_plans.tags(spark, root), load(spark, root, "emotion_profiles"), k,
