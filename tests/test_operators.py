@@ -234,6 +234,26 @@ def test_recommendation_ranks_numerically(spark):
     assert got == [(1, 2), (2, 1)]
 
 
+def test_insert_only_merge_by_partition(spark):
+    store = TableStore.scratch(spark, "test_merge_parts")
+    schema = "k long, v string, month int"
+    merge = lambda rows: store.merge_insert_only("fact", spark.createDataFrame(rows, schema), ["k"], "month")
+    merge([(1, "a", 202401), (2, "b", 202402), (None, "x", 202402)])
+    out = merge([(2, "changed", 202402), (3, "c", 202402), (4, "d", 202403)])
+    assert {r.k: r.v for r in out.collect()} == {1: "a", 2: "b", 3: "c", 4: "d"}
+    assert merge([]).count() == 4
+
+
+def test_numbers_outside_a_column_type_load_as_null(spark, odd):
+    from tidemark.plans import weather
+    from tidemark.sources.tables import load
+
+    # a made-up visibility that no int holds
+    files = load(spark, odd, "weather_snapshots").withColumn("visibility", F.lit(1 << 40))
+    rows = weather.current_rows(files, load(spark, odd, "cities"))
+    assert rows.count() > 0 and rows.where("visibility is not null").count() == 0
+
+
 def test_top_k_per_group_matches_sort(spark):
     df = spark.range(3000).select(
         (F.col("id") % 2).alias("g"), F.col("id").alias("item"), ((F.col("id") * 37) % 101).cast("double").alias("v")
@@ -250,14 +270,22 @@ def test_partitioned_type1_merge_rewrites_only_touched_partitions(spark):
     store = TableStore.scratch(spark, "test_type1_parts")
     schema = "link string, snippet string"
     first = [(f"l{i}", f"s{i}") for i in range(40)] + [("n", None)]
-    store.merge_type1("t", spark.createDataFrame(first, schema), ["link"], partitions=8)
-    later = spark.createDataFrame([("n", "now text"), ("l3", "s3"), ("new", "x"), (None, "dropped")], schema)
-    out = store.merge_type1("t", later, ["link"], partitions=8)
+
+    def rows(data):
+        return spark.createDataFrame(data, schema).withColumn("part", F.crc32("link") % 8)
+
+    store.merge_type1("t", rows(first), ["link"], partition="part")
+    before = {r.part: r.file for r in store.read("t").selectExpr("part", "input_file_name() as file").distinct().collect()}
+    later = rows([("n", "now text"), ("l3", "s3"), ("new", "x"), (None, "dropped")])
+    out = store.merge_type1("t", later, ["link"], partition="part")
     got = {r.link: r.snippet for r in out.collect()}
     want = {f"l{i}": f"s{i}" for i in range(40)}
     want.update({"n": "now text", "new": "x"})
     assert got == want
-    again = store.merge_type1("t", later, ["link"], partitions=8)
+    touched = {r.part for r in later.where("link is not null").collect()}
+    after = {r.part: r.file for r in out.selectExpr("part", "input_file_name() as file").distinct().collect()}
+    assert {p for p in after if after[p] != before.get(p)} == touched
+    again = store.merge_type1("t", later, ["link"], partition="part")
     assert {r.link: r.snippet for r in again.collect()} == want
 
 

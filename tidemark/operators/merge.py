@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.relational import exclude_keys
+
 
 def keys_present(df: DataFrame, keys: Sequence[str]) -> Column:
     cond = F.lit(True)
@@ -28,8 +30,7 @@ def insert_only_rows(target: DataFrame, source: DataFrame, keys: Sequence[str])
     """
     keys = list(keys)
     clean = source.where(keys_present(source, keys))
-    fresh = clean.join(target.select(*keys), keys, "left_anti")
-    return fresh.select(*source.columns)
+    return exclude_keys(clean, target, keys).select(*source.columns)
 
 
 def type1_merge(

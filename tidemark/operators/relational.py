@@ -2,22 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup (in rows) that is broadcast to every task; larger ones are
-# joined by shuffle, and adaptive execution may still broadcast them at run time.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after checking that ``df`` has at most ``limit`` rows."""
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
-
-
 def lookup_key(
     df: DataFrame,
     lookup: DataFrame,
@@ -43,7 +32,7 @@ def enrich_attributes(
     side = lookup.select(
         F.col(lookup_on).alias("_lk_name"), *[F.col(c).alias(f"_lk_{c}") for c in defaults]
     )
-    joined = df.join(broadcast_if_small(side), df[on] == side["_lk_name"], "left")
+    joined = df.join(side, df[on] == side["_lk_name"], "left")
     return joined.select(
         *[df[c] for c in df.columns if c not in defaults],
         *[
@@ -73,18 +62,6 @@ def first_per_key(
     )
 
 
-def dedup_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key, the smallest whole row, so the choice is deterministic."""
-    keys = list(keys)
-    rest = [c for c in df.columns if c not in keys]
-    if not rest:
-        return df.select(*keys).distinct()
-    agg = df.groupBy(*keys).agg(F.min(F.struct(*rest)).alias("_row"))
-    return agg.select(*keys, *[F.col("_row").getField(c).alias(c) for c in rest]).select(
-        *df.columns
-    )
-
-
 def value_counts(df: DataFrame, col: str, name: str = "n") -> DataFrame:
     """Rows per non-NULL value, most frequent first, ties by value."""
     return (
@@ -118,15 +95,6 @@ def profile_columns(df: DataFrame) -> DataFrame:
     return counts.select(stack, F.col("_rows").alias("rows"))
 
 
-def union_feeds(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames by column name; a column that a frame lacks is NULL there."""
-    frames = list(frames)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-
-
 def exclude_keys(df: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose key is absent from ``other``."""
     return df.join(other.select(*on), list(on), "left_anti")
@@ -145,5 +113,3 @@ def date_dimension(spark, start: str, end: str) -> DataFrame:
         F.dayofmonth("date").alias("day"),
         F.date_format("date", "E").alias("day_of_week"),
     )
-
-

@@ -17,7 +17,7 @@ from tidemark.functions.scalars import decode_labels
 from tidemark.functions.text import tokenize
 from tidemark.operators import classify as clf
 from tidemark.operators import sampling
-from tidemark.operators.relational import broadcast_if_small, value_counts
+from tidemark.operators.relational import value_counts
 from tidemark.operators.text import prepare_text, remove_stopwords
 from tidemark.plans import films as film_plans
 from tidemark.operators.recommend import recommend_items
@@ -62,7 +62,7 @@ def pos_lemmas(spark: SparkSession, root: str) -> DataFrame:
     """One row per text and token: lexicon tag, coarse part of speech and lemma."""
     toks = tokens(spark, root).select("text_id", F.posexplode("tokens").alias("_p", "token"))
     lex = load(spark, root, "lexicon").select(F.col("token").alias("_lt"), "tag", F.col("lemma").alias("_lemma"))
-    joined = toks.join(broadcast_if_small(lex), F.lower(toks["token"]) == lex["_lt"], "left")
+    joined = toks.join(lex, F.lower(toks["token"]) == lex["_lt"], "left")
     first = F.substring(F.col("tag"), 1, 1)
     coarse = (
         F.when(first == "J", "adjective").when(first == "V", "verb")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.scalars import epoch_to_utc_date, kelvin_to_celsius
 from tidemark.operators import sarima
 from tidemark.operators import timeseries as ts
-from tidemark.operators.relational import broadcast_if_small, first_per_key
+from tidemark.operators.relational import first_per_key
 from tidemark.plans.weather import history_readings
 from tidemark.sources.store import TableStore, cut_lineage
 from tidemark.sources.tables import load
@@ -40,7 +40,7 @@ def readings(spark: SparkSession, root: str) -> DataFrame:
     cities = load(spark, root, "cities").select("city", "city_id")
     wanted = {"dt_epoch": "dt", **{f"main_{m}": f"main.{m}" for m in DAILY_MEASURES}}
     raw = history_readings(load(spark, root, "weather_history"), wanted)
-    known = raw.join(broadcast_if_small(cities), "city", "inner").select(
+    known = raw.join(cities, "city", "inner").select(
         "city_id", "dt_epoch", "window_start", "file_path", "pos",
         *[F.col(f"main_{m}").alias(m) for m in DAILY_MEASURES],
     )
@@ -67,6 +67,23 @@ def monthly_means(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def temperature_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Each city's current daily temperature against what the backfill shows as
+    normal for the calendar month, every reading of all years weighing the same."""
+    cities = load(spark, root, "cities").select("city", "city_id")
+    current = load(spark, root, "weather_snapshots").where("dt is not null").join(cities, "city").select(
+        KEY, "dt", "landed_at", "file_path", kelvin_to_celsius(F.col("main.temp")).alias("temp")
+    )
+    first = first_per_key(current, [KEY, "dt"], ["landed_at", "file_path"])
+    days = first.groupBy(KEY, epoch_to_utc_date("dt").alias("day")).agg(F.avg("temp").alias("temp"))
+    normal = readings(spark, root).groupBy(KEY, F.month(epoch_to_utc_date("dt_epoch")).alias("month")).agg(
+        F.avg("temp").alias("normal")
+    )
+    return days.withColumn("month", F.month("day")).join(normal, [KEY, "month"], "left").select(
+        KEY, "day", "temp", "normal", (F.col("temp") - F.col("normal")).alias("anomaly")
+    )
+
+
 def filled_daily(spark: SparkSession, root: str) -> DataFrame:
     """(city_id, day, value): daily mean temperature, NULL days set to the city mean."""
     d = ts.fill_mean(daily_means(spark, root).select(KEY, "day", "temp"), [KEY], "temp", "value")
@@ -490,3 +507,22 @@ UNION ALL
 SELECT city_id, NULL, NULL, NULL, CASE WHEN n <= 60 THEN 'too_short' ELSE 'constant' END
 FROM st WHERE n <= 60 OR constant
 """
+
+TEMPERATURE_ANOMALIES_SQL = """
+WITH c AS (SELECT k.city_id, s.dt, s.main.temp AS t,
+                  row_number() OVER (PARTITION BY k.city_id, s.dt ORDER BY s.landed_at, s.file_path) AS rn
+           FROM weather_snapshots s JOIN cities k ON s.city = k.city WHERE s.dt IS NOT NULL),
+d AS (SELECT city_id, DATE '1970-01-01' + CAST(floor(dt / 86400) AS INTEGER) AS day,
+             avg(CASE WHEN t > 100 THEN t - 273.15 ELSE t END) AS temp
+      FROM c WHERE rn = 1 GROUP BY 1, 2),
+r AS (SELECT city, file_path, substr(folder, 1, 8) AS ws, unnest(list) AS rd, generate_subscripts(list, 1) AS pos
+      FROM weather_history),
+h AS (SELECT k.city_id, rd.dt AS dt, rd.main.temp AS t,
+             row_number() OVER (PARTITION BY k.city_id, rd.dt ORDER BY ws, file_path, pos) AS rn
+      FROM r JOIN cities k ON r.city = k.city),
+n AS (SELECT city_id, month(DATE '1970-01-01' + CAST(floor(dt / 86400) AS INTEGER)) AS m,
+             avg(CASE WHEN t > 100 THEN t - 273.15 ELSE t END) AS normal
+      FROM h WHERE rn = 1 GROUP BY 1, 2)
+SELECT d.city_id, d.day, d.temp, n.normal, d.temp - n.normal AS anomaly
+FROM d LEFT JOIN n ON d.city_id = n.city_id AND month(d.day) = n.m
+"""

@@ -13,7 +13,7 @@ feeds append to, and a fact with surrogate city and date keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.scalars import (
@@ -26,7 +26,6 @@ from tidemark.functions.scalars import (
 )
 from tidemark.operators.nested import explode_aligned, flatten, unnest_records
 from tidemark.operators.relational import (
-    broadcast_if_small,
     date_dimension,
     enrich_attributes,
     first_per_key,
@@ -34,12 +33,12 @@ from tidemark.operators.relational import (
     profile_columns,
     value_counts,
 )
-from tidemark.sources.store import TableStore
+from tidemark.sources.store import TableStore, cut_lineage
 from tidemark.sources.tables import load
 
 FACT_KEYS = ["city_id", "dt"]
-# Hash buckets of the fact tables on (city_id, dt): merges shuffle only new rows.
-FACT_BUCKETS = 16
+# UTC month (yyyyMM) by which the fact tables are laid out.
+MONTH = "month"
 CONDITION_KEYS = ["weather_id", "weather_main", "weather_description"]
 TEMPERATURES = ["main_temp", "main_feels_like", "main_temp_min", "main_temp_max"]
 
@@ -119,7 +118,7 @@ def latest_batches(snapshots: DataFrame) -> DataFrame:
         F.max(F.col("batch").try_cast("bigint")).alias("_newest")
     )
     picked = snapshots.join(
-        broadcast_if_small(newest),
+        newest,
         (snapshots["city"] == newest["city"])
         & (snapshots["batch"].try_cast("bigint") == newest["_newest"]),
         "left_semi",
@@ -139,28 +138,28 @@ def current_rows(files: DataFrame, cities: DataFrame) -> DataFrame:
     )
     flat = exploded.select(
         "city", "file_path", "landed_at",
-        F.when(F.col("_w").isNotNull(), (F.col("_cpos") + 1).cast("int")).alias("cond"),
+        F.when(F.col("_w").isNotNull(), (F.col("_cpos") + 1).try_cast("int")).alias("cond"),
         epoch_to_timestamp("dt").alias("dt"),
         F.col("coord.lon").cast("float").alias("coord_lon"),
         F.col("coord.lat").cast("float").alias("coord_lat"),
-        F.col("_w.id").cast("bigint").alias("weather_id"),
+        F.col("_w.id").try_cast("bigint").alias("weather_id"),
         F.col("_w.main").alias("weather_main"),
         F.col("_w.description").alias("weather_description"),
         F.col("_w.icon").alias("weather_icon"),
         *[F.col(f"main.{c[5:]}").cast("float").alias(c) for c in TEMPERATURES],
-        F.col("main.pressure").cast("int").alias("main_pressure"),
-        F.col("main.humidity").cast("int").alias("main_humidity"),
-        F.col("visibility").cast("int").alias("visibility"),
+        F.col("main.pressure").try_cast("int").alias("main_pressure"),
+        F.col("main.humidity").try_cast("int").alias("main_humidity"),
+        F.col("visibility").try_cast("int").alias("visibility"),
         F.col("wind.speed").cast("float").alias("wind_speed"),
-        F.col("wind.deg").cast("int").alias("wind_deg"),
+        F.col("wind.deg").try_cast("int").alias("wind_deg"),
         F.col("wind.gust").cast("float").alias("wind_gust"),
-        F.col("clouds.all").cast("int").alias("clouds_all"),
+        F.col("clouds.all").try_cast("int").alias("clouds_all"),
         F.col("rain.`1h`").cast("double").alias("rain_1h"),
         epoch_to_timestamp("sys.sunrise").alias("sys_sunrise"),
         epoch_to_timestamp("sys.sunset").alias("sys_sunset"),
-        F.col("timezone").cast("int").alias("timezone"),
-        F.col("id").cast("int").alias("id"),
-        F.col("cod").cast("int").alias("cod"),
+        F.col("timezone").try_cast("int").alias("timezone"),
+        F.col("id").try_cast("int").alias("id"),
+        F.col("cod").try_cast("int").alias("cod"),
     )
     with_id = lookup_key(flat, cities, "city", "city_id")
     return with_id.select(*[c for c, _ in CURRENT_COLUMNS], "file_path", "landed_at", "cond")
@@ -212,11 +211,11 @@ def history_rows(history: DataFrame, cities: DataFrame) -> DataFrame:
         epoch_to_timestamp("dt_epoch").alias("dt"),
         F.col("lat").cast("float").alias("coord_lat"),
         F.col("lon").cast("float").alias("coord_lon"),
-        F.col("weather_id").cast("bigint"), "weather_main", "weather_description", "weather_icon",
+        F.col("weather_id").try_cast("bigint"), "weather_main", "weather_description", "weather_icon",
         *[F.col(c).cast("float").alias(c) for c in TEMPERATURES],
-        F.col("main_pressure").cast("int"), F.col("main_humidity").cast("int"),
-        F.col("wind_speed").cast("float"), F.col("wind_deg").cast("int"),
-        F.col("clouds_all").cast("int"),
+        F.col("main_pressure").try_cast("int"), F.col("main_humidity").try_cast("int"),
+        F.col("wind_speed").cast("float"), F.col("wind_deg").try_cast("int"),
+        F.col("clouds_all").try_cast("int"),
         "window_start", "file_path", "pos", "cond",
     )
 
@@ -239,27 +238,34 @@ def history_backfill_rows(history: DataFrame, cities: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------------------
 
 
-def fact_source(rows: DataFrame, order: list, fact: str) -> DataFrame:
-    """One row per (city_id, dt) of known cities: the first in ``order``."""
+def utc_month(day):
+    """A date's month as the number yyyyMM."""
+    return F.year(day) * 100 + F.month(day)
+
+
+def fact_source(rows: DataFrame, order: list, fact: str | None = None) -> DataFrame:
+    """One row per (city_id, dt) of known cities, the first in ``order``, with the
+    columns of ``fact`` (of all facts by default) and the month of ``dt``."""
     known = rows.where((F.col("city_id") != -1) & F.col("dt").isNotNull())
-    cols = FACT_COLUMNS[fact]
+    chosen = [FACT_COLUMNS[fact]] if fact else FACT_COLUMNS.values()
+    cols = list(dict.fromkeys(c for names in chosen for c in names))
     have = set(rows.columns)
     shaped = known.select(
         *[F.col(c) if c in have else F.lit(None).cast("float").alias(c) for c in cols],
         F.struct(*order).alias("_order"),
     )
     first = first_per_key(shaped, FACT_KEYS, [F.col("_order")])
-    return first.select(*cols)
+    return first.select(*cols, utc_month(epoch_to_utc_date(F.unix_seconds("dt"))).alias(MONTH))
 
 
 def load_facts(store: TableStore, rows: DataFrame, order: list) -> None:
-    """Insert-only merge of ``rows`` into the three facts; a replay adds nothing."""
-    staged = rows.persist()
-    try:
-        for fact in FACT_COLUMNS:
-            store.merge_insert_only(fact, fact_source(staged, order, fact), FACT_KEYS, FACT_BUCKETS)
-    finally:
-        staged.unpersist()
+    """Insert-only merge of ``rows`` into the three facts; a replay adds nothing.
+
+    The first reading per city and time is chosen once and feeds all of them.
+    """
+    first = cut_lineage(fact_source(rows, order))
+    for fact, cols in FACT_COLUMNS.items():
+        store.merge_insert_only(fact, first.select(*cols, MONTH), FACT_KEYS, MONTH)
 
 
 def condition_triples(rows: DataFrame) -> DataFrame:
@@ -303,16 +309,12 @@ def current_refresh(
     store = store or TableStore.scratch(spark, "weather_current")
     cities = load(spark, root, "cities")
     rows = current_rows(latest_batches(load(spark, root, "weather_snapshots")), cities)
-    rows = rows.persist()
-    try:
-        store.overwrite("dim_city", dim_city_rows(rows))
-        load_dim_weather(store, rows)
-        load_facts(store, rows, current_load_order(rows))
-        store.append("weather_wide", rows.select(*[c for c, _ in CURRENT_COLUMNS]), evolve=True)
-        out = store.read("weather_wide")
-    finally:
-        rows.unpersist()
-    return out.select(*[c for c, _ in CURRENT_COLUMNS])
+    rows = cut_lineage(rows)
+    store.overwrite("dim_city", dim_city_rows(rows))
+    load_dim_weather(store, rows)
+    load_facts(store, rows, current_load_order(rows))
+    store.append("weather_wide", rows.select(*[c for c, _ in CURRENT_COLUMNS]), evolve=True)
+    return store.read("weather_wide").select(*[c for c, _ in CURRENT_COLUMNS])
 
 
 def history_backfill(
@@ -327,15 +329,12 @@ def history_backfill(
     """
     store = store or TableStore.scratch(spark, "weather_history")
     cities = load(spark, root, "cities")
-    rows = history_rows(load(spark, root, "weather_history"), cities).persist()
-    try:
-        load_dim_weather(store, rows)
-        load_facts(store, rows, history_load_order())
-        store.append("weather_wide", rows.select(*[c for c, _ in HISTORY_COLUMNS]), evolve=True)
-        first = first_per_key(rows, ["city", "dt"], history_load_order())
-        return store.overwrite("history_readings", first.select(*[c for c, _ in HISTORY_COLUMNS]))
-    finally:
-        rows.unpersist()
+    rows = cut_lineage(history_rows(load(spark, root, "weather_history"), cities))
+    load_dim_weather(store, rows)
+    store.append("weather_wide", rows.select(*[c for c, _ in HISTORY_COLUMNS]), evolve=True)
+    first = cut_lineage(first_per_key(rows, ["city", "dt"], history_load_order()))
+    load_facts(store, first, history_load_order())
+    return store.overwrite("history_readings", first.select(*[c for c, _ in HISTORY_COLUMNS]))
 
 
 def final_fact(spark: SparkSession, root: str, fact: str, store: TableStore | None = None) -> DataFrame:
@@ -346,10 +345,10 @@ def final_fact(spark: SparkSession, root: str, fact: str, store: TableStore | No
     store = store or TableStore.scratch(spark, f"weather_{fact}")
     cities = load(spark, root, "cities")
     hist = history_rows(load(spark, root, "weather_history"), cities)
-    store.merge_insert_only(fact, fact_source(hist, history_load_order(), fact), FACT_KEYS, FACT_BUCKETS)
+    store.merge_insert_only(fact, fact_source(hist, history_load_order(), fact), FACT_KEYS, MONTH)
     # identical copies of a file give identical candidates, so no file dedup is needed
     cur = current_rows(load(spark, root, "weather_snapshots"), cities)
-    store.merge_insert_only(fact, fact_source(cur, current_load_order(cur), fact), FACT_KEYS, FACT_BUCKETS)
+    store.merge_insert_only(fact, fact_source(cur, current_load_order(cur), fact), FACT_KEYS, MONTH)
     return store.read(fact)
 
 
@@ -470,32 +469,37 @@ def condition_counts(spark: SparkSession, root: str) -> DataFrame:
     return value_counts(mains, "weather_main")
 
 
-def union_feeds(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
-    """Both feeds appended to one wide table by column name, with a ``source`` tag.
+def append_feeds(spark: SparkSession, root: str, store: TableStore) -> DataFrame:
+    """Append the whole backfill, then every snapshot file once, to the wide table
+    of ``store``, with a ``source`` tag.
 
-    The current rows cover every snapshot file once; the backfill rows every
-    reading and condition.  The second append adds the columns it lacks.
+    The second append adds the columns that the backfill lacks; rows written
+    before hold NULL there.
     """
-    store = store or TableStore.scratch(spark, "weather_union")
     cities = load(spark, root, "cities")
     cur = current_rows(snapshot_files(load(spark, root, "weather_snapshots")), cities)
     hist = history_rows(load(spark, root, "weather_history"), cities)
-    store.append(
-        "weather_wide",
-        hist.select(F.lit("history").alias("source"), *[c for c, _ in HISTORY_COLUMNS]),
-        evolve=True,
-    )
-    store.append(
-        "weather_wide",
-        cur.select(F.lit("current").alias("source"), *[c for c, _ in CURRENT_COLUMNS]),
-        evolve=True,
-    )
-    return store.read("weather_wide").select(
+    for source, rows, columns in (("history", hist, HISTORY_COLUMNS), ("current", cur, CURRENT_COLUMNS)):
+        tagged = rows.select(F.lit(source).alias("source"), *[c for c, _ in columns])
+        store.append("weather_wide", tagged, evolve=True)
+    return store.read("weather_wide")
+
+
+def union_feeds(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """The measures of both feeds stacked by column name, with their source."""
+    wide = append_feeds(spark, root, store or TableStore.scratch(spark, "weather_union"))
+    return wide.select(
         "source", "city", "city_id", "dt", "weather_id", "main_temp", "main_pressure",
         "wind_speed", "wind_gust", "rain_1h", "visibility",
     )
 
 
+def wide_table(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Every observation of both feeds with all its columns, one row per condition."""
+    wide = append_feeds(spark, root, store or TableStore.scratch(spark, "weather_wide"))
+    return wide.select(*[c for c, _ in CURRENT_COLUMNS])
+
+
 def star_build(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Gold fact: both feeds with surrogate city and date keys, overwritten per run.
 
@@ -512,7 +516,7 @@ def star_build(spark: SparkSession, root: str, store: TableStore | None = None)
     city_keys = cities.select("city_id")
     fact = (
         wide.join(F.broadcast(calendar.select("date")), "date", "inner")
-        .join(broadcast_if_small(city_keys), "city_id", "inner")
+        .join(city_keys, "city_id", "inner")
         .select("city_id", "date", "dt", "weather_id", *TEMPERATURES)
     )
     return store.overwrite("fact_weather", fact)
@@ -543,6 +547,36 @@ def backfill_manifest(
     )
 
 
+def backfill_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of whole hours that the backfill lacks for a city, to be requested again.
+
+    The span reaches from the first to the last weekly window of any file.  Each
+    city's covered hours are reduced to distinct ones before they are ordered, so
+    a city's share of the window never exceeds the hours of the span.
+    """
+    history = load(spark, root, "weather_history")
+    start = F.unix_date(window_start()) * 24
+    first, last = history.agg(F.min(start), F.max(start)).first()
+    cities = load(spark, root, "cities").select("city").where("city is not null").distinct()
+    if first is None:
+        first = last = 0
+        cities = cities.limit(0)
+    end = last + WEEK_SECONDS // 3600
+    covered = history.select("city", F.explode("list.dt").alias("dt")).select(
+        "city", F.floor(F.col("dt") / 3600).cast("bigint").alias("hour")
+    ).where(F.col("hour").between(first, end - 1)).distinct().join(cities, "city", "left_semi")
+    # the hours just outside the span close the first and the last run
+    edges = cities.select("city", F.explode(F.lit([first - 1, end]).cast("array<bigint>")).alias("hour"))
+    before = F.lag("hour").over(Window.partitionBy("city").orderBy("hour"))
+    hours = F.col("hour") - F.col("before") - 1
+    return covered.union(edges).withColumn("before", before).where(hours > 0).select(
+        "city",
+        ((F.col("before") + 1) * 3600).alias("start_epoch"),
+        (F.col("hour") * 3600 - 1).alias("end_epoch"),
+        hours.alias("hours"),
+    )
+
+
 # ----------------------------------------------------------------------------
 # Reference SQL (DuckDB, input tables registered as views by name)
 # ----------------------------------------------------------------------------
@@ -811,3 +845,30 @@ SELECT column_name, data_type, non_null, (SELECT count(*) FROM f) AS rows FROM (
   UNION ALL SELECT 'id', 'bigint', count(id) FROM f
   UNION ALL SELECT 'cod', 'bigint', count(cod) FROM f)
 """
+
+# Every hour of the span per city, less the covered ones, in runs.
+BACKFILL_GAPS_SQL = """
+WITH w AS (SELECT epoch(strptime(substr(folder, 1, 8), '%Y%m%d'))::BIGINT // 3600 AS h FROM weather_history),
+s AS (SELECT c.city, unnest(range((SELECT min(h) FROM w), (SELECT max(h) + 168 FROM w))) AS hour
+      FROM (SELECT DISTINCT city FROM cities WHERE city IS NOT NULL) c),
+r AS (SELECT city, unnest(list) AS rd FROM weather_history),
+k AS (SELECT DISTINCT city, CAST(floor(rd.dt / 3600) AS BIGINT) AS hour FROM r),
+m AS (SELECT city, hour, hour - row_number() OVER (PARTITION BY city ORDER BY hour) AS run
+      FROM s ANTI JOIN k USING (city, hour))
+SELECT city, min(hour) * 3600 AS start_epoch, max(hour) * 3600 + 3599 AS end_epoch, count(*) AS hours
+FROM m GROUP BY city, run
+"""
+
+WIDE_TABLE_SQL = f"""
+WITH f AS (SELECT DISTINCT ON (file_path) * FROM weather_snapshots),
+wc AS (SELECT f.*, unnest(weather) AS w FROM f WHERE len(weather) > 0),
+nc AS (SELECT f.*, NULL AS w FROM f WHERE weather IS NULL OR len(weather) = 0),
+u AS (SELECT * FROM wc UNION ALL SELECT * FROM nc),
+h AS ({_HISTORY_ROWS_SQL})
+{CURRENT_REFRESH_SQL[CURRENT_REFRESH_SQL.index("SELECT u.city"):]}
+UNION ALL
+SELECT city, city_id, dt, coord_lon, coord_lat, weather_id, weather_main, weather_description, weather_icon,
+       main_temp, main_feels_like, main_temp_min, main_temp_max, main_pressure, main_humidity, NULL,
+       wind_speed, wind_deg, NULL, clouds_all, NULL, NULL, NULL, NULL, NULL, NULL
+FROM h
+"""

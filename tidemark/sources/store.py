@@ -16,16 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.merge import insert_only_rows, type1_merge
-
-
-# Hash-partition column of key-partitioned tables.
-PART = "_part"
-
-
-def key_partition(keys: Sequence[str], partitions: int):
-    """Stable hash partition (0..partitions-1) of a key."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(partitions)).cast("int")
+from tidemark.operators.merge import insert_only_rows, keys_present, type1_merge
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -50,6 +41,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _by_partition(df: DataFrame, partition: str) -> DataFrame:
+    """Rows of a partition together, in as many tasks and files as their size asks for."""
+    return df.hint("rebalance", partition)
+
+
+def _values(df: DataFrame, partition: str) -> list[int]:
+    return sorted(r[0] for r in df.select(partition).distinct().collect())
+
+
 class TableStore:
     """Named tables under ``root``, registered in catalog database ``database``."""
 
@@ -78,40 +78,27 @@ class TableStore:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").collect()
         return next(r.data_type for r in rows if r.col_name == "Location")
 
-    def overwrite(self, table: str, df: DataFrame, bucket: tuple[int, Sequence[str]] | None = None) -> DataFrame:
+    def overwrite(self, table: str, df: DataFrame, partition: str | None = None) -> DataFrame:
         """Replace all rows and the schema; staged, so ``df`` may read ``table``.
 
-        With ``bucket = (n, keys)`` the table is hash-bucketed on ``keys``, so
-        later keyed merges against it shuffle only the incoming rows.
+        With ``partition`` the files are laid out by that column, which keyed
+        merges then use to read only what a batch touches.
         """
         path = f"{self.root}/{table}/v_{uuid.uuid4().hex[:12]}"
-        if bucket is None:
+        if partition is None:
             df.write.mode("errorifexists").parquet(path)
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
             self.spark.sql(f"CREATE TABLE {self.name(table)} USING parquet LOCATION '{path}'")
             return self.read(table)
-        n, keys = bucket
         staging = f"{table}__{uuid.uuid4().hex[:12]}"
         (
-            # rows of one bucket in one task: one file per bucket, not per task
-            df.repartition(n, *keys).write.format("parquet").bucketBy(n, *keys).sortBy(*keys)
+            _by_partition(df, partition).write.format("parquet").partitionBy(partition)
             .option("path", path).saveAsTable(self.name(staging))
         )
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
         self.spark.sql(f"ALTER TABLE {self.name(staging)} RENAME TO {self.name(table)}")
         return self.read(table)
 
-    def bucket_spec(self, table: str) -> tuple[int, list[str]] | None:
-        """(buckets, columns) of a bucketed table, else None."""
-        info = {
-            r.col_name: r.data_type
-            for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").collect()
-        }
-        if "Num Buckets" not in info:
-            return None
-        cols = [c.strip().strip("`") for c in info["Bucket Columns"].strip("[]").split(",")]
-        return int(info["Num Buckets"]), cols
-
     def append(self, table: str, df: DataFrame, evolve: bool = False) -> DataFrame:
         """Append without deduplication.  With ``evolve`` new columns are added to
         the table (older rows read them as NULL) and absent ones are written NULL;
@@ -141,32 +128,24 @@ class TableStore:
         return self.read(table)
 
     def merge_insert_only(
-        self, table: str, source: DataFrame, keys: Sequence[str], buckets: int | None = None
+        self, table: str, source: DataFrame, keys: Sequence[str], partition: str | None = None
     ) -> DataFrame:
         """Create on first load, else add only rows whose key is absent.
 
-        ``source`` must hold one row per key (choose the winner before).  With
-        ``buckets`` the table is created bucketed on ``keys``: the anti-join of
-        each later merge then reads the target without shuffling it.
+        ``source`` must hold one row per key (choose the winner before).
+        ``partition`` names an integer column that the key determines: the table
+        is laid out by it, and a merge reads only the partitions of its batch.
         """
         if not self.exists(table):
-            clean = source
-            for k in keys:
-                clean = clean.where(F.col(k).isNotNull())
-            return self.overwrite(table, clean, (buckets, list(keys)) if buckets else None)
+            return self.overwrite(table, source.where(keys_present(source, keys)), partition)
         target = self.read(table)
+        if partition:
+            source = self._stage(source)
+            target = target.where(F.col(partition).isin(_values(source, partition)))
         rows = insert_only_rows(target, source.select(*target.columns), keys)
         # materialise the new rows first: the insert then no longer reads the target
         staged = self._stage(rows)
-        spec = self.bucket_spec(table)
-        if spec is None:
-            staged.write.insertInto(self.name(table))
-        else:
-            n, cols = spec
-            (
-                staged.repartition(n, *cols).write.format("parquet").bucketBy(n, *cols).sortBy(*cols)
-                .mode("append").saveAsTable(self.name(table))
-            )
+        (_by_partition(staged, partition) if partition else staged).write.insertInto(self.name(table))
         self.spark.catalog.refreshTable(self.name(table))
         return self.read(table)
 
@@ -176,59 +155,35 @@ class TableStore:
         source: DataFrame,
         keys: Sequence[str],
         compare: Sequence[str] | None = None,
-        partitions: int | None = None,
+        partition: str | None = None,
     ) -> DataFrame:
         """Create on first load, else a type-1 upsert.
 
-        Without ``partitions`` the merged table is written as a staged
-        overwrite.  With ``partitions`` the table is split into that many hash
-        partitions of the key (column ``_part``); a merge reads only the
-        partitions its source rows fall in, writes their merged rows to a new
-        folder and repoints just those partitions, so its cost follows the
+        Without ``partition`` the merged table is written as a staged overwrite.
+        With it (an integer column that the key determines) a merge reads only
+        the partitions its source rows fall in, writes their merged rows to a
+        new folder and repoints just those partitions, so its cost follows the
         batch, not the table, and no file is deleted.
         """
-        clean = source
-        for k in keys:
-            clean = clean.where(F.col(k).isNotNull())
-        if partitions:
-            clean = clean.withColumn(PART, key_partition(keys, partitions))
+        clean = source.where(keys_present(source, keys))
         if not self.exists(table):
-            if partitions:
-                return self._create_partitioned(table, clean)
-            return self.overwrite(table, clean)
+            return self.overwrite(table, clean, partition)
         target = self.read(table)
-        cols = [c for c in target.columns if c != PART]
-        if PART not in target.columns:
-            merged = type1_merge(target, clean.select(*cols), keys, compare, action=None)
-            return self.overwrite(table, merged)
-        touched = [r[0] for r in clean.select(PART).distinct().collect()]
-        part_target = target.where(F.col(PART).isin(touched))
-        merged = type1_merge(
-            part_target.select(*cols), clean.select(*cols), keys, compare, action=None
-        ).withColumn(PART, key_partition(keys, partitions))
-        # the touched partitions are written to a fresh folder and the catalog
-        # partitions repointed to it: nothing is deleted, and each switch is a
-        # metadata change
+        clean = clean.select(*target.columns)
+        if partition is None:
+            return self.overwrite(table, type1_merge(target, clean, keys, compare, action=None))
+        clean = self._stage(clean)
+        touched = _values(clean, partition)
+        merged = type1_merge(target.where(F.col(partition).isin(touched)), clean, keys, compare, action=None)
         base = f"{self.root}/{table}/p_{uuid.uuid4().hex[:12]}"
-        merged.select(*target.columns).repartition(PART).write.partitionBy(PART).parquet(base)
-        for k in sorted(touched):
-            loc = f"{base}/{PART}={k}"
-            self.spark.sql(
-                f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS PARTITION ({PART}={k}) LOCATION '{loc}'"
-            )
-            self.spark.sql(f"ALTER TABLE {self.name(table)} PARTITION ({PART}={k}) SET LOCATION '{loc}'")
+        _by_partition(merged.select(*target.columns), partition).write.partitionBy(partition).parquet(base)
+        for k in touched:
+            slot, loc = f"PARTITION ({partition}={k})", f"{base}/{partition}={k}"
+            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS {slot} LOCATION '{loc}'")
+            self.spark.sql(f"ALTER TABLE {self.name(table)} {slot} SET LOCATION '{loc}'")
         self.spark.catalog.refreshTable(self.name(table))
         return self.read(table)
 
-    def _create_partitioned(self, table: str, df: DataFrame) -> DataFrame:
-        path = f"{self.root}/{table}/v_{uuid.uuid4().hex[:12]}"
-        ordered = df.select(*[c for c in df.columns if c != PART], PART)
-        (
-            ordered.repartition(PART).write.format("parquet").partitionBy(PART)
-            .option("path", path).saveAsTable(self.name(table))
-        )
-        return self.read(table)
-
     def _stage(self, df: DataFrame) -> DataFrame:
         path = f"{self.root}/_staged/{uuid.uuid4().hex[:12]}"
         df.write.parquet(path)
