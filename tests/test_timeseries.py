@@ -159,3 +159,20 @@ def test_pacf_and_decomposition_status_rows(spark):
         d.setdefault(r.k, []).append(r)
     assert [(r.status, r.day, r.trend) for r in d[1]] == [("too_short", None, None)]
     assert len(d[3]) == 100 and {r.status for r in d[3]} == {"ok"}
+
+
+def test_forecasts_without_differencing_keep_the_level(spark, data_root, monkeypatch):
+    from tidemark.plans import forecast
+
+    # every family takes the autoregressive orders, whose forecasts tend to the mean
+    orders = dict.fromkeys(forecast.FAMILY_ORDERS, forecast.FAMILY_ORDERS["AR"])
+    monkeypatch.setattr(forecast, "FAMILY_ORDERS", orders)
+    root = f"{data_root}/sf0.1"
+    series = forecast.monthly_series(spark, root).where("idx <= n_train")
+    mean = {r.city_id: r.m for r in series.groupBy("city_id").agg({"value": "avg"}).toDF("city_id", "m").collect()}
+    last = {}
+    for r in forecast.forecast_job(spark, root).where("status = 'ok'").orderBy("month_end").collect():
+        last[r.city_id] = r.prediction
+    assert last
+    for city, value in last.items():
+        assert abs(value - mean[city]) < 1.0

@@ -359,14 +359,20 @@ def forecast_job(spark: SparkSession, root: str, store: TableStore | None = None
         F.max(F.when(F.col("idx") == F.col("n_train"), F.col("month_end"))).alias("_last"),
     )
     train = series.where(F.col("idx") <= F.col("n_train"))
+    # models without differencing have no constant: they see deviations from the mean
+    undifferenced = F.col("ord")[1] + F.col("sord")[1] == 0
+    levels = train.groupBy(KEY).agg(F.avg("value").alias("mean")).join(per_city, KEY).select(
+        KEY, F.when(undifferenced, F.col("mean")).otherwise(0.0).alias("level")
+    )
+    deviations = train.join(levels, KEY).withColumn("value", F.col("value") - F.col("level")).drop("level")
     pred = sarima.fit_forecast_grid(
-        train, KEY, "month_end", "value", meta.select(KEY, "steps"),
+        deviations, KEY, "month_end", "value", meta.select(KEY, "steps"),
         per_city.select(KEY, "model_id", "ord", "sord"),
     )
-    rows = pred.join(meta.select(KEY, "_last"), KEY).join(per_city.select(KEY, "family"), KEY).select(
+    rows = pred.join(meta.select(KEY, "_last"), KEY).join(per_city.select(KEY, "family"), KEY).join(levels, KEY).select(
         KEY, "family", "order", "seasonal_order", "status",
         F.when(F.col("step").isNotNull(), F.last_day(F.add_months("_last", F.col("step")))).alias("month_end"),
-        "prediction",
+        (F.col("prediction") + F.col("level")).alias("prediction"),
     )
     actual = series.select(KEY, "month_end", F.col("value").alias("actual"))
     rows = rows.join(actual, [KEY, "month_end"], "left")
