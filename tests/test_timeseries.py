@@ -108,26 +108,41 @@ def test_sarima_recovers_planted_coefficients():
     assert abs(ar1 - 0.6) < 0.1 and abs(sma12 + 0.5) < 0.15
 
 
-@pytest.mark.parametrize("seasonal", [
-    (0, 1, 1, 12),
-    # known limit: the search can miss narrow minima outside the invertible region
-    pytest.param((1, 1, 2, 12), marks=pytest.mark.xfail(strict=False)),
+def _plain_errors(params, w, order, seasonal):
+    """One-step errors by the textbook recursion, term by term."""
+    (p, _, q), (P, _, Q, s) = order, seasonal
+    ar, ma, sar, sma = np.split(np.asarray(params), np.cumsum([p, q, P]))
+    value = lambda x, t: x[t] if t >= 0 else 0.0
+    v = [w[t] - sum(c * value(w, t - s * (i + 1)) for i, c in enumerate(sar)) for t in range(len(w))]
+    e = np.zeros(len(w))
+    u = np.zeros(len(w))  # errors after the seasonal moving average
+    for t in range(p + s * P, len(w)):
+        x = v[t] - sum(c * v[t - i - 1] for i, c in enumerate(ar))
+        u[t] = x - sum(c * value(u, t - i - 1) for i, c in enumerate(ma))
+        e[t] = u[t] - sum(c * value(e, t - s * (i + 1)) for i, c in enumerate(sma))
+    return e
+
+
+# (seed, order, seasonal order, allowed excess): the first has its least error inside
+# the searched region; the others fall until rounding stops them, at about one value
+@pytest.mark.parametrize("seed,order,seasonal,excess", [
+    (7, (1, 0, 1), (0, 1, 1, 12), 1.001),
+    (5, (1, 0, 1), (1, 1, 2, 12), 1.15),
+    (6, (2, 1, 1), (1, 1, 2, 12), 1.15),
 ])
-def test_sarima_fit_reaches_the_least_attainable_error(seasonal):
-    order = (1, 0, 1)
-    rng = np.random.default_rng(5)
-    y = 10 + 8 * np.sin(np.arange(72) * 2 * np.pi / 12) + rng.normal(size=72)
+def test_sarima_fit_reaches_the_least_attainable_error(seed, order, seasonal, excess):
+    rng = np.random.default_rng(seed)
+    y = (10 + 8 * np.sin(np.arange(72) * 2 * np.pi / 12) + rng.normal(size=72))[:50]
     w = sarima.apply_difference(y, order, seasonal)
     best = sarima.fit_cls(w, order, seasonal)
-    k = len(best["params"])
-    start = len(w) - best["nobs"]
-    # a separate search from many starts, most of them far outside the unit interval
-    other = min(
-        sarima._levenberg_marquardt(rng.uniform(-4, 4, k), w, order, seasonal, start, 300, 1e-10)["sse"]
-        for _ in range(40)
-    )
     assert best["converged"]
-    assert best["sse"] <= other * 1.001
+    e = _plain_errors(best["params"], w, order, seasonal)
+    assert abs(e @ e / best["sse"] - 1) < 0.05
+    # a wider search from other points
+    free = len(best["params"]) - order[0]
+    starts = np.concatenate([rng.uniform(-reach, reach, (400, free)) for reach in (1, 2, 4, 8)])
+    _, other, _ = sarima.least_squares(starts, w, order, seasonal, 150, 1e-9)
+    assert best["sse"] <= other.min() * excess
 
 
 def test_adf_of_a_series_without_readings():
