@@ -289,25 +289,26 @@ def test_partitioned_type1_merge_rewrites_only_touched_partitions(spark):
     assert {r.link: r.snippet for r in again.collect()} == want
 
 
-def test_landing_rerun_replaces_a_slot_without_deleting(spark):
-    import os
-    import tempfile
-
-    from tidemark.plans.news import land_responses, landed_responses
+def test_landing_rerun_replaces_only_its_slot(spark):
+    from tidemark.plans.news import land_responses
+    from tidemark.sources.store import TableStore
 
-    path = os.path.join(tempfile.mkdtemp(prefix="landing-"), "responses")
-    # made-up responses: a success, a throttled call and an empty body
+    store = TableStore.scratch(spark, "landing_test")
+    # made-up responses: successes, a throttled call and an empty body
     schema = "response_id long, fetched_at timestamp, topic string, status int, body string"
     day = dt.datetime(2025, 3, 4, 10, 0)
-    first = spark.createDataFrame(
-        [(1, day, "TECH", 200, '{"data": []}'), (2, day, "TECH", 429, "{}"), (3, day, "TECH", 200, None)], schema
-    )
-    failed = {r.response_id: r.reason for r in land_responses(first, path).collect()}
+    first = spark.createDataFrame([
+        (1, day, "it's a/b=c\\d", 200, "{}"), (2, day, "TECH", 429, "{}"), (3, day, "TECH", 200, None),
+        (5, day, "TECH", 200, "{}"), (6, day + dt.timedelta(days=1), "TECH", 200, "{}"),
+    ], schema)
+    landed = lambda: sorted((r.response_id, r.topic) for r in store.read("landed_responses").collect())
+    failed = {r.response_id: r.reason for r in land_responses(first, store).collect()}
     assert failed == {2: "status", 3: "empty_body"}
-    rerun = spark.createDataFrame([(4, day, "TECH", 200, '{"data": [1]}')], schema)
-    land_responses(rerun, path)
-    assert [r.response_id for r in landed_responses(spark, path).collect()] == [4]
-    assert spark.read.parquet(path).count() == 2
+    assert landed() == [(1, "it's a/b=c\\d"), (5, "TECH"), (6, "TECH")]
+    land_responses(spark.createDataFrame([(4, day, "TECH", 200, "[1]")], schema), store)
+    assert landed() == [(1, "it's a/b=c\\d"), (4, "TECH"), (6, "TECH")]
+    land_responses(first.limit(0), store)
+    assert len(landed()) == 3
 
 
 def test_replayed_and_late_responses_never_replace_newer_articles(spark):

@@ -50,6 +50,12 @@ def _values(df: DataFrame, partition: str) -> list[int]:
     return sorted(r[0] for r in df.select(partition).distinct().collect())
 
 
+def _literal(text: str) -> str:
+    """A text as a SQL literal."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
 class TableStore:
     """Named tables under ``root``, registered in catalog database ``database``."""
 
@@ -178,12 +184,46 @@ class TableStore:
         base = f"{self.root}/{table}/p_{uuid.uuid4().hex[:12]}"
         _by_partition(merged.select(*target.columns), partition).write.partitionBy(partition).parquet(base)
         for k in touched:
-            slot, loc = f"PARTITION ({partition}={k})", f"{base}/{partition}={k}"
-            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS {slot} LOCATION '{loc}'")
-            self.spark.sql(f"ALTER TABLE {self.name(table)} {slot} SET LOCATION '{loc}'")
+            self._point(table, f"{partition}={k}", f"{base}/{partition}={k}")
+        self.spark.catalog.refreshTable(self.name(table))
+        return self.read(table)
+
+    def replace_slots(self, table: str, df: DataFrame, slots: Sequence[str]) -> DataFrame:
+        """Replace, for each combination of the text columns ``slots`` in ``df``, all
+        rows that ``table`` holds for it; other combinations stay as they are.
+
+        The rows go to new folders, numbered rather than named by the values, to
+        which the catalog is then pointed; earlier files stay where they are.
+        """
+        data = [f for f in df.schema.fields if f.name not in slots]
+        if not self.exists(table):
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data)
+            parts = ", ".join(f"`{c}` string" for c in slots)
+            self.spark.sql(
+                f"CREATE TABLE {self.name(table)} ({cols}, {parts}) USING parquet PARTITIONED BY "
+                f"({', '.join(f'`{c}`' for c in slots)}) LOCATION '{self.root}/{table}/t_{uuid.uuid4().hex[:12]}'"
+            )
+        df = self._stage(df)
+        # one row per slot: as many as the catalog has to list anyway
+        found = [tuple(r) for r in df.select(*slots).distinct().collect()]
+        if not found:
+            return self.read(table)
+        schema = ", ".join(f"`{c}` string" for c in slots) + ", _slot int"
+        numbers = self.spark.createDataFrame([(*values, i) for i, values in enumerate(found)], schema)
+        base = f"{self.root}/{table}/s_{uuid.uuid4().hex[:12]}"
+        numbered = df.join(numbers, list(slots)).select(*[f.name for f in data], "_slot")
+        _by_partition(numbered, "_slot").write.partitionBy("_slot").parquet(base)
+        for i, values in enumerate(found):
+            slot = ", ".join(f"`{c}`={_literal(v)}" for c, v in zip(slots, values))
+            self._point(table, slot, f"{base}/_slot={i}")
         self.spark.catalog.refreshTable(self.name(table))
         return self.read(table)
 
+    def _point(self, table: str, partition: str, location: str) -> None:
+        name = self.name(table)
+        self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({partition}) LOCATION '{location}'")
+        self.spark.sql(f"ALTER TABLE {name} PARTITION ({partition}) SET LOCATION '{location}'")
+
     def _stage(self, df: DataFrame) -> DataFrame:
         path = f"{self.root}/_staged/{uuid.uuid4().hex[:12]}"
         df.write.parquet(path)
