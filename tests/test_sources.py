@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import json
 import os
 import tempfile
@@ -9,6 +10,7 @@ import tempfile
 from pyspark.sql import types as T
 
 from tidemark.sources.json_tree import scan_json_tree, scan_latest_partition
+from tidemark.sources.tables import scan_csv
 
 SCHEMA = T.StructType([T.StructField("dt", T.LongType()), T.StructField("temp", T.DoubleType())])
 
@@ -42,3 +44,15 @@ def test_scan_json_tree_tags_entity_and_batch(spark):
 def test_scan_latest_partition_per_entity(spark):
     rows = scan_latest_partition(spark, _tree(), SCHEMA).collect()
     assert sorted((r.entity, r.dt) for r in rows) == [("alpha", 2), ("alpha", 3), ("beta", 4)]
+
+
+def test_csv_values_survive(spark):
+    # made-up texts with everything that CSV readers tend to change
+    texts = ['a, "b"', "back\\slash\\", 'ends in quote"', "line\nbreak\r\nand more", " outer blanks\t", "", "Élan", "\\\"", "#x"]
+    rows = [(i, t) for i, t in enumerate(texts)]
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "texts.csv")
+    with open(path, "w", newline="") as fh:
+        out = csv.writer(fh, quoting=csv.QUOTE_ALL, lineterminator="\n")
+        out.writerow(["id", "text"])
+        out.writerows(rows)
+    assert sorted(tuple(r) for r in scan_csv(spark, path, "id bigint, text string").collect()) == rows

@@ -191,3 +191,30 @@ def test_forecasts_without_differencing_keep_the_level(spark, data_root, monkeyp
     assert last
     for city, value in last.items():
         assert abs(value - mean[city]) < 1.0
+
+
+def test_backtest_equals_fits_done_one_by_one(spark, data_root):
+    from tidemark.plans import forecast
+
+    root = f"{data_root}/sf0.1"
+    got = {(r.city_id, r.fold): r for r in forecast.forecast_backtest(spark, root).collect()}
+    months = forecast.monthly_means(spark, root).orderBy("city_id", "month_end").toPandas()
+    assert len(got) == 5 * months.city_id.nunique()
+    for (city, fold), r in got.items():
+        m = months[months.city_id == city]
+        y, h = m.temp.to_numpy(dtype=float), len(m) // 6
+        cut = len(y) - (6 - fold) * h
+        known = np.where(np.isnan(y[:cut]), np.nanmean(y[:cut]), y[:cut])
+        actual, used = y[cut:cut + h], ~np.isnan(y[cut:cut + h])
+        assert r.test_start == m.month_end.iloc[cut] and r.n_test == used.sum()
+        if cut >= 12:
+            naive = np.array([known[cut - 12 + i % 12] for i in range(h)])
+            assert abs(r.naive_mae - np.abs(naive - actual)[used].mean()) < 1e-9
+        order, seasonal = forecast.DEFAULT_ORDER, forecast.DEFAULT_SEASONAL
+        fit = sarima.fit_cls(sarima.apply_difference(known, order, seasonal), order, seasonal) if cut > 13 else {}
+        assert r.status == fit.get("status", "too_short")
+        if r.status == "ok":
+            pred = sarima.forecast(known, fit["params"], order, seasonal, h)
+            assert abs(r.mae / np.abs(pred - actual)[used].mean() - 1) < 0.05
+        else:
+            assert r.mae is None

@@ -321,6 +321,58 @@ def forecast_report(
     return store.overwrite("forecast_report", out)
 
 
+def forecast_backtest(
+    spark: SparkSession, root: str, folds: int = 5, order=DEFAULT_ORDER, seasonal=DEFAULT_SEASONAL
+) -> DataFrame:
+    """Errors of the seasonal ARIMA model over ``folds`` successive test blocks per
+    city, each forecast from the months before it, beside those of a forecast that
+    repeats the latest known value of the same calendar month.
+
+    The last ``folds`` blocks of floor(months / (folds + 1)) months are tested.
+    Training months without a value take the mean of the others.
+    """
+    by_city, block = Window.partitionBy(KEY), Window.partitionBy(KEY, "fold")
+    months = cut_lineage(monthly_means(spark, root).select(
+        KEY, "month_end", F.col("temp").alias("actual"),
+        F.row_number().over(by_city.orderBy("month_end")).alias("idx"),
+        F.floor(F.count(F.lit(1)).over(by_city) / (folds + 1)).cast("int").alias("steps"),
+        F.count(F.lit(1)).over(by_city).alias("n"),
+    ).where("steps > 0"))
+    # each city's months once per fold: those before the block train, later ones are unknown
+    split = months.withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(folds)))).withColumn(
+        "step", (F.col("idx") - F.col("n") + (folds + 1 - F.col("fold")) * F.col("steps")).cast("int")
+    ).where("step <= steps").withColumn("series", F.concat_ws(":", KEY, "fold"))
+    known = F.when(F.col("step") <= 0, F.col("actual"))
+    split = split.withColumn("value", F.coalesce(known, F.avg(known).over(block)))
+    train = split.where("step <= 0 and value is not null")
+    model = train.select("series", "steps").distinct()
+    predicted = sarima.fit_forecast_grid(
+        train, "series", "month_end", "value", model,
+        model.select(
+            "series", F.lit(1).alias("model_id"), F.array(*map(F.lit, order)).alias("ord"),
+            F.array(*map(F.lit, seasonal)).alias("sord"),
+        ),
+    ).select("series", "step", "prediction", "status")
+    status = predicted.groupBy("series").agg(F.first("status").alias("status"))
+    naive = train.groupBy("series", F.month("month_end").alias("month")).agg(F.max_by("value", "month_end").alias("naive"))
+    test = (
+        split.where("step > 0").withColumn("month", F.month("month_end"))
+        .join(predicted.drop("status"), ["series", "step"], "left").join(naive, ["series", "month"], "left")
+    )
+    tested = F.col("actual").isNotNull()
+    errors = test.groupBy("series", KEY, "fold").agg(
+        F.min("month_end").alias("test_start"),
+        F.count("actual").cast("int").alias("n_test"),
+        F.avg(F.abs(F.col("prediction") - F.col("actual"))).alias("mae"),
+        F.when(
+            F.count(F.when(tested & F.col("naive").isNull(), 1)) == 0, F.avg(F.abs(F.col("naive") - F.col("actual")))
+        ).alias("naive_mae"),
+    )
+    return errors.join(status, "series", "left").select(
+        KEY, "fold", "test_start", "n_test", "mae", "naive_mae", F.coalesce("status", F.lit("too_short")).alias("status")
+    )
+
+
 # Orders used for each recommended model family by the forecast job.
 FAMILY_ORDERS = {
     "SARIMA": ((1, 0, 1), (0, 1, 1, 12)),
