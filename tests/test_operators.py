@@ -169,7 +169,7 @@ def test_downsample_removes_exact_counts(spark):
 
 def test_exact_rank_matches_a_plain_sort(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5003).alias("x"), (F.col("id") % 3).alias("g"))
-    ranked = sampling.exact_rank(df, ["g"], [F.col("x")], sampling.range_bucket(df, "x", 16), "rk")
+    ranked = sampling.exact_rank(df, ["g"], [F.col("x")], "rk")
     got = {(r.g, r.x): r.rk for r in ranked.collect()}
     for g in range(3):
         xs = sorted(x for (gg, x) in got if gg == g)

@@ -1,11 +1,10 @@
 """Exact ranks, splits, folds and class rebalancing without one global window.
 
 A window ordered over a whole table (or over one of six classes) runs in a
-single task.  Here rows are first cut into buckets that are monotone in the
-ordering (value ranges, or hash prefixes); the rows per bucket are counted -
-a small table - and each row's exact rank is the count of all earlier buckets
-plus its rank inside its own bucket, which a window over (group, bucket)
-computes in parallel.
+single task.  Here Spark first range-partitions the rows by group and order, in
+as many partitions as it uses for shuffles; the rows per group and partition are
+counted - a small table - and each row's exact rank is the count of all earlier
+partitions plus its rank inside its own, which a window computes in parallel.
 """
 
 from __future__ import annotations
@@ -18,61 +17,40 @@ from pyspark.sql import functions as F
 from tidemark.sources.store import cut_lineage
 
 
-def range_bucket(df: DataFrame, col: str, buckets: int = 256) -> Column:
-    """Bucket index that never decreases as ``col`` grows (approximate quantiles)."""
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = sorted(set(v for v in df.approxQuantile(col, probs, 0.001) if v is not None))
-    if not bounds:
-        return F.lit(0)
-    arr = F.array(*[F.lit(float(b)) for b in bounds])
-    return F.size(F.filter(arr, lambda b: b < F.col(col).cast("double")))
-
-
-def hex_prefix_bucket(hex_col: Column, digits: int = 3) -> Column:
-    """Bucket of a lower-case hex digest by its first ``digits`` characters."""
-    return F.conv(F.substring(hex_col, 1, digits), 16, 10).cast("int")
-
-
 def exact_rank(
-    df: DataFrame, group: Sequence[str], order: Sequence[Column], bucket: Column,
-    name: str = "rank", count: str | None = None,
+    df: DataFrame, group: Sequence[str], order: Sequence[Column], name: str = "rank", count: str | None = None
 ) -> DataFrame:
     """1-based rank of each row by ``order`` within ``group`` (``order`` must be
-    unique within a group and ``bucket`` monotone in it).  With ``count`` set,
-    the group's row count is added too."""
+    unique within a group).  With ``count`` set, the group's row count is added too."""
     group = list(group)
-    b = df.withColumn("_bk", bucket)
-    sizes = b.groupBy(*group, "_bk").agg(F.count(F.lit(1)).alias("_sz"))
-    before = Window.partitionBy(*group).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
-    offs = sizes.withColumn("_off", F.coalesce(F.sum("_sz").over(before), F.lit(0)))
+    ranged = df.repartitionByRange(*group, *order).withColumn("_part", F.spark_partition_id())
+    ranged = cut_lineage(ranged)  # written once, so that no recomputation moves a row to another partition
+    sizes = ranged.groupBy(*group, "_part").agg(F.count(F.lit(1)).alias("_sz"))
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    added = {"_off": F.coalesce(F.sum("_sz").over(before), F.lit(0))}
     if count:
-        offs = offs.withColumn(count, F.sum("_sz").over(Window.partitionBy(*group)))
-    keep = [*group, "_bk", "_off"] + ([count] if count else [])
-    joined = b.join(F.broadcast(offs.select(*keep)), [*group, "_bk"]) if group else b.join(
-        F.broadcast(offs.select(*keep)), ["_bk"]
-    )
-    w = Window.partitionBy(*group, "_bk").orderBy(*order)
-    ranked = joined.withColumn(name, F.col("_off") + F.row_number().over(w))
-    return ranked.drop("_bk", "_off")
+        added[count] = F.sum("_sz").over(Window.partitionBy(*group))
+    keys = {c: f"_of_{c}" for c in [*group, "_part"]}
+    offsets = sizes.withColumns(added).select(*[F.col(c).alias(k) for c, k in keys.items()], *added)
+    joined = ranged.join(offsets, [F.col(c).eqNullSafe(F.col(k)) for c, k in keys.items()]).drop(*keys.values())
+    w = Window.partitionBy(*group, "_part").orderBy(*order)
+    return joined.withColumn(name, F.col("_off") + F.row_number().over(w)).drop("_part", "_off")
 
 
 def split_by_order(df: DataFrame, order: str, fraction: float = 0.7, name: str = "split") -> DataFrame:
     """First floor(n * fraction) rows by ``order`` (double arithmetic) are
     ``train``, the rest ``test``; ``order`` is unique."""
-    df = cut_lineage(df)
-    n = df.count()
-    cut = int(n * float(fraction))
-    ranked = exact_rank(df, [], [F.col(order)], range_bucket(df, order), "_rk")
+    ranked = exact_rank(df, [], [F.col(order)], "_rk", count="_n")
+    cut = F.floor(F.col("_n").cast("double") * F.lit(float(fraction)))
     return ranked.withColumn(
         name, F.when(F.col("_rk") <= cut, F.lit("train")).otherwise(F.lit("test"))
-    ).drop("_rk")
+    ).drop("_rk", "_n")
 
 
 def stratified_folds(df: DataFrame, label: str, order: str, k: int = 5, name: str = "fold") -> DataFrame:
     """Within each class, rows in ``order`` are cut into ``k`` consecutive chunks
     whose sizes differ by at most one, larger chunks first; chunk j is fold j."""
-    df = cut_lineage(df)
-    ranked = exact_rank(df, [label], [F.col(order)], range_bucket(df, order), "_rk", count="_m")
+    ranked = exact_rank(df, [label], [F.col(order)], "_rk", count="_m")
     r = F.col("_rk") - 1
     q = F.floor(F.col("_m") / k)
     rem = F.col("_m") - q * k
@@ -88,11 +66,8 @@ def downsample_classes(
     count, double arithmetic): those with the smallest MD5 of ``seed:id``.
     Rows of other classes, unknown or NULL labels all stay."""
     digest = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col(id_col).cast("string")))
-    listed = cut_lineage(df.where(F.col(label).isin(list(fractions))).withColumn("_h", digest))
-    ranked = exact_rank(
-        listed, [label], [F.col("_h"), F.col(id_col)],
-        hex_prefix_bucket(F.col("_h")), "_rk", count="_m",
-    )
+    listed = df.where(F.col(label).isin(list(fractions))).withColumn("_h", digest)
+    ranked = exact_rank(listed, [label], [F.col("_h"), F.col(id_col)], "_rk", count="_m")
     frac = F.element_at(F.create_map(*[x for k, v in fractions.items() for x in (F.lit(k), F.lit(float(v)))]), F.col(label))
     kept = ranked.where(F.col("_rk") > F.floor(F.col("_m").cast("double") * frac)).drop("_h", "_rk", "_m")
     others = df.where(~F.col(label).isin(list(fractions)) | F.col(label).isNull())

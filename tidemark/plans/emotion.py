@@ -132,10 +132,10 @@ def class_weights(spark: SparkSession, root: str) -> DataFrame:
 # ----------------------------------------------------------------------------
 
 
-def _fit_and_score(spark, root, forests=((100, 3),), max_features=5000):
+def _fit_and_score(spark, root, forests=((100, 3),), max_features=5000, with_logistic=True):
     s = split(spark, root)
     train = s.where(F.col("split") == "train")
-    model = clf.fit_models(train, max_features, forests)
+    model = clf.fit_models(train, max_features, forests, with_logistic=with_logistic)
     test = clf.apply_models(model, s.where(F.col("split") == "test"))
     return model, test
 
@@ -146,13 +146,13 @@ def _named(df: DataFrame, pred: str) -> DataFrame:
 
 def logistic_fit(spark: SparkSession, root: str) -> DataFrame:
     """Class-weighted logistic regression on 5,000-term counts; test predictions."""
-    _, test = _fit_and_score(spark, root)
+    _, test = _fit_and_score(spark, root, forests=())
     return _named(test, "lr_pred")
 
 
 def forest_fit(spark: SparkSession, root: str, trees: int = 100, depth: int = 3) -> DataFrame:
     """Random forest on 5,000-term counts; test predictions."""
-    _, test = _fit_and_score(spark, root, forests=((trees, depth),))
+    _, test = _fit_and_score(spark, root, forests=((trees, depth),), with_logistic=False)
     return _named(test, "rf0_pred")
 
 
@@ -177,7 +177,7 @@ def vote_soft(spark: SparkSession, root: str, weights=(1, 1)) -> DataFrame:
 
 def _stacking(spark, root, train: DataFrame, test: DataFrame, k: int = 5):
     """Out-of-fold base probabilities -> meta logistic model; test predictions."""
-    folded = sampling.stratified_folds(train, "emotion", "text_id", k)
+    folded = cut_lineage(sampling.stratified_folds(train, "emotion", "text_id", k))
 
     def held_out(f: int) -> DataFrame:
         model = clf.fit_models(folded.where(F.col("fold") != f))
@@ -238,7 +238,7 @@ def grid_search(
     saved with the store.
     """
     store = store or TableStore.scratch(spark, "emotion_grid")
-    folded = sampling.stratified_folds(train_rows(spark, root), "emotion", "text_id", k)
+    folded = cut_lineage(sampling.stratified_folds(train_rows(spark, root), "emotion", "text_id", k))
     candidates = list(itertools.product(VOCAB_GRID, range(len(FOREST_GRID)), ["hard", "soft"], WEIGHT_GRID))
     def score(fold: int, mf: int) -> list[tuple[int, int, float]]:
         model = clf.fit_models(folded.where(F.col("fold") != fold), mf, FOREST_GRID)
