@@ -36,13 +36,13 @@ def unescape_role(role: Column) -> Column:
 
 
 def parse(formatted: Column) -> Column:
-    """Turns of a formatted conversation: array of (role, text)."""
+    """Turns of a formatted conversation, each up to its first end mark: array of (role, text)."""
     parts = F.filter(F.split(formatted, _START_PATTERN), lambda p: p != "")
 
     def turn(part: Column) -> Column:
-        head = F.substring_index(part, "\n", 1)
-        # between the header's line break and the end mark with its line break
-        body = F.substring(part, F.length(head) + 2, F.length(part) - F.length(head) - len(END) - 2)
+        own = F.substring_index(part, END, 1)
+        head = F.substring_index(own, "\n", 1)
+        body = F.substring(own, F.length(head) + 2, F.length(own))
         return F.struct(unescape_role(head).alias("role"), unescape_text(body).alias("text"))
 
     return F.transform(parts, turn)
