@@ -32,3 +32,13 @@ def test_recall_ties_and_unusable_vectors(spark):
         assert hits >= 0.95 * 10 * len(got)
         assert set(got) == set(ids[ids % 100 == 0])
     assert nearest_neighbours(table.limit(0), asked).count() == 0
+
+
+def test_repeated_rows_take_no_places(spark):
+    rng = np.random.default_rng(9)
+    data = [(i, rng.normal(size=8).tolist()) for i in range(300)]
+    once = spark.createDataFrame(data, "vec_id long, embedding array<double>")
+    twice = once.union(once)
+    expected = sorted(nearest_neighbours(once, once.where("vec_id % 50 = 0")).collect())
+    assert len(expected) == 60
+    assert sorted(nearest_neighbours(twice, twice.where("vec_id % 50 = 0")).collect()) == expected

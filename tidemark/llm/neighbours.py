@@ -109,7 +109,9 @@ def nearest_neighbours(
 
     def clean(df: DataFrame) -> DataFrame:
         rows = df.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("v"))
-        return rows.where(F.col("id").isNotNull() & _usable(F.col("v"))).withColumn("size", F.size("v"))
+        usable = rows.where(F.col("id").isNotNull() & _usable(F.col("v")))
+        # before the search, so that copies take no places among the k nearest
+        return usable.dropDuplicates(["id", "v"]).withColumn("size", F.size("v"))
 
     indexed, asked = clean(vectors), clean(queries)
     rows = max(1, math.ceil(indexed.count() / block_rows))
