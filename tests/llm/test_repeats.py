@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from tidemark.llm import repeats
 
 
@@ -52,8 +54,21 @@ def test_equals_direct_search(spark, documents):
     rows += [(i, text) for i in range(600, 640)] + [(700, text[:90] + "?" + text[90:])]
     rows += [(None, text), (None, make(60)), (1, None), (2, ""), (3, "a" * 300), (4, "a" * 49), (5, "a" * 51), (700, text), (6, "ab" * 200)]
     docs = documents(rows).selectExpr("*", "1 as id", "2 as chunk")
-    for chunk_bytes in (1 << 22, 2000):
-        got = repeats.without_repeats(docs, chunk_bytes=chunk_bytes).collect()
+    for chunk_bytes, most_runs in ((1 << 22, repeats.MOST_RUNS), (2000, repeats.MOST_RUNS), (2000, 5), (2000, 0)):
+        got = repeats.without_repeats(docs, chunk_bytes=chunk_bytes, most_runs=most_runs).collect()
         found = sorted(((r.doc_id is None, r.doc_id or 0), bytes(r.kept), sum(s.end - s.start for s in r.removed)) for r in got)
         assert found == slow(rows)
     assert repeats.without_repeats(docs.limit(0)).count() == 0
+
+
+def test_a_passage_of_all_documents_fills_no_single_bucket():
+    rng = random.Random(12)
+    make = lambda n: bytes(rng.choice(b"abcdefgh ") for _ in range(n))
+    passage = make(60)
+    chunk = repeats.Chunk(np.arange(600), [make(40) + passage + make(40) for _ in range(600)])
+    bucket, *_ = chunk.tags(16)
+    told = {b: np.packbits(np.ones((2, (bucket == b).sum()), bool), axis=1).tobytes() for b in range(16)}
+    _, _, ids, _, _, one, common = chunk.suffixes(16, told)
+    assert common.all()
+    spread, *_ = chunk.windows(16, one, ids)
+    assert np.bincount(spread, minlength=16).max() < 1.2 * len(spread) / 16

@@ -16,6 +16,11 @@ a distributed merge sort, but only for the suffixes that can matter:
    and never compares them again.  In the merged order, equal windows are
    neighbours up to the bytes left of the anchor, and the least document of
    each is known.  The chunks get back one bit per window.
+
+An anchor that very many documents hold, such as one at the edge of a shared
+passage, would fill its bucket with suffixes that differ beyond the passage.
+The windows of such an anchor are sent one by one instead, as 128-bit hashes
+with the least document of the chunk, to buckets chosen by the window's hash.
 """
 
 from __future__ import annotations
@@ -38,6 +43,7 @@ LEFT = SPREAD - 1  # most bytes before it
 ROW = WINDOW + LEFT + 2  # suffix, reversed left side, first and last offset
 CHUNK_BYTES = 8 << 20  # of text in a chunk; there are as many buckets
 SLICE = 1 << 17  # bytes hashed at once, so that the arrays stay in the cache
+MOST_RUNS = 1 << 16  # of one anchor that a bucket merges; beyond, its windows are spread
 NO_ID = np.iinfo(np.int64).max  # documents without an id come last
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -57,6 +63,33 @@ def _hashes(data: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
+def _window_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Two hashes of each window that begins at one of ``starts``."""
+    out = np.empty((len(starts), 2), np.uint64)
+    for lo in range(0, len(starts), SLICE):
+        some = starts[lo : lo + SLICE]
+        rows = np.zeros((len(some), -(-WINDOW // 8) * 8), np.uint8)
+        rows[:, :WINDOW] = np.lib.stride_tricks.sliding_window_view(data, WINDOW)[some]
+        for i, factor in enumerate((_MIX, np.uint64(0xC2B2AE3D27D4EB4F))):
+            h = np.full(len(some), factor)
+            for word in rows.view(np.uint64).T:
+                h = (h ^ word) * factor
+                h ^= h >> np.uint64(32)
+            out[lo : lo + SLICE, i] = h * _MIX
+    return out
+
+
+def _distinct(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs of hashes in order, the least id of each, and the number of every row's pair."""
+    order = np.lexsort(hashes.T)
+    ordered = hashes[order]
+    new = np.concatenate([[True], (ordered[1:] != ordered[:-1]).any(axis=1)])[: len(order)]
+    heads = np.flatnonzero(new)
+    number = np.empty(len(order), np.int64)
+    number[order] = np.cumsum(new) - 1
+    return ordered[heads], np.minimum.reduceat(ids[order], heads) if len(heads) else ids, number
+
+
 class Chunk:
     """The documents of a chunk end to end, with the runs of windows that share an anchor."""
 
@@ -91,13 +124,14 @@ class Chunk:
         first, last = inside[new], inside[np.concatenate([new[1:] - 1, [len(inside) - 1]])]
         return first + lo, last + lo, at[first] + lo, h[at[first]]
 
-    def tags(self, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct anchors in order: (bucket, tag, in two documents here, anchor number of each run)."""
+    def tags(self, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct anchors in order: (bucket, tag, runs, in two documents here, anchor number of each run)."""
         order = np.argsort(self.hash)
         heads = np.flatnonzero(np.concatenate([[True], np.diff(self.hash[order]) != 0])[: len(order)])
         distinct, owner = self.hash[order[heads]], self.document[order]
         number = np.empty(len(order), np.int64)
-        number[order] = np.repeat(np.arange(len(heads)), np.diff(np.append(heads, len(order))))
+        size = np.diff(np.append(heads, len(order)))
+        number[order] = np.repeat(np.arange(len(heads)), size)
         again = np.zeros(0, bool)
         if len(heads):
             again = np.minimum.reduceat(owner, heads) < np.maximum.reduceat(owner, heads)
@@ -105,18 +139,23 @@ class Chunk:
         order = np.argsort(bucket, kind="stable")
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
-        return bucket[order].astype(np.int64), distinct[order].astype(np.uint32), again[order], place[number]
+        tag = distinct[order].astype(np.uint32)
+        return bucket[order].astype(np.int64), tag, size[order].astype(np.uint32), again[order], place[number]
 
     def suffixes(self, buckets: int, repeated: dict[int, bytes]) -> tuple[np.ndarray, ...]:
         """Sorted distinct suffixes with repeated anchors.
 
         Returns their bucket, rows and least document id, which runs they stand
-        for, and the number of each such run's suffix.
+        for, the number of each such run's suffix, and for each suffix one of
+        its runs and whether its anchor is a common one.
         """
-        bucket, _, again, number = self.tags(buckets)
+        bucket, _, _, again, number = self.tags(buckets)
+        common = np.zeros(len(bucket), bool)
         for b, bits in repeated.items():
             lo, hi = np.searchsorted(bucket, [b, b + 1])
-            again[lo:hi] |= np.unpackbits(np.frombuffer(bits, np.uint8))[: hi - lo].astype(bool)
+            told = np.unpackbits(np.frombuffer(bits, np.uint8).reshape(2, -1), axis=1)[:, : hi - lo].astype(bool)
+            again[lo:hi] |= told[0]
+            common[lo:hi] = told[1]
         runs = np.flatnonzero(again[number])
         anchor, first, last = self.anchor[runs], self.first[runs], self.last[runs]
         rows = np.zeros((len(runs), ROW + 2), np.uint8)  # two more bytes to fill words of eight
@@ -136,7 +175,23 @@ class Chunk:
         least = np.minimum.reduceat(ids[order], heads) if len(heads) else ids
         place = np.empty(len(order), np.int64)
         place[order] = np.cumsum(new) - 1
-        return own[heads], rows[order[heads], :ROW], least, runs, place
+        one = runs[order[heads]]
+        return own[heads], rows[order[heads], :ROW], least, runs, place, one, common[number[one]]
+
+    def windows(self, buckets: int, runs: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Distinct windows of some runs, given the least document id of each run.
+
+        Returns their bucket, hashes and least document id, and for every window
+        of the runs the run's place in ``runs``, the anchor's offset and the
+        window's number.
+        """
+        size = self.last[runs] - self.first[runs] + 1
+        run = np.repeat(np.arange(len(runs)), size)
+        start = self.first[runs][run] + np.arange(len(run)) - (np.cumsum(size) - size)[run]
+        hashes, least, number = _distinct(_window_hashes(self.data, start), ids[run])
+        # rises with the second hash, by which they are in order
+        bucket = (hashes[:, 1] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+        return bucket.astype(np.int64), hashes, least, run, self.anchor[runs][run] - start, number
 
 
 def _shared(rows: np.ndarray) -> np.ndarray:
@@ -258,6 +313,14 @@ def _merge_bucket(table: pa.Table) -> list[bytes]:
     return [part.tobytes() for part in np.split(bits, np.cumsum([len(i) for i in ids])[:-1])]
 
 
+def _merge_windows(table: pa.Table) -> list[bytes]:
+    """For the windows of each chunk, whether a smaller document of another has them."""
+    hashes = [np.frombuffer(h, np.uint64).reshape(-1, 2) for h in table["rest"].to_pylist()]
+    ids = np.concatenate([np.frombuffer(i, np.int64) for i in table["ids"].to_pylist()])
+    _, least, number = _distinct(np.concatenate(hashes), ids)
+    return [part.tobytes() for part in np.split(least[number] < ids, np.cumsum([len(h) for h in hashes])[:-1])]
+
+
 def _chunk(table: pa.Table) -> Chunk:
     table = table.sort_by([("id", "ascending"), ("text", "ascending")])
     return Chunk(table["id"].to_numpy(), table["text"].to_pylist())
@@ -278,10 +341,13 @@ BITS = pa.schema([("chunk", pa.int32()), ("bucket", pa.int32()), ("bits", pa.bin
 RUNS = pa.schema([("bucket", pa.int32()), ("chunk", pa.int32()), ("shared", pa.binary()), ("rest", pa.binary()), ("ids", pa.binary())])
 KEPT = pa.schema([("id", pa.int64()), ("n_bytes", pa.int64()), ("removed", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), ("kept", pa.binary())])
 DIGEST = pa.schema([("id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string())])
+ANSWERS = BITS.append(pa.field("step", pa.int32()))
 _BITS_DDL = "chunk int, bucket int, bits binary"
 
 
-def _cut(docs: DataFrame, key: str, text: str, chunk_bytes: int, finish, schema: str) -> DataFrame:
+def _cut(
+    docs: DataFrame, key: str, text: str, chunk_bytes: int, finish, schema: str, most_runs: int = MOST_RUNS
+) -> DataFrame:
     """Find the strings to remove; ``finish(id, text, spans)`` makes a row for each document."""
     chunks = max(1, math.ceil(total_bytes(docs, text) / chunk_bytes))
     buckets = chunks
@@ -293,33 +359,57 @@ def _cut(docs: DataFrame, key: str, text: str, chunk_bytes: int, finish, schema:
     rows = rows.repartition(chunks, "chunk")
 
     def tags(key_: tuple, table: pa.Table) -> pa.Table:
-        bucket, tag, _, _ = _chunk(table).tags(buckets)
-        return _table([(key_[0].as_py(), b, tag[lo:hi].tobytes()) for b, lo, hi in _by_bucket(bucket)], BITS)
+        bucket, tag, size, _, _ = _chunk(table).tags(buckets)
+        both = np.stack([tag, size])
+        return _table([(key_[0].as_py(), b, both[:, lo:hi].tobytes()) for b, lo, hi in _by_bucket(bucket)], BITS)
 
     def repeated(table: pa.Table) -> pa.Table:
-        found = [np.frombuffer(t, np.uint32) for t in table["bits"].to_pylist()]
-        distinct, number, count = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
-        parts = np.split((count > 1)[number], np.cumsum([len(f) for f in found])[:-1])
-        return table.set_column(2, "bits", pa.array([np.packbits(p).tobytes() for p in parts], pa.binary()))
+        found = [np.frombuffer(t, np.uint32).reshape(2, -1) for t in table["bits"].to_pylist()]
+        tag, size = np.concatenate(found, axis=1)
+        _, number, count = np.unique(tag, return_inverse=True, return_counts=True)
+        told = np.stack([count > 1, np.bincount(number, size) > most_runs])[:, number]
+        parts = np.split(told, np.cumsum([f.shape[1] for f in found])[:-1], axis=1)
+        return table.set_column(2, "bits", pa.array([np.packbits(p, axis=1).tobytes() for p in parts], pa.binary()))
 
     def runs(key_: tuple, table: pa.Table, bits: pa.Table) -> pa.Table:
         known = dict(zip(bits["bucket"].to_pylist(), bits["bits"].to_pylist(), strict=True))
-        bucket, found, ids, _, _ = _chunk(table).suffixes(buckets, known)
+        chunk, own = _chunk(table), key_[0].as_py()
+        bucket, found, ids, _, _, one, common = chunk.suffixes(buckets, known)
+        spread, hashes, least, *_ = chunk.windows(buckets, one[common], ids[common])
+        bucket, found, ids = bucket[~common], found[~common], ids[~common]
         return _table([
-            (b, key_[0].as_py(), *front_code(found[lo:hi]), ids[lo:hi].tobytes()) for b, lo, hi in _by_bucket(bucket)
+            *((b, own, *front_code(found[lo:hi]), ids[lo:hi].tobytes()) for b, lo, hi in _by_bucket(bucket)),
+            # windows have no shared prefixes
+            *((b, own, None, hashes[lo:hi].tobytes(), least[lo:hi].tobytes()) for b, lo, hi in _by_bucket(spread)),
         ], RUNS)
 
     def merged(table: pa.Table) -> pa.Table:
-        return pa.table([table["chunk"], table["bucket"], pa.array(_merge_bucket(table), pa.binary())], schema=BITS)
+        single = pa.compute.is_null(table["shared"])
+        parts = []
+        for step, merge, part in (
+            (2, _merge_bucket, table.filter(pa.compute.invert(single))), (3, _merge_windows, table.filter(single)),
+        ):
+            if part.num_rows:
+                bits = pa.array(merge(part), pa.binary())
+                steps = pa.array([step] * part.num_rows, pa.int32())
+                parts.append(pa.table([part["chunk"], part["bucket"], bits, steps], schema=ANSWERS))
+        return pa.concat_tables(parts)
 
     def cut(key_: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
-        # first and second answers: repeated anchors, and windows seen before
+        # answers of three steps: repeated anchors, windows seen before by suffix, and those sent one by one
         asked = answers.filter(pa.compute.equal(answers["step"], 1))
         known = dict(zip(asked["bucket"].to_pylist(), asked["bits"].to_pylist(), strict=True))
-        told = answers.filter(pa.compute.equal(answers["step"], 2)).sort_by("bucket")["bits"].to_pylist()
+        told, single = (
+            b"".join(answers.filter(pa.compute.equal(answers["step"], step)).sort_by("bucket")["bits"].to_pylist())
+            for step in (2, 3)
+        )
         chunk = _chunk(table)
-        _, _, least, run, place = chunk.suffixes(buckets, known)
-        bits = np.frombuffer(b"".join(told), np.uint32)
+        _, _, least, run, place, one, common = chunk.suffixes(buckets, known)
+        bits = np.zeros(len(least), np.uint32)
+        bits[~common] = np.frombuffer(told, np.uint32)
+        _, _, first, suffix, offset, number = chunk.windows(buckets, one[common], least[common])
+        seen = np.frombuffer(single, bool)[number] | (first[number] < least[common][suffix])
+        bits[common] = np.bincount(suffix, seen * 2.0**offset, common.sum()).astype(np.uint32)
         # a later document of the chunk loses all windows of a suffix that an earlier one has
         anchor = chunk.anchor[run]
         later = chunk.ids[chunk.document[run]] > least[place]
@@ -344,12 +434,14 @@ def _cut(docs: DataFrame, key: str, text: str, chunk_bytes: int, finish, schema:
     sent = texts.cogroup(asked.groupBy("chunk")).applyInArrow(
         runs, "bucket int, chunk int, shared binary, rest binary, ids binary"
     )
-    told = sent.groupBy("bucket").applyInArrow(merged, _BITS_DDL)
-    answers = asked.withColumn("step", F.lit(1)).union(told.withColumn("step", F.lit(2)))
+    told = sent.groupBy("bucket").applyInArrow(merged, _BITS_DDL + ", step int")
+    answers = asked.withColumn("step", F.lit(1)).union(told)
     return texts.cogroup(answers.groupBy("chunk")).applyInArrow(cut, schema)
 
 
-def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def without_repeats(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", chunk_bytes: int = CHUNK_BYTES, most_runs: int = MOST_RUNS
+) -> DataFrame:
     """(key, n_bytes, removed, kept): each text's removed byte spans and remaining bytes.
 
     Null texts are empty.  Documents without an id come after all others;
@@ -360,7 +452,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", ch
         return id_, size, [{"start": a, "end": b} for a, b in spans], kept
 
     ddl = "id long, n_bytes long, removed array<struct<start bigint, end bigint>>, kept binary"
-    return _cut(docs, key, text, chunk_bytes, finish, ddl).withColumnRenamed("id", key)
+    return _cut(docs, key, text, chunk_bytes, finish, ddl, most_runs).withColumnRenamed("id", key)
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:
