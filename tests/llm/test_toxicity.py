@@ -35,3 +35,20 @@ def test_toxic_texts_go_and_others_stay(spark, documents):
     expected = sorted(-1 if i is None else i for i, text in rows if "vileword" not in (text or ""))
     assert sorted(-1 if r.doc_id is None else r.doc_id for r in kept.collect()) == expected
     assert tx.without_toxic(docs.limit(0), labels).count() == 0
+
+
+def test_every_text_stays_unless_both_labels_have_examples(spark, documents):
+    docs = documents([(i, f"some words {i}") for i in range(40)] + [(None, "more words"), (50, None)])
+    held_out = [r.doc_id for r in docs.where(tx.held_out("doc_id")).select("doc_id").collect()]
+    assert held_out
+    every = range(40)
+    for labels in (
+        [],
+        [(i, None) for i in every],
+        [(i, i % 2) for i in held_out],
+        [(i, 1) for i in every],
+        [(i, 0) for i in every],
+        [(i, int(i > 5)) for i in every],  # no word goes with either label
+    ):
+        table = spark.createDataFrame(labels, "doc_id long, toxic int")
+        assert tx.without_toxic(docs, table).count() == 42

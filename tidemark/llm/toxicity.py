@@ -221,7 +221,11 @@ def toxicity_scorer(
     empty texts score like examples without a telling word; without any
     example every text scores 0.5.
     """
-    context = docs.sparkSession.sparkContext
+    return _scorer(docs, text, neighbours, *_telling_features(labelled, max_examples))
+
+
+def _telling_features(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> tuple[DataFrame, int, int, list[str]]:
+    """The examples used, how many are positive and negative, and the features that tell them apart."""
     labelled = labelled.where("label in (0, 1)").select("id", "text", F.col("label").cast("int").alias("label"))
     size = labelled.count()
     if size > max_examples:
@@ -236,10 +240,17 @@ def toxicity_scorer(
         .withColumn("association", _association(positive, negative)).where(telling)
         .sort(F.desc("association"), "feature").limit(MAX_FEATURES).collect()
     ]
+    return labelled, positive, negative, chosen
+
+
+def _scorer(
+    docs: DataFrame, text: str, neighbours: int, labelled: DataFrame, positive: int, negative: int, chosen: list[str]
+):
+    """A function from a text column to (score, evidence)."""
     frequency, n = _document_frequency(docs, text, chosen)
     weight = np.log((n + 1) / (frequency + 1)) + 1
     rows = _example_counts(labelled, chosen) if chosen else [(None, y, {}) for y in [1] * positive + [0] * negative]
-    shared = context.broadcast((chosen, weight, rows, neighbours))
+    shared = docs.sparkSession.sparkContext.broadcast((chosen, weight, rows, neighbours))
     ready: list[Examples] = []
 
     def score(texts: pa.Array) -> pa.Array:
@@ -286,8 +297,15 @@ def held_out(key: str):
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that score below 0.5; columns as given."""
-    score = toxicity_scorer(docs, _labelled(docs, labels))
+    """The documents that score below 0.5; columns as given.
+
+    Every document stays when nothing tells toxic texts from others: without
+    examples of both labels, or without a feature that goes with one of them.
+    """
+    learned = _telling_features(_labelled(docs, labels))
+    if not learned[-1]:
+        return docs
+    score = _scorer(docs, "text", NEIGHBOURS, *learned)
     return docs.where(score(F.col("text")).getField("score") < 0.5)
 
 
