@@ -43,9 +43,11 @@ def test_leaks_of_odd_rows(spark, documents):
     clash = docs.selectExpr("*", "1 as item_id", "2 as found")
     items = spark.createDataFrame([(7, item), (8, None), (9, "too short"), (None, item)], "item_id long, text string")
     for block_words in (1_000_000, 20):
-        got = sorted((r.doc_id, r.item_id) for r in dc.leaked_passages(clash, items, block_words=block_words).collect())
-        assert got == [(1, 7), (1, 7), (2, 7), (6, 7)]
+        got = sorted((r.doc_id, r.item_id or 0) for r in dc.leaked_passages(clash, items, block_words=block_words).collect())
+        assert got == [(i, item_id) for i in (1, 2, 6) for item_id in ([0, 0, 7, 7] if i == 1 else [0, 7])]
     kept = dc.without_leaks(clash, items)
     assert kept.columns == clash.columns
     assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 5]
     assert dc.without_leaks(docs, items.limit(0)).count() == 7
+    unnamed = items.where("item_id is null")
+    assert sorted(r.doc_id for r in dc.without_leaks(clash, unnamed).collect()) == [3, 4, 5]

@@ -115,7 +115,7 @@ def tile(item: np.ndarray, text: np.ndarray, least: int = MIN_WORDS) -> list[tup
 class Passages:
     """A block of benchmark items, ready to be looked for in texts."""
 
-    def __init__(self, items: list[tuple[int, str]], least: int = MIN_WORDS, coverage: float = COVERAGE):
+    def __init__(self, items: list[tuple[int | None, str]], least: int = MIN_WORDS, coverage: float = COVERAGE):
         self.least, self.coverage = least, coverage
         self.vocabulary: dict[str, int] = {}
         self.keys, self.starts, ids = [], [0], []
@@ -181,13 +181,13 @@ class Passages:
         return out
 
 
-def _blocks(items: DataFrame, key: str, text: str, block_words: int) -> Iterator[list[tuple[int, str]]]:
+def _blocks(items: DataFrame, key: str, text: str, block_words: int) -> Iterator[list[tuple[int | None, str]]]:
     """The benchmark in blocks of a bounded number of words."""
-    rows = items.select(F.col(key).alias("key"), F.col(text).alias("text")).where("key is not null and text is not null")
+    rows = items.select(F.col(key).alias("key"), F.col(text).alias("text")).where("text is not null")
     total = rows.agg(F.sum(word_count(F.col("text")))).first()[0] or 0
     blocks = max(1, math.ceil(total / block_words))
     for block in range(blocks):
-        part = rows if blocks == 1 else rows.where(F.pmod(F.xxhash64("key"), F.lit(blocks)) == block)
+        part = rows if blocks == 1 else rows.where(F.pmod(F.xxhash64("key", "text"), F.lit(blocks)) == block)
         yield [(r.key, r.text) for r in part.sort("key", "text").collect()]
 
 
@@ -198,7 +198,7 @@ def passage_finders(
     """Functions from a text column to array<struct<item_id, coverage, tiles>>, one per benchmark block."""
     context = items.sparkSession.sparkContext
 
-    def finder(rows: list[tuple[int, str]]):
+    def finder(rows: list[tuple[int | None, str]]):
         shared = context.broadcast(rows)
         ready: list[Passages] = []
 
@@ -221,7 +221,7 @@ def leaked_passages(docs: DataFrame, items: DataFrame, key: str = "doc_id", text
     ``coverage`` is the share of the item's words found in tiles.  Null and
     empty texts hold nothing; items of fewer than ``least`` words are too short
     to be told from chance and are never reported.  Repeated items are reported
-    each time.
+    each time, and those without an id with a null ``item_id``.
     """
     parts = [
         docs.select(key, F.explode(find(F.col(text))).alias("found")).select(key, "found.*")
