@@ -113,8 +113,9 @@ def near_pairs(tree: Box, counts: np.ndarray, points: np.ndarray, asked_points:
 
 
 def _cells(words: DataFrame, rows: int) -> dict[int, Box]:
-    """The upper part of the tree, by word length, fitted on a sample of ``SAMPLE`` words."""
-    sample = [r[0] for r in words.orderBy(F.xxhash64("word"), "word").limit(SAMPLE).select("word").collect()]
+    """The upper part of the tree, by word length, fitted on about ``SAMPLE`` words at most."""
+    one_in = rows // SAMPLE + 1
+    sample = [r[0] for r in words.where(F.pmod(F.xxhash64("word"), F.lit(one_in)) == 0).select("word").collect()]
     by_length = pd.Series(sample, dtype=object).groupby([len(w) for w in sample])
     most = CELL * len(sample) / max(rows, 1)
     cells = {}
