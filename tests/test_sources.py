@@ -9,7 +9,9 @@ import tempfile
 
 from pyspark.sql import types as T
 
+from tidemark.plans import weather
 from tidemark.sources.json_tree import scan_json_tree, scan_latest_partition
+from tidemark.sources.store import TableStore
 from tidemark.sources.tables import scan_csv
 
 SCHEMA = T.StructType([T.StructField("dt", T.LongType()), T.StructField("temp", T.DoubleType())])
@@ -46,6 +48,37 @@ def test_scan_latest_partition_per_entity(spark):
     assert sorted((r.entity, r.dt) for r in rows) == [("alpha", 2), ("alpha", 3), ("beta", 4)]
 
 
+def test_malformed_and_incomplete_documents(spark):
+    root = _tree()
+    _land(root, "city=beta", "batch=007", "f.json", {"temp": 6.5, "other": [1]})
+    with open(os.path.join(root, "beta", "20250102", "cut.json"), "w") as fh:
+        fh.write('{"dt": 9, "te')  # made up: a document cut short
+    rows = scan_json_tree(spark, root, SCHEMA, malformed="bad").collect()
+    assert [(r.entity, r.batch_folder, r.bad, r.source_file[-8:]) for r in rows if r.bad] == [
+        ("beta", "20250102", '{"dt": 9, "te', "cut.json")]
+    assert [(r.dt, r.temp) for r in rows if (r.entity, r.batch_folder) == ("beta", "007")] == [(None, 6.5)]
+    assert len(rows) == 7
+
+
+def test_landed_snapshots_keep_bad_documents_apart(spark):
+    root = tempfile.mkdtemp(prefix="snapshots-")
+    # made-up payloads: complete, nearly empty, with values out of range, and cut short
+    _land(root, "Alpha", "20250101", "a.json", {"dt": 3600, "main": {"temp": 1.5, "pressure": 1000}, "weather": [{"id": 1}, {}]})
+    _land(root, "Alpha", "20250101", "b.json", {})
+    _land(root, "beta", "20250102", "c.json", {"dt": 10**17, "visibility": 2**40, "wind": {"speed": 1e300, "deg": None}})
+    with open(os.path.join(root, "beta", "20250102", "d.json"), "w") as fh:
+        fh.write('{"dt": 5, "main": {"temp"')
+    store = TableStore.scratch(spark, "landed")
+    got = {(r.city, r.malformed, r.conditions): r for r in weather.landed_snapshots(spark, root, store).collect()}
+    assert set(got) == {("Alpha", False, 2), ("Alpha", False, 0), ("beta", False, 0), ("beta", True, None)}
+    full = got["Alpha", False, 2]
+    assert (full.batch, full.dt.timestamp(), full.main_temp, full.main_pressure, full.rain_1h) == ("20250101", 3600, 1.5, 1000, None)
+    for key in (("Alpha", False, 0), ("beta", False, 0), ("beta", True, None)):
+        assert set(got[key][3:-1]) == {None}
+    bad = store.read("malformed_snapshots").collect()
+    assert [(r.city, r.batch, r.malformed_text[:8]) for r in bad] == [("beta", "20250102", '{"dt": 5')]
+
+
 def test_csv_values_survive(spark):
     # made-up texts with everything that CSV readers tend to change
     texts = ['a, "b"', "back\\slash\\", 'ends in quote"', "line\nbreak\r\nand more", " outer blanks\t", "", "Élan", "\\\"", "#x"]

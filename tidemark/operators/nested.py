@@ -120,16 +120,21 @@ def explode_aligned(
 
 def conform_schema(df: DataFrame, schema: T.StructType | Iterable[tuple[str, str]]) -> DataFrame:
     """Select exactly ``schema``: present columns are ``try_cast`` to their type,
-    absent ones become typed NULLs, so a batch without ``rain`` still loads."""
+    absent ones become typed NULLs, so a batch without ``rain`` still loads.  A value
+    outside its type's range is NULL, also a double too large for a float."""
     pairs = (
         [(f.name, f.dataType) for f in schema.fields]
         if isinstance(schema, T.StructType)
         else list(schema)
     )
-    present = set(df.columns)
-    return df.select(
-        *[
-            (F.col(q(n)).try_cast(t) if n in present else F.lit(None).cast(t)).alias(n)
-            for n, t in pairs
-        ]
-    )
+    present = dict(df.dtypes)
+
+    def conformed(name, kind):
+        if name not in present:
+            return F.lit(None).cast(kind)
+        value = F.col(q(name)).try_cast(kind)
+        if present[name] == "double" and kind in ("float", T.FloatType()):
+            return F.when((F.abs(value) < float("inf")) | (F.abs(F.col(q(name))) == float("inf")) | F.isnan(value), value)
+        return value
+
+    return df.select(*[conformed(n, t).alias(n) for n, t in pairs])

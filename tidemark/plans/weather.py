@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions.scalars import (
     date_key,
@@ -24,7 +25,7 @@ from tidemark.functions.scalars import (
     kelvin_to_celsius,
     timestamp_to_epoch,
 )
-from tidemark.operators.nested import explode_aligned, flatten, unnest_records
+from tidemark.operators.nested import conform_schema, explode_aligned, flatten, unnest_records
 from tidemark.operators.relational import (
     date_dimension,
     enrich_attributes,
@@ -33,6 +34,8 @@ from tidemark.operators.relational import (
     profile_columns,
     value_counts,
 )
+from tidemark.sources.json_tree import scan_json_tree
+from tidemark.sources.schemas import HISTORY, SNAPSHOT_DOCUMENT, SNAPSHOTS
 from tidemark.sources.store import TableStore, cut_lineage
 from tidemark.sources.tables import load
 
@@ -57,6 +60,13 @@ CURRENT_COLUMNS = [
     ("timezone", "int"), ("id", "int"), ("cod", "int"),
 ]
 
+# Columns of loaded current-weather documents: those above that every document has once.
+DOCUMENT_COLUMNS = [
+    ("city", "string"), ("batch", "string"), ("malformed", "boolean"),
+    *[(c, t) for c, t in CURRENT_COLUMNS if c not in ("city", "city_id") and not c.startswith("weather_")],
+    ("conditions", "int"),
+]
+
 # Flat columns of the backfill feed, in order, with their loaded types.
 HISTORY_COLUMNS = [
     ("city", "string"), ("city_id", "bigint"), ("dt", "timestamp"),
@@ -308,7 +318,7 @@ def current_refresh(
     """
     store = store or TableStore.scratch(spark, "weather_current")
     cities = load(spark, root, "cities")
-    rows = current_rows(latest_batches(load(spark, root, "weather_snapshots")), cities)
+    rows = current_rows(latest_batches(load(spark, root, "weather_snapshots", SNAPSHOTS)), cities)
     rows = cut_lineage(rows)
     store.overwrite("dim_city", dim_city_rows(rows))
     load_dim_weather(store, rows)
@@ -317,6 +327,47 @@ def current_refresh(
     return store.read("weather_wide").select(*[c for c, _ in CURRENT_COLUMNS])
 
 
+def _utc_seconds(c):
+    """Epoch seconds as a timestamp; NULL outside the years 1 to 9999."""
+    return F.when(F.col(c).between(-62135596800, 253402300799), epoch_to_timestamp(c))
+
+
+def landed_snapshots(
+    spark: SparkSession, landing: str, store: TableStore | None = None, files: str = "*.json", lines: bool = False
+) -> DataFrame:
+    """Load landed current-weather documents with their declared schema.
+
+    Returns a row per document, with flat, typed columns and the number of its weather
+    conditions.  A field that a document lacks is NULL, and so is a value outside its
+    column's range.  A document that does not parse has ``malformed`` set and no values;
+    it is kept in the table ``malformed_snapshots`` with its folders, file and text.
+    """
+    store = store or TableStore.scratch(spark, "weather_documents")
+    schema = T.StructType.fromDDL(SNAPSHOT_DOCUMENT)
+    # written once, as the loaded rows and the malformed documents both come from it
+    docs = cut_lineage(scan_json_tree(spark, landing, schema, files, lines, malformed="malformed_text"))
+    store.overwrite(
+        "malformed_snapshots",
+        docs.where("malformed_text IS NOT NULL").select(
+            F.col("entity").alias("city"), F.col("batch_folder").alias("batch"), "source_file", "malformed_text"
+        ),
+    )
+    usable = F.col("malformed_text").isNull()
+    flat = {
+        f"{f.name}_{g.name}": F.col(f"`{f.name}`.`{g.name}`")
+        for f in schema if isinstance(f.dataType, T.StructType) for g in f.dataType
+    } | {c: F.col(c) for c in ("visibility", "timezone", "id", "cod")}
+    flat |= {
+        "dt": _utc_seconds("dt"), "sys_sunrise": _utc_seconds("sys.sunrise"), "sys_sunset": _utc_seconds("sys.sunset"),
+        "conditions": F.coalesce(F.size("weather"), F.lit(0)),
+    }
+    rows = docs.select(
+        F.col("entity").alias("city"), F.col("batch_folder").alias("batch"), (~usable).alias("malformed"),
+        *[F.when(usable, value).alias(name) for name, value in flat.items()],
+    )
+    return conform_schema(rows, DOCUMENT_COLUMNS)
+
+
 def history_backfill(
     spark: SparkSession, root: str, store: TableStore | None = None
 ) -> DataFrame:
@@ -329,7 +380,7 @@ def history_backfill(
     """
     store = store or TableStore.scratch(spark, "weather_history")
     cities = load(spark, root, "cities")
-    rows = cut_lineage(history_rows(load(spark, root, "weather_history"), cities))
+    rows = cut_lineage(history_rows(load(spark, root, "weather_history", HISTORY), cities))
     load_dim_weather(store, rows)
     store.append("weather_wide", rows.select(*[c for c, _ in HISTORY_COLUMNS]), evolve=True)
     first = cut_lineage(first_per_key(rows, ["city", "dt"], history_load_order()))
@@ -344,10 +395,10 @@ def final_fact(spark: SparkSession, root: str, fact: str, store: TableStore | No
     """
     store = store or TableStore.scratch(spark, f"weather_{fact}")
     cities = load(spark, root, "cities")
-    hist = history_rows(load(spark, root, "weather_history"), cities)
+    hist = history_rows(load(spark, root, "weather_history", HISTORY), cities)
     store.merge_insert_only(fact, fact_source(hist, history_load_order(), fact), FACT_KEYS, MONTH)
     # identical copies of a file give identical candidates, so no file dedup is needed
-    cur = current_rows(load(spark, root, "weather_snapshots"), cities)
+    cur = current_rows(load(spark, root, "weather_snapshots", SNAPSHOTS), cities)
     store.merge_insert_only(fact, fact_source(cur, current_load_order(cur), fact), FACT_KEYS, MONTH)
     return store.read(fact)
 
@@ -366,7 +417,7 @@ def dim_city(spark: SparkSession, root: str, store: TableStore | None = None) ->
     """City dimension over all snapshots: known cities with feed coordinates."""
     store = store or TableStore.scratch(spark, "weather_dim_city")
     cities = load(spark, root, "cities")
-    snaps = load(spark, root, "weather_snapshots").select("file_path", "city", "coord")
+    snaps = load(spark, root, "weather_snapshots", SNAPSHOTS).select("file_path", "city", "coord")
     rows = lookup_key(snaps, cities, "city", "city_id").select(
         "city_id", "city", "file_path",
         F.col("coord.lat").cast("float").alias("coord_lat"),
@@ -378,8 +429,8 @@ def dim_city(spark: SparkSession, root: str, store: TableStore | None = None) ->
 def dim_conditions(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Every distinct condition triple of either feed, merged insert-only."""
     store = store or TableStore.scratch(spark, "weather_dim_weather")
-    snap = load(spark, root, "weather_snapshots").select(F.explode("weather").alias("w"))
-    hist = load(spark, root, "weather_history").select(
+    snap = load(spark, root, "weather_snapshots", SNAPSHOTS).select(F.explode("weather").alias("w"))
+    hist = load(spark, root, "weather_history", HISTORY).select(
         F.explode("list.weather").alias("ws")
     ).select(F.explode("ws").alias("w"))
     triples = snap.unionByName(hist).select(
@@ -400,7 +451,7 @@ def dim_conditions(spark: SparkSession, root: str, store: TableStore | None = No
 
 def flatten_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Every snapshot payload flattened, one row per condition, raw types kept."""
-    return flatten(load(spark, root, "weather_snapshots"))
+    return flatten(load(spark, root, "weather_snapshots", SNAPSHOTS))
 
 
 def profile_snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -410,19 +461,19 @@ def profile_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 def city_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Every snapshot row with its city id (-1 when the name is not exactly known)."""
-    snaps = load(spark, root, "weather_snapshots").select("file_path", "city")
+    snaps = load(spark, root, "weather_snapshots", SNAPSHOTS).select("file_path", "city")
     return lookup_key(snaps, load(spark, root, "cities"), "city", "city_id")
 
 
 def city_enrich(spark: SparkSession, root: str) -> DataFrame:
     """Every backfill file with its city's coordinates (-1 when unknown)."""
-    hist = load(spark, root, "weather_history").select("file_path", "city")
+    hist = load(spark, root, "weather_history", HISTORY).select("file_path", "city")
     return enrich_attributes(hist, load(spark, root, "cities"), "city", {"lat": -1.0, "lon": -1.0})
 
 
 def temperature_celsius(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot temperatures with readings above 100 taken as kelvin."""
-    snaps = load(spark, root, "weather_snapshots")
+    snaps = load(spark, root, "weather_snapshots", SNAPSHOTS)
     return snaps.select(
         "file_path", "dt",
         *[kelvin_to_celsius(F.col(f"main.{c}")).cast("double").alias(c)
@@ -432,7 +483,7 @@ def temperature_celsius(spark: SparkSession, root: str) -> DataFrame:
 
 def time_fields(spark: SparkSession, root: str) -> DataFrame:
     """Observation and sun times as UTC timestamps, ISO text, epoch and date key."""
-    snaps = load(spark, root, "weather_snapshots")
+    snaps = load(spark, root, "weather_snapshots", SNAPSHOTS)
     return snaps.select(
         "file_path",
         epoch_to_timestamp("dt").alias("dt_ts"),
@@ -446,14 +497,14 @@ def time_fields(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_batch_files(spark: SparkSession, root: str) -> DataFrame:
     """Files of each city folder's newest batch, as the current refresh reads them."""
-    return latest_batches(load(spark, root, "weather_snapshots")).select(
+    return latest_batches(load(spark, root, "weather_snapshots", SNAPSHOTS)).select(
         "city", "batch", "file_path", "landed_at", "dt"
     )
 
 
 def unnest_history(spark: SparkSession, root: str) -> DataFrame:
     """One row per backfill reading and condition, conditions aligned."""
-    rows = history_conditions(history_readings(load(spark, root, "weather_history")))
+    rows = history_conditions(history_readings(load(spark, root, "weather_history", HISTORY)))
     return rows.select(
         "file_path", "city", F.col("payload_city_id").alias("city_id"), "pos", "cond",
         epoch_to_timestamp("dt_epoch").alias("dt"),
@@ -464,7 +515,7 @@ def unnest_history(spark: SparkSession, root: str) -> DataFrame:
 
 def condition_counts(spark: SparkSession, root: str) -> DataFrame:
     """Occurrences of each main weather group over all backfill readings."""
-    hist = load(spark, root, "weather_history").select(F.explode("list.weather").alias("ws"))
+    hist = load(spark, root, "weather_history", HISTORY).select(F.explode("list.weather").alias("ws"))
     mains = hist.select(F.explode("ws.main").alias("weather_main"))
     return value_counts(mains, "weather_main")
 
@@ -477,8 +528,8 @@ def append_feeds(spark: SparkSession, root: str, store: TableStore) -> DataFrame
     before hold NULL there.
     """
     cities = load(spark, root, "cities")
-    cur = current_rows(snapshot_files(load(spark, root, "weather_snapshots")), cities)
-    hist = history_rows(load(spark, root, "weather_history"), cities)
+    cur = current_rows(snapshot_files(load(spark, root, "weather_snapshots", SNAPSHOTS)), cities)
+    hist = history_rows(load(spark, root, "weather_history", HISTORY), cities)
     for source, rows, columns in (("history", hist, HISTORY_COLUMNS), ("current", cur, CURRENT_COLUMNS)):
         tagged = rows.select(F.lit(source).alias("source"), *[c for c, _ in columns])
         store.append("weather_wide", tagged, evolve=True)
@@ -509,8 +560,8 @@ def star_build(spark: SparkSession, root: str, store: TableStore | None = None)
     store = store or TableStore.scratch(spark, "weather_gold")
     cities = load(spark, root, "cities")
     cols = ["city_id", "dt", "weather_id", *TEMPERATURES]
-    cur = current_rows(snapshot_files(load(spark, root, "weather_snapshots")), cities).select(*cols)
-    hist = history_rows(load(spark, root, "weather_history"), cities).select(*cols)
+    cur = current_rows(snapshot_files(load(spark, root, "weather_snapshots", SNAPSHOTS)), cities).select(*cols)
+    hist = history_rows(load(spark, root, "weather_history", HISTORY), cities).select(*cols)
     wide = cur.unionByName(hist).withColumn("date", epoch_to_utc_date(F.unix_seconds("dt")))
     calendar = store.overwrite("dim_date", date_dimension(spark, CALENDAR_START, CALENDAR_END))
     city_keys = cities.select("city_id")
@@ -554,7 +605,7 @@ def backfill_gaps(spark: SparkSession, root: str) -> DataFrame:
     city's covered hours are reduced to distinct ones before they are ordered, so
     a city's share of the window never exceeds the hours of the span.
     """
-    history = load(spark, root, "weather_history")
+    history = load(spark, root, "weather_history", HISTORY)
     start = F.unix_date(window_start()) * 24
     first, last = history.agg(F.min(start), F.max(start)).first()
     cities = load(spark, root, "cities").select("city").where("city is not null").distinct()
@@ -577,6 +628,16 @@ def backfill_gaps(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def dim_date(spark: SparkSession, root: str, start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:
+    """The calendar dimension of the gold fact: each day from ``start`` to ``end`` with
+    the number of readings that both feeds have for it."""
+    current = snapshot_files(load(spark, root, "weather_snapshots", SNAPSHOTS).select("file_path", "dt")).select("dt")
+    past = load(spark, root, "weather_history", HISTORY).select(F.explode("list.dt").alias("dt"))
+    per_day = current.unionAll(past).groupBy(epoch_to_utc_date("dt").alias("date")).agg(F.count("dt").alias("readings"))
+    days = date_dimension(spark, start, end).join(per_day, "date", "left")
+    return days.withColumn("readings", F.coalesce("readings", F.lit(0)))
+
+
 # ----------------------------------------------------------------------------
 # Reference SQL (DuckDB, input tables registered as views by name)
 # ----------------------------------------------------------------------------
@@ -872,3 +933,13 @@ SELECT city, city_id, dt, coord_lon, coord_lat, weather_id, weather_main, weathe
        wind_speed, wind_deg, NULL, clouds_all, NULL, NULL, NULL, NULL, NULL, NULL
 FROM h
 """
+
+DIM_DATE_SQL = """
+WITH r AS (SELECT DISTINCT file_path, dt FROM weather_snapshots),
+a AS (SELECT dt FROM r UNION ALL SELECT unnest(list).dt FROM weather_history),
+n AS (SELECT CAST(make_timestamp(dt * 1000000) AS DATE) AS date, count(*) AS readings FROM a GROUP BY 1),
+d AS (SELECT CAST(unnest(generate_series(DATE '2024-07-24', DATE '2030-12-31', INTERVAL 1 DAY)) AS DATE) AS date)
+SELECT date, CAST(year(date) AS INTEGER), CAST(month(date) AS INTEGER), CAST(day(date) AS INTEGER),
+       left(dayname(date), 3), coalesce(readings, 0)
+FROM d LEFT JOIN n USING (date)
+"""

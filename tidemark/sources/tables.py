@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def load(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` from the folder ``root``.
+def load(spark: SparkSession, root: str, name: str, schema: str | None = None) -> DataFrame:
+    """Read table ``name`` from the folder ``root``, with its declared ``schema`` if given:
+    columns and nested fields that the files lack are then NULL, others are not read.
 
     Timestamps stored without a zone are read as UTC instants, so that
     ``timestamp`` columns compare and format the same on every machine.
     """
-    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    reader = spark.read.schema(schema) if schema else spark.read
+    df = reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
     ntz = [f.name for f in df.schema.fields if isinstance(f.dataType, T.TimestampNTZType)]
     if not ntz:
         return df
