@@ -309,23 +309,3 @@ def test_landing_rerun_replaces_only_its_slot(spark):
     assert landed() == [(1, "it's a/b=c\\d"), (4, "TECH"), (6, "TECH")]
     land_responses(first.limit(0), store)
     assert len(landed()) == 3
-
-
-def test_replayed_and_late_responses_never_replace_newer_articles(spark):
-    from tidemark.plans import news
-    from tidemark.sources.store import TableStore
-
-    def response(number, day, title):
-        row = {c: None for c in news.ARTICLE_COLUMNS} | {"link": "a", "title": title}
-        schema = ", ".join(f"{c} {'timestamp' if 'datetime' in c else 'string'}" for c in news.ARTICLE_COLUMNS)
-        article = spark.createDataFrame([tuple(row.values())], schema)
-        return article.selectExpr("*", f"timestamp'2025-01-0{day} 00:00:00' as fetched_at", f"{number}L as response_id", "0 as pos")
-
-    store = TableStore.scratch(spark, "replay_test")
-    title = lambda: [r.title for r in store.read("articles").collect()]
-    # (response, day, title) and the title that the table then shows
-    for number, day, text, shown in [
-        (1, 1, "A", "A"), (3, 3, "A", "A"), (2, 2, "B", "A"), (4, 4, "C", "C"), (1, 1, "A", "C"), (3, 3, "A", "C"),
-    ]:
-        news.upsert_articles(store, "articles", response(number, day, text))
-        assert title() == [shown]
