@@ -89,3 +89,16 @@ def test_csv_values_survive(spark):
         out.writerow(["id", "text"])
         out.writerows(rows)
     assert sorted(tuple(r) for r in scan_csv(spark, path, "id bigint, text string").collect()) == rows
+
+
+def test_number_exports_are_read_by_many_tasks(spark):
+    path = tempfile.mkdtemp(prefix="csv-")
+    spark.range(200_000).selectExpr("id", "id / 7 as share").coalesce(1).write.csv(f"{path}/scores.csv", header=True, quoteAll=True)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500k")
+    try:
+        read = scan_csv(spark, f"{path}/scores.csv", "id bigint, share double", split=True)
+        assert read.rdd.getNumPartitions() > 4
+        assert read.selectExpr("count(*)", "sum(id)", "max(share)").first()[:] == (200_000, 19_999_900_000, 199_999 / 7)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

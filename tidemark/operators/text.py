@@ -3,6 +3,8 @@
 A lexicon is a table with one row per lower-case token.  Whatever its size,
 each distinct text is split into words once, the words are joined to the
 lexicon and gathered back in order, and the result is joined to the rows.
+A word carries a 128-bit digest of its text instead of the text, so what a word
+costs does not depend on how long its text is.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.text import tokenize, word_tokens
+from tidemark.functions.text import split_words, tokenize, word_tokens
 
 
 def remove_stopwords(df: DataFrame, text: str, lexicon: DataFrame, name: str | None = None) -> DataFrame:
@@ -19,36 +21,48 @@ def remove_stopwords(df: DataFrame, text: str, lexicon: DataFrame, name: str | N
     Case of the other words is kept; punctuation attached to a word makes it a
     different word (``the,`` stays).  NULL text stays NULL.
     """
+    return _regroup(df, text, name or text, lambda words: _without_stops(words, lexicon))
+
+
+def _digest(text: str) -> Column:
+    return F.unhex(F.md5(F.col(text)))
+
+
+def _words(df: DataFrame, text: str, split) -> DataFrame:
+    """(_d, _p, _tok): the words of each distinct text, with its digest and their place."""
+    texts = df.select(_digest(text).alias("_d"), F.col(text).alias("_t")).where(F.col("_t").isNotNull()).distinct()
+    return texts.select("_d", F.posexplode(split("_t")).alias("_p", "_tok"))
+
+
+def _without_stops(words: DataFrame, lexicon: DataFrame) -> DataFrame:
     stops = lexicon.where(F.col("stop")).select(F.col("token").alias("_w")).distinct()
-    return _regroup(
-        df, text, name or text,
-        lambda words: words.join(stops, F.lower("_tok") == F.col("_w"), "left_anti"),
-        split=lambda c: F.filter(F.split(c, r"\s+", -1), lambda w: w != ""),
-    )
+    return words.join(stops, F.lower("_tok") == F.col("_w"), "left_anti")
 
 
-def _regroup(df, text, name, transform, split):
-    """Split each distinct text, change its words by ``transform`` and join them again."""
-    texts = df.select(F.col(text).alias("_t")).where(F.col("_t").isNotNull()).distinct()
-    words = texts.select("_t", F.posexplode(split(F.col("_t"))).alias("_p", "_tok"))
-    gathered = transform(words).groupBy("_t").agg(
+def _regroup(df: DataFrame, text: str, name: str, transform) -> DataFrame:
+    """Change the white-space separated words of each distinct text by ``transform`` and join them again."""
+    gathered = transform(_words(df, text, split_words)).groupBy("_d").agg(
         F.array_sort(F.collect_list(F.struct("_p", "_tok"))).alias("_a")
     )
     joined = F.array_join(F.transform("_a", lambda s: s["_tok"]), " ")
     value = F.when(F.col(text).isNotNull(), F.coalesce(joined, F.lit("")))
-    return df.join(gathered, F.col(text) == F.col("_t"), "left").withColumn(name, value).drop("_t", "_a")
+    return df.join(gathered, _digest(text) == F.col("_d"), "left").withColumn(name, value).drop("_d", "_a")
 
 
 def prepare_text(df: DataFrame, text: str, lexicon: DataFrame, name: str = "prepared") -> DataFrame:
-    """Stop-word removal, tokens, lemmas, rejoined with single spaces."""
+    """Stop-word removal, tokens, lemmas, rejoined with single spaces.
+
+    No token spans white space, so each remaining word is cut into tokens on its own.
+    """
     lemmas = lexicon.select(F.col("token").alias("_w"), F.col("lemma").alias("_lemma"))
-    return _regroup(
-        remove_stopwords(df, text, lexicon, "_clean"), "_clean", name,
-        lambda words: words.join(lemmas, F.lower("_tok") == F.col("_w"), "left").select(
-            "_t", "_p", F.coalesce("_lemma", "_tok").alias("_tok")
-        ),
-        split=tokenize,
-    ).drop("_clean")
+
+    def tokens(words):
+        parts = _without_stops(words, lexicon).select("_d", "_p", F.posexplode(tokenize("_tok")).alias("_q", "_tok"))
+        return parts.join(lemmas, F.lower("_tok") == F.col("_w"), "left").select(
+            "_d", F.struct("_p", "_q").alias("_p"), F.coalesce("_lemma", "_tok").alias("_tok")
+        )
+
+    return _regroup(df, text, name, tokens)
 
 
 def polarity_score(df: DataFrame, text: str, lexicon: DataFrame, name: str = "score") -> DataFrame:
@@ -57,11 +71,10 @@ def polarity_score(df: DataFrame, text: str, lexicon: DataFrame, name: str = "sc
     Tokens without a polarity add 0; NULL text gives a NULL score.
     """
     polar = lexicon.where(F.col("polarity").isNotNull()).select(F.col("token").alias("_w"), "polarity")
-    texts = df.select(F.col(text).alias("_t")).where(F.col("_t").isNotNull()).distinct()
-    words = texts.select("_t", F.explode(word_tokens("_t")).alias("_tok"))
-    sums = words.join(polar, F.col("_tok") == F.col("_w")).groupBy("_t").agg(F.sum("polarity").alias("_s"))
+    words = _words(df, text, word_tokens)
+    sums = words.join(polar, F.col("_tok") == F.col("_w")).groupBy("_d").agg(F.sum("polarity").alias("_s"))
     score = F.when(F.col(text).isNotNull(), F.coalesce("_s", F.lit(0.0)))
-    return df.join(sums, F.col(text) == F.col("_t"), "left").withColumn(name, score).drop("_t", "_s")
+    return df.join(sums, _digest(text) == F.col("_d"), "left").withColumn(name, score).drop("_d", "_s")
 
 
 def label_sentiment(score: Column, threshold: float = 0.0) -> Column:

@@ -228,41 +228,48 @@ def accuracy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def grid_search(
-    spark: SparkSession, root: str, store: TableStore | None = None, k: int = 5, parallelism: int = 4
+    spark: SparkSession, root: str, store: TableStore | None = None, k: int = 5, parallelism: int = 5
 ) -> DataFrame:
     """Five-fold search over 3 vocabularies x 3 forests x hard/soft x 3 weightings.
 
     Per fold and vocabulary, one logistic model and three forests are fitted;
-    the 18 ensembles built from them are scored with column arithmetic.  The
-    best candidate (ties to the earliest) is refitted on all training rows and
-    saved with the store.
+    the 18 ensembles built from them are scored with column arithmetic.  A fold's
+    terms are counted once, as a smaller vocabulary is the start of a larger one;
+    where the fold has fewer terms than two sizes allow, these are one vocabulary
+    and share their models.  The best candidate (ties to the earliest) is refitted
+    on all training rows and saved with the store.
     """
     store = store or TableStore.scratch(spark, "emotion_grid")
-    folded = cut_lineage(sampling.stratified_folds(train_rows(spark, root), "emotion", "text_id", k))
+    train = cut_lineage(train_rows(spark, root))
+    folded = cut_lineage(sampling.stratified_folds(train, "emotion", "text_id", k))
     candidates = list(itertools.product(VOCAB_GRID, range(len(FOREST_GRID)), ["hard", "soft"], WEIGHT_GRID))
-    def score(fold: int, mf: int) -> list[tuple[int, int, float]]:
-        model = clf.fit_models(folded.where(F.col("fold") != fold), mf, FOREST_GRID)
-        held = clf.apply_models(model, folded.where(F.col("fold") == fold)).withColumn(
-            "label", clf.label_index(F.col("emotion"))
-        )
-        accs = {}
-        for ci, (cmf, fi, voting, w) in enumerate(candidates):
-            if cmf != mf:
-                continue
-            pred = (
-                clf.hard_vote([F.col("lr_pred"), F.col(f"rf{fi}_pred")], w)
-                if voting == "hard"
-                else clf.soft_vote([F.col("lr_prob"), F.col(f"rf{fi}_prob")], w)
-            )
-            accs[ci] = F.avg((pred == F.col("label")).cast("double"))
+
+    def vote(forest: int, voting: str, weights):
+        if voting == "hard":
+            return clf.hard_vote([F.col("lr_pred"), F.col(f"rf{forest}_pred")], weights)
+        return clf.soft_vote([F.col("lr_prob"), F.col(f"rf{forest}_prob")], weights)
+
+    def score(fold: int, vocab: list[str], sizes: list[int]) -> list[tuple[int, int, float]]:
+        model = clf.fit_models(folded.where(F.col("fold") != fold), forests=FOREST_GRID, vocab=vocab)
+        outputs = ["lr_pred", "lr_prob", *[f"rf{i}_{x}" for i in range(len(FOREST_GRID)) for x in ("pred", "prob")]]
+        # written once, or every vote would run the forests again
+        held = cut_lineage(clf.apply_models(model, folded.where(F.col("fold") == fold)).select(
+            clf.label_index(F.col("emotion")).alias("label"), *outputs
+        ))
+        settings = list(itertools.product(range(len(FOREST_GRID)), ["hard", "soft"], WEIGHT_GRID))
         # one small row of fold accuracies; the fold's models are released after it
-        row = held.agg(*[c.alias(f"c{ci}") for ci, c in accs.items()]).first()
-        return [(fold, ci, row[f"c{ci}"]) for ci in accs]
+        row = held.agg(*[F.avg((vote(*s) == F.col("label")).cast("double")) for s in settings]).first()
+        return [(fold, candidates.index((size, *s)), acc) for size in sizes for s, acc in zip(settings, row)]
+
+    def vocabularies(fold: int) -> list[tuple[int, list[str], list[int]]]:
+        terms = clf.vocabulary_list(folded.where(F.col("fold") != fold), max_features=max(VOCAB_GRID))
+        by_length = itertools.groupby(sorted(VOCAB_GRID), lambda size: min(size, len(terms)))
+        return [(fold, terms[:length], list(sizes)) for length, sizes in by_length]
 
     # independent fits run as concurrent Spark jobs
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        parts = pool.map(lambda a: score(*a), [(f, mf) for f in range(k) for mf in VOCAB_GRID])
-        scores = [x for part in parts for x in part]
+        fits = [x for part in pool.map(vocabularies, range(k)) for x in part]
+        scores = [x for part in pool.map(lambda fit: score(*fit), fits) for x in part]
     allf = spark.createDataFrame(scores, "fold int, cid int, acc double")
     mean = allf.groupBy("cid").agg(F.avg("acc").alias("mean_accuracy"))
     cand = spark.createDataFrame(
@@ -277,7 +284,7 @@ def grid_search(
         (F.col("cid") == F.lit(best_cid)).alias("best"),
     )
     mf, fi, _, _ = candidates[best_cid]
-    best_model = clf.fit_models(train_rows(spark, root), mf, [FOREST_GRID[fi]])
+    best_model = clf.fit_models(train, mf, [FOREST_GRID[fi]])
     best_model.write().save(f"{store.root}/models/best_{uuid.uuid4().hex[:12]}")
     return store.overwrite("grid_search", result)
 

@@ -34,17 +34,17 @@ def ntz_as_utc(c):
     )
 
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType | str, line_end: str = "\n") -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, schema: T.StructType | str, line_end: str = "\n", split: bool = False) -> DataFrame:
     """Headered CSV with declared types, every value intact.
 
     Quotes inside a quoted value are doubled; line breaks, backslashes, empty
     text and outer blanks survive; only a value missing without quotes is NULL.
-    As values may span lines, a file is read by one task: large exports should
-    come as several files.  A malformed line fails the load instead of shifting
-    values.
+    As values may span lines, a file is read by one task.  With ``split``, for exports
+    whose values hold no line breaks, many tasks share a large file.  A malformed line
+    fails the load instead of shifting values.
     """
     return spark.read.schema(schema).csv(
-        path, header=True, multiLine=True, lineSep=line_end, quote='"', escape='"', mode="FAILFAST",
+        path, header=True, multiLine=not split, lineSep=line_end, quote='"', escape='"', mode="FAILFAST",
         emptyValue="", nullValue="\0",  # an empty null marker would turn empty text into NULL
         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, enforceSchema=False,
     )
