@@ -10,17 +10,33 @@ from tidemark.llm import toxicity as tx
 
 
 def test_skipping_blocks_keeps_the_nearest_examples():
-    rng = random.Random(15)
-    chosen = [f"f{i}" for i in range(12)]
-    rows = [(i, i % 2, {f: rng.randint(1, 4) for f in rng.sample(range(12), rng.randint(1, 5))}) for i in range(300)]
-    index = tx.Examples(chosen, np.linspace(1, 3, 12), rows, neighbours=7, block=8)
-    dense = {r[0]: np.zeros(12) for r in rows}
-    for key, _, counts in rows:
-        f, w = index.vector(counts)
-        dense[key][f] = w
-    for key, _, counts in rows[:60]:
-        cosine = sorted((float(v @ dense[key]) for v in dense.values()), reverse=True)[:7]
-        assert np.allclose([s for _, s in index.nearest(counts)], cosine)
+    rng = np.random.default_rng(15)
+    times = rng.integers(1, 5, (300, 40)) * (rng.random((300, 40)) < np.linspace(0.01, 0.5, 40))
+    times[np.arange(300), rng.integers(0, 40, 300)] += 1  # no example without a word
+    times[100:110] = times[100]
+    example, word = np.nonzero(times)
+    weight = np.linspace(3, 1, 40)
+    index = tx.Examples(list(range(300)), np.arange(300) % 2, (example, word, times[example, word]), weight, 7, 8)
+    assert 0 < (index.column >= 0).sum() < 40  # both common and rare words
+    dense = np.where(times > 0, (1 + np.log(np.maximum(times, 1))) * weight, 0)
+    dense /= np.sqrt((dense**2).sum(axis=1, keepdims=True))
+    for row in range(0, 300, 5):
+        held = np.flatnonzero(times[row])
+        place, score = index.nearest(held, times[row][held])
+        cosine = dense @ dense[row]
+        assert np.allclose(score, np.sort(cosine)[::-1][:7][: len(score)], atol=1e-6)
+        assert np.allclose(score, cosine[[index.keys[i] for i in place]], atol=1e-6)
+        assert len(score) == min(7, (cosine > 0).sum())
+
+
+def test_every_text_that_shares_a_word_gets_evidence(spark, documents):
+    docs = documents([(i, f"shared{i % 7} own{i}") for i in range(60)] + [(70, "unknown"), (71, None), (72, "")])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(50)], "doc_id long, toxic int")
+    learned = tx.Labelled(tx._labelled(docs, labels))
+    got = {r.doc_id: r.s for r in docs.select("doc_id", tx.toxicity_scorer(docs, learned)("text").alias("s")).collect()}
+    assert all(got[i].evidence for i in range(60)) and not any(got[i].evidence for i in (70, 71, 72))
+    assert all(got[i].evidence[0].id == i and got[i].evidence[0].similarity > 0.999 for i in learned.keys)
+    assert all(0 <= s.score <= 1 for s in got.values())
 
 
 def test_toxic_texts_go_and_others_stay(spark, documents):

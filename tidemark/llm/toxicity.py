@@ -1,10 +1,11 @@
 """Toxicity scores from the nearest labelled examples.
 
-A text is a TF-IDF vector over words and word beginnings that tell the classes
-apart in the labelled texts.  Its nearest examples by cosine are found exactly
-in an inverted index whose posting lists carry the greatest weight of each
-block of examples: blocks whose bound cannot reach the current result are
-skipped.  Near examples vote, nearer ones more, and are returned as evidence.
+A text is a TF-IDF vector over all its words that labelled examples hold, in which
+words that go with a label weigh more.  Its nearest examples by cosine are found
+exactly in an inverted index.  Rare words have short lists, which are read whole.
+For common words the index keeps the greatest weight in each block of examples:
+blocks whose bound cannot reach the current result are skipped.  Near examples
+vote, nearer ones more, and are returned as evidence.
 """
 
 from __future__ import annotations
@@ -24,45 +25,23 @@ from tidemark.sources.tables import load
 
 # Labelled rows used, chosen by hash; the rest of the labels is not needed.
 MAX_EXAMPLES = 8000
-MAX_FEATURES = 4096
-# Least G-squared statistic of a feature's association with the label.
-MIN_ASSOCIATION = 20.0
+# G-squared statistic from which a word's association with the label counts, what each
+# point beyond adds to the word's weight, and the least for a word to tell labels apart.
+CHANCE, EMPHASIS, TELLING = 10.0, 0.2, 20.0
 NEIGHBOURS = 15
 BLOCK = 64
-# Labelled texts whose features are counted at once in a task.
-SLICE = 512
-# Word beginnings, so that inflected forms of a stem count together.
-STEMS = (4, 5, 6)
+# Blocks whose scores are worked out at once.
+AT_ONCE = 12
+# A word is common if more than one in so many examples holds it.
+COMMON = 32
 # Shingle hashes by which copies among the examples are found.
 SKETCHES = 4
 
 _WORDS = re.compile(r"[^\W\d_]+")
 
 
-def features(word: str) -> list[str]:
-    """The word itself, closed by a mark, and its beginnings."""
-    return [word + "$", *(word[:n] for n in STEMS if len(word) > n)]
-
-
-class Vocabulary:
-    """Chosen features of a text, by number, with their counts."""
-
-    def __init__(self, chosen: list[str]):
-        self.number = {f: i for i, f in enumerate(chosen)}
-        self.seen: dict[str, tuple[int, ...]] = {}
-
-    def count(self, text: str | None) -> dict[int, int]:
-        out: dict[int, int] = {}
-        for word, n in Counter(_WORDS.findall((text or "").lower())).items():
-            own = self.seen.get(word)
-            if own is None:
-                own = tuple(self.number[f] for f in features(word) if f in self.number)
-                if len(self.seen) > 50_000:
-                    self.seen.clear()
-                self.seen[word] = own
-            for i in own:
-                out[i] = out.get(i, 0) + n
-        return out
+def word_counts(text: str | None) -> Counter:
+    return Counter(_WORDS.findall((text or "").lower()))
 
 
 def _one_of_each_copy(rows: DataFrame) -> DataFrame:
@@ -90,173 +69,187 @@ def _one_of_each_copy(rows: DataFrame) -> DataFrame:
     return rows.select("id", "text", "label")
 
 
-def _tally(rows: DataFrame) -> DataFrame:
-    """Texts holding each feature, by label: (feature, positive, negative)."""
+def association(held: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """G-squared statistic of each word with the label.
+
+    ``held`` has a row per label with the examples that hold each word, ``size`` how many
+    examples the label has.
+    """
+    share = held.sum(axis=0) / size.sum()
+    total = np.zeros(held.shape[1])
+    for seen, n in zip(held, size):
+        for hits, rate in ((seen, share), (n - seen, 1 - share)):
+            total += hits * np.log(np.maximum(hits, 1) / np.maximum(rate * n, 1e-300))
+    return 2 * total
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(i, SLICE) for b in batches for i in range(0, b.num_rows, SLICE)):
-            count: tuple[Counter, Counter] = (Counter(), Counter())
-            for text, label in zip(batch.column(0), batch.column(1), strict=True):
-                words = set(_WORDS.findall((text.as_py() or "").lower()))
-                count[label.as_py()].update({f for w in words for f in features(w)})
-            names = list(count[0] | count[1])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(names, pa.string()), *(pa.array([c[f] for f in names], pa.int64()) for c in count[::-1])],
-                names=["feature", "positive", "negative"],
-            )
-
-    schema = "feature string, positive long, negative long"
-    return rows.select("text", "label").mapInArrow(run, schema).groupBy("feature").agg(
-        F.sum("positive").alias("positive"), F.sum("negative").alias("negative")
-    )
 
+class Examples:
+    """Labelled examples in a block-max inverted index.
 
-def _association(positive: int, negative: int):
-    """G-squared statistic of the 2 x 2 table of feature and label."""
-    p, n = F.col("positive"), F.col("negative")
-    share = (p + n) / F.lit(float(positive + negative))
+    ``counts`` has an entry per example and word: (example, word, occurrences) as three
+    arrays; ``weight`` is each word's weight in a vector.
+    """
+
+    def __init__(self, keys: list, labels: np.ndarray, counts: tuple[np.ndarray, np.ndarray, np.ndarray],
+                 weight: np.ndarray, neighbours: int = NEIGHBOURS, block: int = BLOCK):
+        example, word, times = counts
+        self.weight, self.k, self.block = weight, neighbours, block
+        self.rate = (labels.sum() + 0.5) / (len(labels) + 1)
+        value = (1 + np.log(times)) * weight[word]
+        value /= np.sqrt(np.bincount(example, value**2, len(labels)))[example]
+        held = np.bincount(word, minlength=len(weight))
+        common = held * COMMON > len(labels)
+        # examples that share their most frequent common words go together, so that blocks differ
+        first = np.full(len(labels), -1)
+        by_use = np.argsort(times * common[word], kind="stable")
+        first[example[by_use]] = np.where(common[word[by_use]], word[by_use], -1)
+        order = np.lexsort((np.bincount(example, minlength=len(labels)), first))
+        place = np.empty(len(labels), np.int64)
+        place[order] = np.arange(len(labels))
+        self.keys, self.labels = [keys[i] for i in order], labels[order].astype(float)
+
+        rare = np.flatnonzero(~common[word])
+        rare = rare[np.argsort(word[rare], kind="stable")]
+        self.starts = np.searchsorted(word[rare], np.arange(len(weight) + 1))
+        self.members, self.values = place[example[rare]].astype(np.int32), value[rare].astype(np.float32)
+        self.column = np.where(common, np.cumsum(common) - 1, -1)
+        often = np.flatnonzero(common[word])
+        self.blocks = -(-len(labels) // block)
+        table = np.zeros((self.blocks, int(common.sum()), block), np.float32)
+        at = place[example[often]]
+        table[at // block, self.column[word[often]], at % block] = value[often]
+        self.table, self.greatest = table, np.ascontiguousarray(table.max(axis=2, initial=0).T)
+
+    def vector(self, word: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """Unit TF-IDF weights of a text's words."""
+        w = (1 + np.log(times)) * self.weight[word]
+        return w / np.sqrt((w * w).sum())
+
+    def nearest(self, word: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places and cosines of the k nearest examples, ties to the first in the index."""
+        own = self.vector(word, times)
+        column = self.column[word]
+        rare, often = column < 0, column >= 0
+        start, size = self.starts[word[rare]], self.starts[word[rare] + 1] - self.starts[word[rare]]
+        entry = np.arange(size.sum()) + np.repeat(start - (np.cumsum(size) - size), size)
+        known = np.bincount(self.members[entry], self.values[entry] * np.repeat(own[rare], size), self.blocks * self.block)
+        known = known.reshape(self.blocks, self.block)
+        column, own = column[often], own[often]
+        bound = known.max(axis=1) + own @ self.greatest[column]
+        order = np.argsort(-bound, kind="stable")
+        place, score = np.zeros(0, np.int64), np.zeros(0)
+        for i in range(0, self.blocks, AT_ONCE):
+            # the margin allows for rounding in either sum
+            some = order[i : i + AT_ONCE]
+            some = some[bound[some] > (score[-1] - 1e-6 if len(score) == self.k else 0)]
+            if not len(some):
+                break
+            exact = known[some] + np.einsum("w,bwe->be", own, self.table[some[:, None], column])
+            b, e = np.nonzero(exact > (score[-1] if len(score) == self.k else 0) - 1e-6 * (len(score) == self.k))
+            place = np.concatenate([place, some[b] * self.block + e])
+            score = np.concatenate([score, exact[b, e]])
+            best = np.lexsort((place, -score))[: self.k]
+            place, score = place[best], score[best]
+        return place, np.minimum(score, 1)
+
+    def score(self, word: np.ndarray, times: np.ndarray) -> dict:
+        place, near = self.nearest(word, times) if len(word) else (word, times)
+        # votes by closeness; one vote of the overall rate keeps few or far examples modest
+        votes = 1 / (0.2 + 1 - near)
+        score = (votes @ self.labels[place] + self.rate) / (votes.sum() + 1)
+        evidence = [{"id": self.keys[i], "similarity": float(s)} for i, s in zip(place[:5], near[:5])]
+        return {"score": float(score), "evidence": evidence}
 
-    def part(seen, size):
-        hit = F.when(seen > 0, seen * F.log(seen / (share * size))).otherwise(0.0)
-        missed = size - seen
-        return hit + F.when(missed > 0, missed * F.log(missed / ((1 - share) * size))).otherwise(0.0)
 
-    return 2 * (part(p, F.lit(float(positive))) + part(n, F.lit(float(negative))))
+class Vocabulary:
+    """Numbers the words that examples hold."""
 
+    def __init__(self, words: list[str]):
+        self.number = {w: i for i, w in enumerate(words)}
 
-def _document_frequency(docs: DataFrame, text: str, chosen: list[str]) -> tuple[np.ndarray, int]:
-    """How many of all texts hold each chosen feature, and how many texts there are."""
-    shared = docs.sparkSession.sparkContext.broadcast(chosen)
+    def __call__(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers and occurrences of a text's known words."""
+        known = [(self.number[w], n) for w, n in word_counts(text).items() if w in self.number]
+        return tuple(np.array(known, np.int64).reshape(-1, 2).T)
+
+
+def _document_frequency(docs: DataFrame, text: str, shared) -> tuple[np.ndarray, int]:
+    """How many of all texts hold each word of the vocabulary, and how many texts there are."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(shared.value)
         total = np.zeros(len(shared.value) + 1, np.int64)
         for batch in batches:
             for t in batch.column(0):
-                total[list(vocabulary.count(t.as_py()))] += 1
+                total[vocabulary(t.as_py())[0]] += 1
             total[-1] += batch.num_rows
         held = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], names=["number", "n"])
 
     counts = docs.select(text).mapInArrow(run, "number long, n long").groupBy("number").agg(F.sum("n").alias("n"))
-    out = np.zeros(len(chosen) + 1, np.int64)
-    for r in counts.collect():
-        out[r.number] = r.n
+    found = counts.toArrow()  # at most one short row per word of the examples
+    out = np.zeros(len(shared.value) + 1, np.int64)
+    out[found.column("number").to_numpy()] = found.column("n").to_numpy()
     return out[:-1], int(out[-1])
 
 
-class Examples:
-    """Labelled examples in a block-max inverted index."""
-
-    def __init__(self, chosen: list[str], weight: np.ndarray, rows: list[tuple[int | None, int, dict[int, int]]],
-                 neighbours: int = NEIGHBOURS, block: int = BLOCK):
-        self.vocabulary, self.weight, self.k, self.block = Vocabulary(chosen), weight, neighbours, block
-        self.rate = (sum(y for _, y, _ in rows) + 0.5) / (len(rows) + 1)
-        blank = [y for _, y, counts in rows if not counts]
-        # texts without any chosen feature resemble the examples without one
-        self.blank = (sum(blank) + self.rate) / (len(blank) + 1)
-        rows = sorted((r for r in rows if r[2]), key=lambda r: (sorted(r[2]), r[1], r[0] or 0))
-        self.keys, self.labels = [r[0] for r in rows], np.array([r[1] for r in rows], float)
-        lists: dict[int, list[tuple[int, float]]] = {}
-        for i, (_, _, counts) in enumerate(rows):
-            for f, w in zip(*self.vector(counts), strict=True):
-                lists.setdefault(int(f), []).append((i, w))
-        self.blocks = -(-len(rows) // block)
-        self.members, self.weights, self.cuts, self.greatest = {}, {}, {}, {}
-        for f, posted in lists.items():
-            ids = np.array([i for i, _ in posted])
-            w = np.array([w for _, w in posted])
-            most = np.zeros(self.blocks)
-            np.maximum.at(most, ids // block, w)
-            self.members[f], self.weights[f], self.greatest[f] = ids, w, most
-            self.cuts[f] = np.searchsorted(ids, np.arange(self.blocks + 1) * block)
-
-    def vector(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-        """Unit TF-IDF vector as feature numbers and weights."""
-        f = np.array(sorted(counts))
-        w = (1 + np.log([counts[i] for i in f])) * self.weight[f]
-        return f, w / np.sqrt((w * w).sum())
-
-    def nearest(self, counts: dict[int, int]) -> list[tuple[int, float]]:
-        """The k examples of greatest cosine, ties to the first in the index."""
-        f, w = self.vector(counts)
-        terms = [(int(i), x) for i, x in zip(f, w, strict=True) if int(i) in self.members]
-        if not terms:
-            return []
-        bound = sum(x * self.greatest[i] for i, x in terms)
-        best: list[tuple[float, int]] = []
-        for b in np.argsort(-bound, kind="stable"):
-            # the margin allows for rounding in either sum
-            if bound[b] <= 0 or (len(best) == self.k and bound[b] < -best[-1][0] - 1e-9):
-                break
-            score = np.zeros(self.block)
-            for i, x in terms:
-                lo, hi = self.cuts[i][b], self.cuts[i][b + 1]
-                score[self.members[i][lo:hi] - b * self.block] += x * self.weights[i][lo:hi]
-            found = np.flatnonzero(score)
-            best = sorted([*best, *zip((-score[found]).tolist(), (found + b * self.block).tolist(), strict=True)])[: self.k]
-        return [(i, min(1.0, -s)) for s, i in best]
-
-    def score(self, text: str | None) -> dict:
-        counts = self.vocabulary.count(text)
-        near = self.nearest(counts) if counts else []
-        if not near:
-            return {"score": self.blank if not counts else self.rate, "evidence": []}
-        # votes by closeness; one vote of the overall rate keeps few or far examples modest
-        votes = np.array([1 / (0.2 + 1 - s) for _, s in near])
-        labels = self.labels[[i for i, _ in near]]
-        score = (votes @ labels + self.rate) / (votes.sum() + 1)
-        return {"score": float(score), "evidence": [{"id": self.keys[i], "similarity": s} for i, s in near[:5]]}
-
-
-def toxicity_scorer(
-    docs: DataFrame, labelled: DataFrame, text: str = "text", max_examples: int = MAX_EXAMPLES,
-    neighbours: int = NEIGHBOURS,
-):
-    """Learn from examples; a function from a text column to (score, evidence).
-
-    ``labelled`` has ``id``, ``text`` and ``label`` (0 or 1; other labels are
-    ignored).  At most about ``max_examples`` rows, chosen by a hash of the id,
-    are used.  Feature frequencies cover every text of ``docs``.  Null and
-    empty texts score like examples without a telling word; without any
-    example every text scores 0.5.
+class Labelled:
+    """The labelled examples as arrays on the driver; ``max_examples`` bounds them."""
+
+    def __init__(self, labelled: DataFrame, max_examples: int = MAX_EXAMPLES):
+        labelled = labelled.where("label in (0, 1)").select("id", "text", F.col("label").cast("int").alias("label"))
+        size = labelled.count()
+        if size > max_examples:
+            share = int(max_examples / size * (1 << 30))
+            labelled = labelled.where(F.shiftrightunsigned(F.xxhash64("id"), 34) < share)
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                counts = [word_counts(t.as_py()) for t in batch.column(1)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), batch.column(2), pa.array([list(c) for c in counts], pa.list_(pa.string())),
+                     pa.array([list(c.values()) for c in counts], pa.list_(pa.int64()))],
+                    names=["id", "label", "words", "times"],
+                )
+
+        rows = cut_lineage(_one_of_each_copy(labelled)).mapInArrow(
+            count, "id long, label int, words array<string>, times array<long>"
+        ).toArrow().combine_chunks()
+        self.keys, self.labels = rows.column("id").to_pylist(), rows.column("label").to_numpy()
+        words = pa.chunked_array(rows.column("words")).combine_chunks()
+        coded = words.flatten().dictionary_encode()
+        self.words = coded.dictionary.to_pylist()
+        example = np.repeat(np.arange(len(self.keys)), words.value_lengths().to_numpy())
+        times = pa.chunked_array(rows.column("times")).combine_chunks().flatten().to_numpy()
+        self.counts = (example, coded.indices.to_numpy().astype(np.int64), times)
+        size = np.bincount(self.labels, minlength=2)
+        held = np.stack([np.bincount(self.counts[1][self.labels[example] == y], minlength=len(self.words)) for y in (0, 1)])
+        self.association = association(held, size) if size.all() else np.zeros(len(self.words))
+
+    def tell_labels_apart(self) -> bool:
+        """Whether any word goes with one of the labels."""
+        return bool((self.association >= TELLING).any())
+
+
+def toxicity_scorer(docs: DataFrame, labelled: Labelled, text: str = "text", neighbours: int = NEIGHBOURS):
+    """A function from a text column to (score, evidence), learned from examples.
+
+    How rare a word is counts over every text of ``docs``.  Texts without a word that
+    an example holds, also null and empty ones, get the examples' share of label 1;
+    without any example every text scores 0.5.
     """
-    return _scorer(docs, text, neighbours, *_telling_features(labelled, max_examples))
-
-
-def _telling_features(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> tuple[DataFrame, int, int, list[str]]:
-    """The examples used, how many are positive and negative, and the features that tell them apart."""
-    labelled = labelled.where("label in (0, 1)").select("id", "text", F.col("label").cast("int").alias("label"))
-    size = labelled.count()
-    if size > max_examples:
-        share = int(max_examples / size * (1 << 30))
-        labelled = labelled.where(F.shiftrightunsigned(F.xxhash64("id"), 34) < share)
-    labelled = cut_lineage(_one_of_each_copy(labelled))
-    totals = {r.label: r["count"] for r in labelled.groupBy("label").count().collect()}
-    positive, negative = totals.get(1, 0), totals.get(0, 0)
-    telling = F.col("association") >= MIN_ASSOCIATION
-    chosen = [] if not positive or not negative else [
-        r.feature for r in _tally(labelled).where("positive + negative > 1")
-        .withColumn("association", _association(positive, negative)).where(telling)
-        .sort(F.desc("association"), "feature").limit(MAX_FEATURES).collect()
-    ]
-    return labelled, positive, negative, chosen
-
-
-def _scorer(
-    docs: DataFrame, text: str, neighbours: int, labelled: DataFrame, positive: int, negative: int, chosen: list[str]
-):
-    """A function from a text column to (score, evidence)."""
-    frequency, n = _document_frequency(docs, text, chosen)
-    weight = np.log((n + 1) / (frequency + 1)) + 1
-    rows = _example_counts(labelled, chosen) if chosen else [(None, y, {}) for y in [1] * positive + [0] * negative]
-    shared = docs.sparkSession.sparkContext.broadcast((chosen, weight, rows, neighbours))
-    ready: list[Examples] = []
+    context = docs.sparkSession.sparkContext
+    words = context.broadcast(labelled.words)
+    frequency, n = _document_frequency(docs, text, words)
+    weight = (np.log((n + 1) / (frequency + 1)) + 1) * (1 + EMPHASIS * np.maximum(labelled.association - CHANCE, 0))
+    shared = context.broadcast((labelled.keys, labelled.labels, labelled.counts, weight, neighbours))
+    ready: list = []
 
     def score(texts: pa.Array) -> pa.Array:
         if not ready:
-            ready.append(Examples(*shared.value))
-        return pa.array([ready[0].score(t.as_py()) for t in texts], pa.struct([
+            ready.extend([Vocabulary(words.value), Examples(*shared.value)])
+        vocabulary, examples = ready
+        return pa.array([examples.score(*vocabulary(t.as_py())) for t in texts], pa.struct([
             ("score", pa.float64()),
             ("evidence", pa.list_(pa.struct([("id", pa.int64()), ("similarity", pa.float64())]))),
         ]))
@@ -265,23 +258,6 @@ def _scorer(
     return F.arrow_udf(score, "struct<score double, evidence array<struct<id bigint, similarity double>>>")
 
 
-def _example_counts(labelled: DataFrame, chosen: list[str]) -> list[tuple[int | None, int, dict[int, int]]]:
-    """The examples' feature counts, a bounded number of short rows."""
-    shared = labelled.sparkSession.sparkContext.broadcast(chosen)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(shared.value)
-        for batch in batches:
-            counts = [list(vocabulary.count(t.as_py()).items()) for t in batch.column(1)]
-            kind = pa.map_(pa.int32(), pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), pa.array(counts, kind)], names=["id", "label", "counts"]
-            )
-
-    rows = labelled.mapInArrow(run, "id long, label int, counts map<int, int>").collect()
-    return [(r.id, r.label, dict(r.counts)) for r in rows]
-
-
 def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Texts with their label, without the fifth of them that is held out."""
     known = labels.where("toxic is not null and doc_id is not null").groupBy(F.col("doc_id").alias("id")).agg(
@@ -300,19 +276,19 @@ def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that score below 0.5; columns as given.
 
     Every document stays when nothing tells toxic texts from others: without
-    examples of both labels, or without a feature that goes with one of them.
+    examples of both labels, or without a word that goes with one of them.
     """
-    learned = _telling_features(_labelled(docs, labels))
-    if not learned[-1]:
+    learned = Labelled(_labelled(docs, labels))
+    if not learned.tell_labels_apart():
         return docs
-    score = _scorer(docs, "text", NEIGHBOURS, *learned)
+    score = toxicity_scorer(docs, learned)
     return docs.where(score(F.col("text")).getField("score") < 0.5)
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score of every document with the examples it resembles."""
     docs, labels = load(spark, root, "documents"), load(spark, root, "labels")
-    score = toxicity_scorer(docs, _labelled(docs, labels))
+    score = toxicity_scorer(docs, Labelled(_labelled(docs, labels)))
     scored = docs.select("doc_id", held_out("doc_id").alias("held_out"), score(F.col("text")).alias("s"))
     return scored.select(
         "doc_id", "held_out", "s.score", (F.col("s.score") >= 0.5).cast("int").alias("predicted"), "s.evidence"
