@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +32,9 @@ CHANCE, EMPHASIS, TELLING = 10.0, 0.2, 20.0
 NEIGHBOURS = 15
 BLOCK = 64
 # Blocks whose scores are worked out at once.
-AT_ONCE = 12
+AT_ONCE = 20
 # A word is common if more than one in so many examples holds it.
-COMMON = 32
+COMMON = 8
 # Shingle hashes by which copies among the examples are found.
 SKETCHES = 4
 
@@ -125,15 +126,21 @@ class Examples:
         w = (1 + np.log(times)) * self.weight[word]
         return w / np.sqrt((w * w).sum())
 
+    def _listed(self, word: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """What these words' lists add to each example's cosine."""
+        if not len(word):
+            return np.zeros(self.blocks * self.block)
+        start, stop = self.starts[word], self.starts[word + 1]
+        lists = [slice(*ends) for ends in zip(start.tolist(), stop.tolist())]
+        value = np.concatenate([self.values[x] for x in lists]) * np.repeat(own, stop - start)
+        return np.bincount(np.concatenate([self.members[x] for x in lists]), value, self.blocks * self.block)
+
     def nearest(self, word: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the k nearest examples, ties to the first in the index."""
         own = self.vector(word, times)
         column = self.column[word]
         rare, often = column < 0, column >= 0
-        start, size = self.starts[word[rare]], self.starts[word[rare] + 1] - self.starts[word[rare]]
-        entry = np.arange(size.sum()) + np.repeat(start - (np.cumsum(size) - size), size)
-        known = np.bincount(self.members[entry], self.values[entry] * np.repeat(own[rare], size), self.blocks * self.block)
-        known = known.reshape(self.blocks, self.block)
+        known = self._listed(word[rare], own[rare]).reshape(self.blocks, self.block)
         column, own = column[often], own[often]
         bound = known.max(axis=1) + own @ self.greatest[column]
         order = np.argsort(-bound, kind="stable")
@@ -169,8 +176,10 @@ class Vocabulary:
 
     def __call__(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Numbers and occurrences of a text's known words."""
-        known = [(self.number[w], n) for w, n in word_counts(text).items() if w in self.number]
-        return tuple(np.array(known, np.int64).reshape(-1, 2).T)
+        counts = word_counts(text)
+        word = np.fromiter(map(self.number.get, counts, repeat(-1)), np.int64, len(counts))
+        times = np.fromiter(counts.values(), np.int64, len(counts))
+        return word[word >= 0], times[word >= 0]
 
 
 def _document_frequency(docs: DataFrame, text: str, shared) -> tuple[np.ndarray, int]:
