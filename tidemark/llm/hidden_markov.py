@@ -181,7 +181,8 @@ def _stretches(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.nd
 def _round(encoded: DataFrame, model: Model, usual: np.ndarray) -> Model:
     """One Baum-Welch step over all given texts."""
     k, n_symbols = len(model.start), len(model.emits)
-    shared = encoded.sparkSession.sparkContext.broadcast(model)
+    # plain arrays, which workers without this package can load too
+    shared = encoded.sparkSession.sparkContext.broadcast((model.start, model.moves, model.emits))
     names = [f"c{i}" for i in range(k)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,7 +194,7 @@ def _round(encoded: DataFrame, model: Model, usual: np.ndarray) -> Model:
             group = np.cumsum(sizes) // HELD
             for g in np.unique(group):
                 own = group == g
-                begin, moves, emits = expected_counts(shared.value, flat, starts[own], sizes[own], opening[own])
+                begin, moves, emits = expected_counts(Model(*shared.value), flat, starts[own], sizes[own], opening[own])
                 total[:n_symbols] += emits
                 total[n_symbols:-1] += moves
                 total[-1] += begin
@@ -233,14 +234,14 @@ def train(encoded: DataFrame, usual: np.ndarray, states: int = STATES) -> Model:
 
 def _scorer(spark: SparkSession, model: Model, word_log: np.ndarray) -> Callable:
     """symbols -> (log10 likelihood of the symbols, sum of ``word_log`` over them)."""
-    shared = spark.sparkContext.broadcast((model, word_log.T.copy()))
+    shared = spark.sparkContext.broadcast(((model.start, model.moves, model.emits), word_log.T.copy()))
 
     def score(symbols: pa.Array) -> pa.Array:
-        model, log = shared.value
+        arrays, log = shared.value
         flat, starts, sizes = _flat(symbols)
         # one column at a time: a batch can hold millions of words
         sums = [np.add.reduceat(column[flat], starts) if len(starts) else np.zeros(0) for column in log]
-        kind = [pa.array(log_likelihoods(model, flat, starts, sizes) / np.log(10)), *map(pa.array, sums)]
+        kind = [pa.array(log_likelihoods(Model(*arrays), flat, starts, sizes) / np.log(10)), *map(pa.array, sums)]
         return pa.StructArray.from_arrays(kind, names=["hmm", "base", "inside", "known"])
 
     score.__annotations__ = {"symbols": pa.Array, "return": pa.Array}
