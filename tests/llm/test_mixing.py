@@ -56,3 +56,18 @@ def test_rows_are_repeated_as_taken(spark, documents):
     counts = [r["count"] for r in out.groupBy("doc_id", "text").count().collect()]
     assert max(counts) <= 2
     assert mixing.mixed_rows(docs.limit(0)).count() == 0
+
+
+def test_rows_follow_the_mix_without_moving_texts(spark, documents, tmp_path):
+    path = str(tmp_path / "documents")
+    built = documents([(i, "word " * (i % 9), [None, "a", "b"][i % 3]) for i in range(300)])
+    built.selectExpr("*", "'old' as Copy").write.parquet(path)
+    docs = spark.read.parquet(path)
+    out = mixing.mixed_rows(docs)
+    assert out.columns == [*built.columns, "copy"]
+    assert "hashpartitioning" not in out._jdf.queryExecution().executedPlan().toString()
+    keyed = docs.selectExpr("struct(doc_id, xxhash64(text)) as key", "source", "int(doc_id % 9) as size")
+    want = {r.key.doc_id: r.copies for r in mixing.mix_sources(keyed).collect() if r.copies}
+    got = {r.doc_id: (r.n, r.last) for r in out.groupBy("doc_id").agg({"*": "count", "copy": "max"}).toDF(
+        "doc_id", "n", "last").collect()}
+    assert got == {i: (n, n) for i, n in want.items()}

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import boxed, word_count
@@ -91,6 +91,27 @@ def _thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
     return state.withColumn("cell", F.col("cell") + nearer.cast("long"))
 
 
+def _hash(key: Column) -> Column:
+    """The fixed hash by which a document is taken or left."""
+    return F.shiftrightunsigned(F.xxhash64(key), 64 - BITS * LEVELS)
+
+
+def _source_cuts(sized: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
+    """A row per source (``_source``): its size, target, whole copies and hash cell where the rest ends."""
+    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    return _thresholds(sized, source_targets(totals, weights, share, most)).withColumnRenamed("source", "_source")
+
+
+def _copies(most: int) -> Column:
+    """How often a row with a ``hash`` is taken, given the cuts of its source."""
+    return F.least(F.col("whole") + (F.col("hash") < F.col("cell")).cast("int"), F.lit(most))
+
+
+def _sized(rows: DataFrame) -> DataFrame:
+    size = F.coalesce("size", F.lit(0)).cast("long").alias("size")
+    return cut_lineage(rows.select("key", "source", size, _hash(F.col("key")).alias("hash")))
+
+
 def mix_sources(
     sized: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = BUDGET_SHARE, most: int = MAX_COPIES
 ) -> DataFrame:
@@ -101,18 +122,10 @@ def mix_sources(
     null source is a source of its own.  Rows with equal keys are taken or left
     together; the same input always gives the same mix.
     """
-    sized = cut_lineage(
-        sized.select(
-            "key", "source", F.coalesce("size", F.lit(0)).cast("long").alias("size"),
-            F.shiftrightunsigned(F.xxhash64("key"), 64 - BITS * LEVELS).alias("hash"),
-        )
-    )
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    cuts = _thresholds(sized, source_targets(totals, weights, share, most)).withColumnRenamed("source", "_source")
-    extra = (F.col("hash") < F.col("cell")).cast("int")
+    sized = _sized(sized)
+    cuts = _source_cuts(sized, weights, share, most)
     return sized.join(cuts, F.col("source").eqNullSafe(F.col("_source"))).select(
-        "key", "source", "size", "source_size", "target",
-        F.least(F.col("whole") + extra, F.lit(most)).alias("copies"),
+        "key", "source", "size", "source_size", "target", _copies(most).alias("copies")
     )
 
 
@@ -126,14 +139,19 @@ def document_mix(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def mixed_rows(docs: DataFrame) -> DataFrame:
+def mixed_rows(
+    docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = BUDGET_SHARE, most: int = MAX_COPIES
+) -> DataFrame:
     """The mix itself: each document as often as it is taken, numbered by ``copy``.
 
-    ``docs`` has the columns of the documents table.
+    ``docs`` has the columns of the documents table; a column named ``copy`` is
+    replaced.  The texts stay where they are: only the cuts, a row per source, are
+    joined to them.
     """
-    rows = boxed(docs).withColumn("key", F.struct("row.doc_id", F.xxhash64("row.text")))
-    copies = mix_sources(rows.select("key", "row.source", word_count(F.col("row.text")).alias("size")))
-    taken = copies.where("copies > 0").groupBy(F.col("key").alias("taken")).agg(F.max("copies").alias("copies"))
-    return rows.join(taken, F.col("key").eqNullSafe(F.col("taken"))).select(
-        "row.*", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")
-    )
+    rows = boxed(docs.drop("copy")).withColumn("key", F.struct("row.doc_id", F.xxhash64("row.text")))
+    sized = _sized(rows.select("key", "row.source", word_count(F.col("row.text")).alias("size")))
+    cuts = _source_cuts(sized, weights, share, most)
+    taken = rows.withColumn("hash", _hash(F.col("key"))).join(
+        cuts, F.col("row.source").eqNullSafe(F.col("_source"))
+    ).select("row", _copies(most).alias("copies")).where("copies > 0")
+    return taken.select("row.*", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
