@@ -34,11 +34,30 @@ def test_recursions_equal_sums_over_all_paths():
                 emits[w, s] += p / total
             for a, b in itertools.pairwise(path):
                 moves[a, b] += p / total
-    got = hm.expected_counts(model, np.concatenate(texts), starts, sizes, np.ones(len(sizes), bool))
+    got = hm.expected_counts(model, np.concatenate(texts), starts, sizes)
     for a, b in zip(got, (begin, moves, emits), strict=True):
         assert np.allclose(a, b)
 
 
+def test_cut_texts_give_the_counts_of_uncut_ones():
+    rng = np.random.default_rng(14)
+    k, symbols = 4, 50
+    moves = np.full((k, k), 0.05 / k) + 0.95 * np.eye(k)  # states that last long
+    model = hm.Model(rng.dirichlet(np.ones(k)), moves, rng.dirichlet(np.full(symbols, 0.5), k).T)
+    sizes = np.array([3, 5000, 1, 1024, 1025, 2100])
+    flat, starts = [], np.cumsum(sizes) - sizes
+    state = 0
+    for _ in range(sizes.sum()):
+        state = rng.choice(k, p=moves[state])
+        flat.append(rng.choice(symbols, p=model.emits[:, state]))
+    flat = np.array(flat)
+    whole = hm.expected_counts(model, flat, starts, sizes)
+    cut = hm.expected_counts(model, flat, *hm.stretches(starts, sizes))
+    for a, b in zip(cut, whole, strict=True):
+        assert np.allclose(a, b, atol=1e-3)
+    assert np.isclose(cut[1].sum(), (sizes - 1).sum()) and np.isclose(cut[2].sum(), sizes.sum())
+
+
 def test_scores_of_odd_rows_and_held_out_gain(spark, documents):
     rng = np.random.default_rng(13)
     topics = [[f"{t}{i}" for i in range(40)] for t in ("sea", "sky", "oak")]

@@ -31,8 +31,10 @@ RARE_CLASSES = 512
 START_TEXTS, START_ROUNDS, FULL_ROUNDS = 2000, 12, 3
 # Words of overall frequency mixed into each state's counts.
 SMOOTHING = 500.0
-# Longer texts are trained in stretches of so many words; scores never are.
-STRETCH = 1024
+# Longer texts are trained in stretches of so many words; scores never are.  A stretch
+# is read with words of CONTEXT on either side, after which the states no longer depend
+# on where reading began; the words of the context are counted in their own stretch.
+STRETCH, CONTEXT = 1024, 64
 # Words whose forward values are held at once in training.
 HELD = 250_000
 
@@ -130,17 +132,24 @@ def log_likelihoods(model: Model, flat: np.ndarray, starts: np.ndarray, sizes: n
 
 
 def expected_counts(
-    model: Model, flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray, opening: np.ndarray
+    model: Model, flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray,
+    first: np.ndarray | None = None, last: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Baum-Welch counts of starts, moves and emissions; sequences that continue a text have ``opening`` false."""
+    """Baum-Welch counts of starts, moves (by where they lead) and emissions.
+
+    Only the places from ``first`` up to ``last`` of each sequence are counted, all by
+    default.  A sequence with ``first`` above 0 continues a text.
+    """
     k = len(model.start)
     begin, moves, emits = np.zeros(k), np.zeros((k, k)), np.zeros(model.emits.shape)
     batch = _Batch(flat, starts, sizes)
     if not len(batch.active):
         return begin, moves, emits
-    common = np.full(k, 1 / k)
-    first = np.where(opening[batch.order][:, None], model.start, common)
-    forward, scales, ahead = [], [], first
+    first = np.zeros_like(sizes) if first is None else first[batch.order]
+    last = sizes[batch.order] if last is None else last[batch.order]
+    # between these steps every sequence that is still active counts
+    inner, outer = first.max(), min(last[last < sizes[batch.order]], default=len(batch.active))
+    forward, scales, ahead = [], [], np.where(first[:, None] == 0, model.start, 1 / k)
     for t, n in enumerate(batch.active):
         now = ahead[:n] * model.emits[batch.step(t)]
         scale = now.sum(axis=1, keepdims=True)
@@ -154,12 +163,13 @@ def expected_counts(
         if len(behind) < n:  # sequences that end here
             behind = np.concatenate([behind, np.ones((n - len(behind), k))])
         symbols.append(batch.step(t))
-        shares.append(forward[t] * behind)
+        counted = 1 if inner <= t < outer else ((first[:n] <= t) & (t < last[:n]))[:, None]
+        shares.append(forward[t] * behind * counted)
         if t:
             reach = model.emits[symbols[-1]] * behind / scales[t]
-            moves += forward[t - 1][:n].T @ reach
+            moves += forward[t - 1][:n].T @ (reach * counted)
             behind = reach @ model.moves.T
-    begin = shares[-1][opening[batch.order]].sum(axis=0)
+    begin = shares[-1].sum(axis=0)
     where, share = np.concatenate(symbols), np.concatenate(shares)
     for i in range(k):
         emits[:, i] = np.bincount(where, share[:, i], len(emits))
@@ -171,11 +181,14 @@ def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return column.flatten().to_numpy(), offsets[:-1] - offsets[0], np.diff(offsets)
 
 
-def _stretches(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sequences cut into stretches: (starts, sizes, whether it opens a text)."""
+def stretches(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Sequences cut into stretches with context: (starts, sizes, first and last place to count)."""
     parts = -(-sizes // STRETCH)
     nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-    return np.repeat(starts, parts) + nth * STRETCH, np.minimum(np.repeat(sizes, parts) - nth * STRETCH, STRETCH), nth == 0
+    whole = np.repeat(sizes, parts)
+    begin, end = nth * STRETCH, np.minimum((nth + 1) * STRETCH, whole)
+    opens, closes = np.maximum(begin - CONTEXT, 0), np.minimum(end + CONTEXT, whole)
+    return np.repeat(starts, parts) + opens, closes - opens, begin - opens, end - opens
 
 
 def _round(encoded: DataFrame, model: Model, usual: np.ndarray) -> Model:
@@ -190,11 +203,13 @@ def _round(encoded: DataFrame, model: Model, usual: np.ndarray) -> Model:
         total = np.zeros((n_symbols + k + 1, k))
         for batch in batches:
             flat, starts, sizes = _flat(batch.column(0))
-            starts, sizes, opening = _stretches(starts, sizes)
+            starts, sizes, first, last = stretches(starts, sizes)
             group = np.cumsum(sizes) // HELD
             for g in np.unique(group):
                 own = group == g
-                begin, moves, emits = expected_counts(Model(*shared.value), flat, starts[own], sizes[own], opening[own])
+                begin, moves, emits = expected_counts(
+                    Model(*shared.value), flat, starts[own], sizes[own], first[own], last[own]
+                )
                 total[:n_symbols] += emits
                 total[n_symbols:-1] += moves
                 total[-1] += begin
