@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark.operators import forests
 from tidemark.operators.classify import LABELS
 from tidemark.plans import emotion
 
@@ -73,6 +74,20 @@ def test_search_scores_every_setting_and_marks_one_best(spark, odd, monkeypatch)
     assert len(best) == 1 and best[0].mean_accuracy == max(r.mean_accuracy for r in rows)
 
 
+def test_search_grows_the_forests_of_a_fold_as_one(spark, odd, monkeypatch):
+    monkeypatch.setattr(emotion, "VOCAB_GRID", [20, 30])
+    monkeypatch.setattr(emotion, "FOREST_GRID", [(3, 2), (5, 1)])
+    grown, grow = [], forests.grow
+
+    def recorded(rows, vocab, trees, depth, **kwargs):
+        grown.append((len(vocab), trees, depth))
+        return grow(rows, vocab, trees, depth, **kwargs)
+
+    monkeypatch.setattr(forests, "grow", recorded)
+    assert emotion.grid_search(spark, odd, k=2).count() == 2 * 2 * 6
+    assert sorted(grown) == [(20, 5, 2)] * 2 + [(30, 5, 2)] * 2
+
+
 def test_sampled_rebalancing_keeps_about_the_asked_shares(spark, sf01):
     before = {r.text_id: r.emotion for r in emotion.decode(spark, sf01).collect()}
     after = {r.text_id: r.emotion for r in emotion.downsample_sampled(spark, sf01).collect()}
