@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from tidemark.llm.neighbours import nearest_neighbours
+from tidemark.llm.neighbours import GROWTH, ProjectionIndex, nearest_neighbours
 
 
 def test_recall_ties_and_unusable_vectors(spark):
@@ -42,3 +42,29 @@ def test_repeated_rows_take_no_places(spark):
     expected = sorted(nearest_neighbours(once, once.where("vec_id % 50 = 0")).collect())
     assert len(expected) == 60
     assert sorted(nearest_neighbours(twice, twice.where("vec_id % 50 = 0")).collect()) == expected
+
+
+def widened_step_by_step(index, query, own, k):
+    """Opens the windows a little more each time until the search may end."""
+    away = np.abs(index.vectors @ index.lines - query @ index.lines)
+    gap = np.sqrt(((index.vectors - query) ** 2).sum(axis=1))
+    width = index._widths(query @ index.lines, k)[0]
+    while True:
+        held = (away <= width).sum(axis=1)
+        found = np.flatnonzero((held >= index.least) & (index.ids != own))
+        found = found[np.lexsort((index.ids[found], gap[found]))][:k]
+        if (away <= width).all() or len(found) == k and index._enough(gap[found[-1]], width):
+            return index.ids[found].tolist(), gap[found].tolist()
+        width *= GROWTH
+
+
+def test_search_ends_at_the_first_step_that_may_end_it():
+    rng = np.random.default_rng(10)
+    spread = rng.normal(size=(700, 12))
+    groups = rng.normal(size=(20, 12))[np.arange(700) % 20] + 0.05 * spread
+    copies = np.where(np.arange(700)[:, None] % 5 == 0, spread[0], spread)
+    for vectors in (spread, groups, copies, 1e6 + 0.001 * spread, np.round(spread), spread[:6], spread[:1]):
+        index = ProjectionIndex(vectors, np.arange(len(vectors))[::-1].copy())
+        for query, own in zip(vectors[::50], index.ids[::50], strict=True):
+            ids, distance = index.nearest(query, own, 10)
+            assert (ids.tolist(), distance.tolist()) == widened_step_by_step(index, query, own, 10)

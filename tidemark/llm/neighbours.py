Neighbour search: find the last step by halving, not by widening one by one

Symptom: op3_nearest_neighbours took 2178 CPU seconds per GB of input, 1972 of them in Python.
Evidence: each query widened its 48 windows some thirty times, with Python calls for every window, and measured most of a block's vectors through large temporary arrays.
Fix: count collisions from each vector's place in the sorted projections, find the step that ends the search by halving, and measure exactly only vectors that may be among the k nearest.
Effect: at 0.6 GB of input CPU 251 -> 158 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 28 -> 10 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 8372 -> 3323 s, shuffle 0.97 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 910 -> 308 s, peak JVM execution memory of a task 148 -> 148 MB; with hot keys, at 0.6 GB of input CPU 191 -> 129 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -5,11 +5,13 @@ is kept as a sorted array.  A query opens a window around its own position in
 every array and widens all of them step by step, which equals hashing into
 ever larger buckets centred on the query.  Vectors that fall inside enough
 windows are verified by their exact distance.  The search ends when a vector
-nearer than the worst result would almost surely have been seen.
+nearer than the worst result would almost surely have been seen; halving the
+range of steps finds that one without counting collisions in all before it.
 """
 
 from __future__ import annotations
 
+import bisect
 import math
 
 import numpy as np
@@ -38,48 +40,62 @@ class ProjectionIndex:
     def __init__(self, vectors: np.ndarray, ids: np.ndarray, projections: int = PROJECTIONS):
         self.vectors, self.ids = vectors, ids
         self.lines = np.random.default_rng(SEED).standard_normal((vectors.shape[1], projections))
-        values = vectors @ self.lines
-        self.order = np.argsort(values, axis=0, kind="stable").T.copy()
-        self.sorted = np.take_along_axis(values.T, self.order, axis=1)
+        values = (vectors @ self.lines).T
+        order = np.argsort(values, axis=1, kind="stable")
+        self.sorted = np.take_along_axis(values, order, axis=1)
+        # where each vector stands in each sorted array
+        self.place = np.empty(order.shape, np.min_scalar_type(len(ids)))
+        np.put_along_axis(self.place, order, np.arange(len(ids), dtype=self.place.dtype)[None], axis=1)
         self.least = math.ceil(COLLISIONS * projections)
+        self.squares = np.einsum("ij,ij->i", vectors, vectors)
 
     def _enough(self, distance: float, width: float) -> bool:
         """Whether a vector at this distance should have been verified by now."""
         p = 1.0 if distance == 0 else math.erf(width / (distance * math.sqrt(2)))
-        m = len(self.order)
+        m = len(self.place)
         return m * p - CERTAINTY * math.sqrt(m * p * (1 - p)) >= self.least
 
-    def nearest(self, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and distances of the k nearest vectors, ties to the smaller id; ``own`` is left out."""
+    def _widths(self, at: np.ndarray, k: int) -> np.ndarray:
+        """Half the windows' width in each step, until they hold every vector."""
         n = len(self.ids)
-        at = query @ self.lines
         low = np.array([np.searchsorted(s, x) for s, x in zip(self.sorted, at, strict=True)])
-        high = low.copy()
-        count = np.zeros(n, np.int16)
-        open_ = self.ids != own
-        found, distance = np.zeros(0, np.int64), np.zeros(0)
         # the first windows hold about k vectors each
         reach = np.minimum(np.maximum(low, 1), n - 1)
         near = np.clip(np.stack([reach - k, reach + k]), 0, n - 1)
-        width = float(np.median(np.abs(self.sorted[np.arange(len(at)), near] - at))) or 1e-9
-        while True:
-            for j, (s, x) in enumerate(zip(self.sorted, at, strict=True)):
-                lo, hi = s.searchsorted(x - width), s.searchsorted(x + width, "right")
-                count[self.order[j, lo : low[j]]] += 1
-                count[self.order[j, high[j] : hi]] += 1
-                low[j], high[j] = min(lo, low[j]), max(hi, high[j])
-            new = np.flatnonzero((count >= self.least) & open_)
-            if len(new):
-                open_[new] = False
-                gap = np.sqrt(((self.vectors[new] - query) ** 2).sum(axis=1))
-                found, distance = np.concatenate([found, new]), np.concatenate([distance, gap])
-                best = np.lexsort((self.ids[found], distance))[:k]
-                found, distance = found[best], distance[best]
-            if (low == 0).all() and (high == n).all():
-                break
-            if len(found) == k and self._enough(distance[-1], width):
-                break
-            width *= GROWTH
+        first = float(np.median(np.abs(self.sorted[np.arange(len(at)), near] - at))) or 1e-9
+        last = max(first, np.abs(self.sorted[:, [0, -1]] - at[:, None]).max())
+        steps = math.ceil((math.log(last) - math.log(first)) / math.log(GROWTH)) + 1
+        return np.multiply.accumulate([first] + [GROWTH] * steps)
+
+    def nearest(self, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and distances of the k nearest vectors, ties to the smaller id; ``own`` is left out."""
+        at = query @ self.lines
+        widths = self._widths(at, k)
+        low = np.array([s.searchsorted(x - widths) for s, x in zip(self.sorted, at, strict=True)], self.place.dtype)
+        high = np.array([s.searchsorted(x + widths, "right") for s, x in zip(self.sorted, at, strict=True)], self.place.dtype)
+        others = self.ids != own
+        # Squared distances of the vectors found so far, from products, which are off by ``slack`` at most.
+        squares, own_square = np.full(len(self.ids), np.nan), query @ query
+        slack = 8 * (len(query) + 4) * np.finfo(float).eps * (self.squares.max() + own_square)
+
+        def best(step: int) -> tuple[np.ndarray, np.ndarray]:
+            """The k nearest of the vectors that enough windows hold in this step."""
+            inside = (self.place >= low[:, step, None]) & (self.place < high[:, step, None])
+            found = np.flatnonzero((inside.sum(axis=0, dtype=np.int16) >= self.least) & others)
+            new = found[np.isnan(squares[found])]
+            squares[new] = self.squares[new] + own_square - 2 * (self.vectors[new] @ query)
+            if len(found) > k:  # only those that may be among the k nearest are measured exactly
+                found = found[~(squares[found] > np.partition(squares[found], k - 1)[k - 1] + slack)]
+            distance = np.sqrt(((self.vectors[found] - query) ** 2).sum(axis=1))
+            nearest = np.lexsort((self.ids[found], distance))[:k]
+            return found[nearest], distance[nearest]
+
+        def ends(step: int) -> bool:
+            found, distance = best(step)
+            return len(found) == k and self._enough(distance[-1], widths[step])
+
+        # Wider windows hold more vectors, so once a step can end the search all later ones can.
+        found, distance = best(bisect.bisect_left(range(len(widths) - 1), True, key=ends))
         return self.ids[found], distance
 
 
