@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tidemark.llm import spelling
@@ -61,3 +62,28 @@ def test_no_words(spark):
     table = spark.createDataFrame([(None,), ("",), ("a b",)], "text string")
     assert spelling.spelling_variants(table).count() == 0
     assert spelling.spelling_variants(table.limit(0)).count() == 0
+
+
+def test_leaves_get_the_words_within_reach():
+    rng = np.random.default_rng(6)
+    counts = rng.poisson(0.7, (900, spelling.AXES)).astype(np.int16)
+    counts[:40] = counts[0]
+    tree = spelling.Box(counts, np.arange(600), 30)
+    for reach in (0, 1, 2):
+        got = {leaf: asked.tolist() for leaf, asked in tree.reached(counts, np.arange(900), reach)}
+        for leaf in tree.leaves():
+            away = np.maximum(leaf.low - counts, 0) + np.maximum(counts - leaf.high, 0)
+            assert got.get(leaf, []) == np.flatnonzero(away.sum(axis=1) <= reach).tolist()
+
+
+def test_near_pairs_of_very_long_words():
+    words = ["a" * 9000 + w for w in ("xyz", "xyy", "xxyy", "zyx", "xy")]
+    for size in (9002, 9003, 9004):
+        own = [w for w in words if len(w) == size]
+        points = spelling.letters(own)
+        counts = spelling.letter_counts(points)
+        tree = spelling.Box(counts, np.arange(len(own)), 1)
+        for asked in ([w for w in words if len(w) == n] for n in (size - 1, size)):
+            if asked:
+                found = {(asked[i], own[j]) for a, b in spelling.near_pairs(tree, counts, points, spelling.letters(asked)) for i, j in zip(a, b)}
+                assert found == {(a, b) for a in asked for b in own if near(a, b)}

Spelling variants: compare letter counts by matrix products

Symptom: op12_spelling_variants took 1363 CPU seconds per GB of text, 842 of them in Python.
Evidence: a profile of the cells showed 16 of 23 seconds in arrays of 32 differences per pair of words, and 4 in measuring all 32 axes again at every box of the tree.
Fix: get the distances of a leaf's words from one matrix product, and carry the distance to a box down the tree, where only one axis changes.
Effect: at 0.6 GB of input CPU 926 -> 668 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 36 -> 34 s, peak JVM execution memory of a task 120 -> 120 MB; at 6 GB of input CPU 6770 -> 4640 s, shuffle 2.24 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 6.21 -> 6.21 GB, longest task 193 -> 138 s, peak JVM execution memory of a task 478 -> 478 MB; with hot keys, at 0.6 GB of input CPU 446 -> 374 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 78 -> 78 MB.

@@ -49,13 +49,18 @@ def letter_counts(points: np.ndarray) -> np.ndarray:
     return np.bincount(at.ravel(), minlength=AXES * len(points)).reshape(-1, AXES).astype(np.int16)
 
 
+def outside(own: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """How far each count lies outside its bounds."""
+    return np.maximum(low - own, 0) + np.maximum(own - high, 0)
+
+
 class Box:
     """A part of the space of letter counts, cut in two until few words are left in it."""
 
     def __init__(self, counts: np.ndarray, rows: np.ndarray, most: float, low=None, high=None):
         self.low = np.zeros(AXES, np.int16) if low is None else low
         self.high = np.full(AXES, np.iinfo(np.int16).max // 2, np.int16) if high is None else high
-        self.rows, self.halves, self.number = rows, (), 0
+        self.rows, self.halves, self.axis, self.number = rows, (), 0, 0
         if len(rows) <= most:
             return
         own = counts[rows]
@@ -67,23 +72,30 @@ class Box:
             return  # all words here have the same letters
         below = own[:, axis] < cut
         high, low = self.high.copy(), self.low.copy()
-        high[axis], low[axis] = cut - 1, cut
+        high[axis], low[axis], self.axis = cut - 1, cut, axis
         self.halves = (Box(counts, rows[below], most, self.low, high), Box(counts, rows[~below], most, low, self.high))
 
     def leaves(self) -> list[Box]:
         return [leaf for half in self.halves for leaf in half.leaves()] if self.halves else [self]
 
-    def reached(self, counts: np.ndarray, asked: np.ndarray, reach: int):
-        """Yields each leaf with the rows of ``counts`` that come within ``reach`` of it."""
-        own = counts[asked]
-        outside = np.maximum(self.low - own, 0) + np.maximum(own - self.high, 0)
-        asked = asked[outside.sum(axis=1) <= reach]
-        if len(asked):
-            if self.halves:
-                for half in self.halves:
-                    yield from half.reached(counts, asked, reach)
-            else:
-                yield self, asked
+    def reached(self, counts: np.ndarray, asked: np.ndarray, reach: int, away: np.ndarray | None = None):
+        """Yields each leaf with the rows of ``counts`` that come within ``reach`` of it.
+
+        ``away`` is how far the asked rows are from this box, if that is known.
+        """
+        if away is None:
+            away = outside(counts[asked], self.low, self.high).sum(axis=1)
+        asked, away = asked[away <= reach], away[away <= reach]
+        if not len(asked):
+            return
+        if not self.halves:
+            yield self, asked
+            return
+        # the halves have the bounds of this box on all axes but one
+        axis, own = self.axis, counts[asked, self.axis]
+        others = away - outside(own, self.low[axis], self.high[axis])
+        for half in self.halves:
+            yield from half.reached(counts, asked, reach, others + outside(own, half.low[axis], half.high[axis]))
 
 
 def one_replaced(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -103,10 +115,14 @@ def near_pairs(tree: Box, counts: np.ndarray, points: np.ndarray, asked_points:
     shorter = asked_points.shape[1] < points.shape[1]
     reach, alike = (1, one_inserted) if shorter else (2, one_replaced)
     asked_counts = letter_counts(asked_points)
+    # Lengths differ by a known number, so counts ``reach`` apart differ by one per letter
+    # and the squared distance, which a matrix product gives, equals the distance.
+    own, other = counts.astype(float), asked_counts.astype(float)
+    own_square, other_square = (own**2).sum(axis=1), (other**2).sum(axis=1)
     for leaf, asked in tree.reached(asked_counts, np.arange(len(asked_points)), reach):
         for some in np.array_split(asked, len(asked) * len(leaf.rows) // 200_000 + 1):
-            gap = np.abs(asked_counts[some][:, None] - counts[leaf.rows][None]).sum(axis=2)
-            a, b = np.nonzero(gap <= reach)
+            least = (other_square[some, None] + own_square[leaf.rows] - reach) / 2
+            a, b = np.nonzero(other[some] @ own[leaf.rows].T >= least)
             a, b = some[a], leaf.rows[b]
             keep = alike(asked_points[a], points[b])
             yield a[keep], b[keep]
