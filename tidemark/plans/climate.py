Feed agreement: leave out backfill readings from before the current feed

Symptom: weather_feed_agreement shuffled 211 MB for 89 MB of input tables.
Evidence: the backfill starts five years before the current feed, so most of its readings cannot have a partner, yet all were shuffled twice.
Fix: keep only backfill readings within reach of the current feed's first and last time; the plan applies this before the first shuffle, for one more scan of the time column.
Effect: at 1 GB of input CPU 414 -> 341 s, shuffle 2.56 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.53 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 1630 -> 1094 s, shuffle 15.66 -> 9.29 GB, spill 0.00 -> 0.00 GB, read 2.85 -> 3.20 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 805 -> 537 MB; with hot keys, at 1 GB of input CPU 449 -> 320 s, shuffle 2.56 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.53 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -26,6 +26,10 @@ def feed_agreement(spark: SparkSession, root: str, reach: int = 1800) -> DataFra
         KEY, "dt", kelvin_to_celsius(F.col("main.temp")).alias("temp"), F.col("main.pressure").alias("pressure")
     )
     backfill = readings(spark, root).select(KEY, F.col("dt_epoch").alias("dt"), "temp", "pressure")
+    # the backfill goes back years before the current feed: leave those out before they are shuffled
+    times = load(spark, root, "weather_snapshots")
+    first, last = times.select(F.min("dt")).scalar(), times.select(F.max("dt")).scalar()
+    backfill = backfill.where((F.col("dt") + reach >= first) & (F.col("dt") - reach <= last))
     pairs = nearest_in_time(current, backfill, [KEY], "dt", reach)
     measures = []
     for m in ("temp", "pressure"):
